@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.changelog import dedup_changes, latest_state
-from tallygrid.plans.occupancy import DEFAULT_CUTOFF
+from tallygrid.plans.occupancy import DEFAULT_CUTOFF, SLOT_STATE_AS_OF_SQL
 from tallygrid.sources.tables import read_table
 
 
@@ -36,3 +36,21 @@ def slot_state_latest(spark: SparkSession, folder: str) -> DataFrame:
 def slot_state_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """State of every slot as it stood at ``cutoff``; slots first changed later are absent."""
     return latest_state(_changes(spark, folder), cutoff=cutoff)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# jobs above return; the tests compare each job with its text.
+
+BOOKING_CHANGE_DEDUP_SQL = """
+SELECT DISTINCT change_id, counselor_id, time, user_id, changed_at FROM booking_changes
+"""
+
+SLOT_STATE_LATEST_SQL = """
+SELECT counselor_id, time, user_id, user_id IS NOT NULL AS occupied,
+       change_id AS last_change_id, changed_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY counselor_id, time
+                                 ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM booking_changes
+) WHERE rn = 1
+"""

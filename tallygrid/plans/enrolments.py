@@ -221,3 +221,89 @@ def enrolment_extract(spark: SparkSession, folder: str, target: str | None = Non
     """
     enrolments = _enrolments(spark, folder)
     return replace_table(enrolments, target or f"{run_folder(spark, 'enrolment_extract')}/snapshot", enrolments.schema)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# jobs above return; the tests compare each job with its text.
+
+ENROLMENT_COUNTS_SQL = """
+WITH seminar_rows AS (SELECT DISTINCT id, title FROM seminars),
+labels AS (SELECT DISTINCT CAST(starts_at AS VARCHAR) AS starts_at FROM seminar_numbers),
+pair_counts AS (
+    SELECT e.seminar_id, CAST(n.starts_at AS VARCHAR) AS starts_at, count(e.user_id) AS n
+    FROM enrolments e JOIN seminar_numbers n ON e.seminar_number = n.seminar_number
+    GROUP BY 1, 2
+)
+SELECT s.id AS seminar_id, s.title, l.starts_at, CAST(coalesce(c.n, 0) AS BIGINT) AS total
+FROM seminar_rows s CROSS JOIN labels l
+LEFT JOIN pair_counts c ON c.seminar_id = s.id AND c.starts_at IS NOT DISTINCT FROM l.starts_at
+"""
+
+ENROLMENT_PAIR_COUNTS_SQL = """
+SELECT seminar_id, seminar_number, count(user_id) AS total, count(*) AS n_rows
+FROM enrolments GROUP BY 1, 2
+"""
+
+SEMINAR_SLOT_SPINE_SQL = """
+SELECT s.id AS seminar_id, s.title, n.seminar_number, CAST(n.starts_at AS VARCHAR) AS starts_at
+FROM seminars s CROSS JOIN seminar_numbers n
+"""
+
+ENROLMENT_SPINE_ROWS_SQL = """
+SELECT s.id AS seminar_id, s.title, n.seminar_number, CAST(n.starts_at AS VARCHAR) AS starts_at,
+       e.seminar_id IS NOT NULL AS matched, e.user_id, e.enrolled_at
+FROM seminars s CROSS JOIN seminar_numbers n
+LEFT JOIN enrolments e ON e.seminar_id = s.id AND e.seminar_number = n.seminar_number
+"""
+
+SEMINAR_TITLE_CONFLICTS_SQL = """
+SELECT title, count(DISTINCT id) AS n_ids FROM seminars
+WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT id) >= 2
+UNION ALL
+SELECT NULL AS title, count(DISTINCT id) AS n_ids FROM seminars
+WHERE title IS NULL HAVING count(*) > 0
+"""
+
+ENROLMENT_GRID_SUMMARY_SQL = f"""
+WITH counts AS ({ENROLMENT_COUNTS_SQL})
+SELECT (SELECT count(*) FROM (SELECT DISTINCT id, title FROM seminars)) AS seminars,
+       (SELECT count(*) FROM (SELECT DISTINCT CAST(starts_at AS VARCHAR) FROM seminar_numbers)) AS slots,
+       count(*) AS cells,
+       count(*) FILTER (WHERE total = 0) AS zero_cells,
+       CAST(coalesce(sum(total), 0) AS BIGINT) AS enrolments
+FROM counts
+"""
+
+ENROLMENT_ORPHANS_SQL = """
+SELECT * FROM (
+    SELECT e.user_id, e.seminar_id, e.seminar_number, e.enrolled_at,
+           CASE WHEN e.user_id IS NULL THEN 'null_user'
+                WHEN e.seminar_id IS NULL OR e.seminar_id NOT IN (SELECT id FROM seminars)
+                    THEN 'unknown_seminar'
+                WHEN e.seminar_number IS NULL
+                     OR e.seminar_number NOT IN (SELECT seminar_number FROM seminar_numbers)
+                    THEN 'unknown_slot'
+           END AS reason
+    FROM enrolments e
+) WHERE reason IS NOT NULL
+"""
+
+ENROLMENT_COUNTS_ORDERED_SQL = f"""
+SELECT row_number() OVER (ORDER BY seminar_id, starts_at NULLS LAST) AS pos, title, starts_at, total
+FROM ({ENROLMENT_COUNTS_SQL})
+"""
+
+ENROLMENT_REPORT_SQL = f"""
+WITH counts AS ({ENROLMENT_COUNTS_SQL}),
+cols AS (SELECT title, row_number() OVER (ORDER BY title) AS j FROM (SELECT DISTINCT title FROM counts)),
+grid_rows AS (SELECT starts_at, row_number() OVER (ORDER BY starts_at) AS i
+              FROM (SELECT DISTINCT starts_at FROM counts))
+SELECT CAST(1 AS BIGINT) AS row_no, 1 AS col_no, '✝️' AS value
+UNION ALL SELECT 1, CAST(j + 1 AS INTEGER), title FROM cols
+UNION ALL SELECT i + 1, 1, starts_at FROM grid_rows
+UNION ALL
+SELECT r.i + 1, CAST(c.j + 1 AS INTEGER), CAST(t.total AS VARCHAR)
+FROM counts t JOIN cols c ON c.title = t.title JOIN grid_rows r ON r.starts_at = t.starts_at
+"""
+
+ENROLMENT_EXTRACT_SQL = "SELECT user_id, seminar_id, seminar_number, enrolled_at FROM enrolments"

@@ -21,7 +21,7 @@ from tallygrid.operators.crosstab import strict_pivot
 from tallygrid.operators.grid import append_rows, blocks, grid_rows, label_axis, overlay, to_grid
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
-from tallygrid.plans.enrolments import enrolment_report_cells
+from tallygrid.plans.enrolments import ENROLMENT_REPORT_SQL, enrolment_report_cells
 from tallygrid.sinks.tables import overlay_grid
 from tallygrid.sources.tables import read_table
 
@@ -217,3 +217,113 @@ def grid_append(spark: SparkSession, folder: str) -> DataFrame:
     target, _ = enrolment_report_cells(spark, folder)
     appended, _ = occupancy_report_cells(spark, folder)
     return append_rows(target, appended)
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# jobs above return; the tests compare each job with its text.
+
+OCCUPANCY_ROWS_SQL = """
+SELECT c.name, CAST(s.time AS VARCHAR) AS time, s.user_id IS NOT NULL AS occupied
+FROM counseling s JOIN counselors c ON s.counselor_id = c.id
+"""
+
+OCCUPANCY_ROWS_ORDERED_SQL = """
+SELECT row_number() OVER (ORDER BY s.counselor_id, s.time) AS pos,
+       c.name, CAST(s.time AS VARCHAR) AS time, s.user_id IS NOT NULL AS occupied
+FROM counseling s JOIN counselors c ON s.counselor_id = c.id
+"""
+
+OCCUPANCY_CELL_CONFLICTS_SQL = f"""
+SELECT name, time, count(*) AS n_rows FROM ({OCCUPANCY_ROWS_SQL})
+GROUP BY name, time HAVING count(*) > 1 OR name IS NULL
+"""
+
+COUNSELOR_AXIS_POSITIONS_SQL = f"""
+SELECT name, row_number() OVER (ORDER BY name) AS position
+FROM (SELECT DISTINCT name FROM ({OCCUPANCY_ROWS_SQL}) WHERE name IS NOT NULL)
+"""
+
+OCCUPANCY_TIME_AXIS_SQL = f"""
+SELECT time, CAST(row_number() OVER (ORDER BY time) AS INTEGER) AS position
+FROM (SELECT DISTINCT time FROM ({OCCUPANCY_ROWS_SQL}))
+"""
+
+OCCUPANCY_CELL_STATES_SQL = f"""
+WITH occ AS ({OCCUPANCY_ROWS_SQL})
+SELECT count(DISTINCT name) AS counselors,
+       count(DISTINCT time) AS times,
+       count(*) FILTER (WHERE occupied) AS booked,
+       count(*) FILTER (WHERE NOT occupied) AS free,
+       count(DISTINCT name) * count(DISTINCT time)
+         - (SELECT count(*) FROM (SELECT DISTINCT name, time FROM occ WHERE name IS NOT NULL)) AS absent
+FROM occ
+"""
+
+COUNSELING_ORPHANS_SQL = """
+SELECT counselor_id, time, user_id FROM counseling
+WHERE counselor_id IS NULL OR counselor_id NOT IN (SELECT id FROM counselors)
+"""
+
+COUNSELORS_WITHOUT_SLOTS_SQL = """
+SELECT id, name FROM counselors
+WHERE id NOT IN (SELECT counselor_id FROM counseling WHERE counselor_id IS NOT NULL)
+"""
+
+COUNSELOR_BOOKING_COUNTS_SQL = """
+SELECT c.id, c.name, count(*) AS slots, count(s.user_id) AS booked, count(*) - count(s.user_id) AS free
+FROM counseling s JOIN counselors c ON s.counselor_id = c.id
+GROUP BY c.id, c.name
+"""
+
+
+def occupancy_grid_sql(slot_rows_sql: str) -> str:
+    """Reference SQL of the occupancy grid over a query giving (name, time, occupied)."""
+    return f"""
+WITH occ AS ({slot_rows_sql}),
+cols AS (SELECT time, row_number() OVER (ORDER BY time) AS j FROM (SELECT DISTINCT time FROM occ)),
+grid_rows AS (SELECT name, row_number() OVER (ORDER BY name) AS i FROM (SELECT DISTINCT name FROM occ))
+SELECT CAST(1 AS BIGINT) AS row_no, 1 AS col_no, '✝️' AS value
+UNION ALL SELECT 1, CAST(j + 1 AS INTEGER), time FROM cols
+UNION ALL SELECT i + 1, 1, name FROM grid_rows
+UNION ALL
+SELECT r.i + 1, CAST(c.j + 1 AS INTEGER), CAST(o.occupied AS VARCHAR)
+FROM grid_rows r CROSS JOIN cols c LEFT JOIN occ o ON o.name = r.name AND o.time = c.time
+"""
+
+
+OCCUPANCY_REPORT_SQL = occupancy_grid_sql(OCCUPANCY_ROWS_SQL)
+
+SLOT_STATE_AS_OF_SQL = """
+SELECT counselor_id, time, user_id, user_id IS NOT NULL AS occupied,
+       change_id AS last_change_id, changed_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY counselor_id, time
+                                 ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM booking_changes WHERE changed_at <= TIMESTAMP '2026-07-10 00:00:00'
+) WHERE rn = 1
+"""
+
+OCCUPANCY_GRID_AS_OF_SQL = occupancy_grid_sql(
+    f"""
+SELECT c.name, CAST(s.time AS VARCHAR) AS time, s.occupied
+FROM ({SLOT_STATE_AS_OF_SQL}) s JOIN counselors c ON s.counselor_id = c.id
+"""
+)
+
+OCCUPANCY_OVERLAY_SQL = f"""
+WITH new_grid AS ({OCCUPANCY_REPORT_SQL}),
+old_grid AS ({OCCUPANCY_GRID_AS_OF_SQL}),
+dims AS (SELECT max(row_no) AS r, max(col_no) AS c FROM new_grid)
+SELECT * FROM new_grid
+UNION ALL
+SELECT o.* FROM old_grid o, dims WHERE o.row_no > dims.r OR o.col_no > dims.c
+"""
+
+GRID_APPEND_SQL = f"""
+WITH target AS ({ENROLMENT_REPORT_SQL}),
+appended AS ({OCCUPANCY_REPORT_SQL}),
+last_row AS (SELECT coalesce(max(row_no), 0) AS m FROM target)
+SELECT * FROM target
+UNION ALL
+SELECT a.row_no + last_row.m, a.col_no, a.value FROM appended a, last_row
+"""

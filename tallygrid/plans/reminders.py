@@ -96,3 +96,27 @@ def seminar_reminders(
     path = outbox or f"{run_folder(spark, 'seminar_reminders')}/outbox"
     send_campaign(_users(spark, folder), path, campaign)
     return read_outbox(spark, path, campaign).drop("batch_id")
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating what the
+# jobs above return; the tests compare each job with its text.
+
+REMINDER_PAYLOADS_SQL = """
+SELECT user_id AS chat_id,
+       CASE WHEN seminar IS NULL
+            THEN 'До семинаров осталось меньше 15 минут. Самое время записаться!'
+            ELSE 'Семинар "' || seminar || '" начнётся в аудитории None уже менее чем через 15 минут!'
+       END AS text,
+       CASE WHEN seminar IS NULL
+            THEN '{"inline_keyboard":[[{"text":"В меню","callback_data":"menu"}]]}'
+            ELSE '{"inline_keyboard":[[{"text":"Семинары","callback_data":"seminar_registration"}],'
+                 || '[{"text":"В меню","callback_data":"menu"}]]}'
+       END AS reply_markup
+FROM users
+"""
+
+REMINDER_VARIANT_COUNTS_SQL = """
+SELECT 'sign_up' AS variant, count(*) FILTER (WHERE seminar IS NULL) AS messages FROM users
+UNION ALL
+SELECT 'starts_soon', count(*) FILTER (WHERE seminar IS NOT NULL) FROM users
+"""

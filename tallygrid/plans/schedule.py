@@ -44,3 +44,11 @@ def schedule_load(spark: SparkSession, folder: str, target: str | None = None) -
         target or f"{run_folder(spark, 'schedule_load')}/schedule",
         fmt="parquet",
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) stating the new
+# content of the schedule table; the tests compare the job with it.
+SCHEDULE_LOAD_SQL = """
+SELECT coalesce(day, '') AS day, coalesce(time, '') AS time, coalesce(event, '') AS event
+FROM schedule_sheet
+"""
