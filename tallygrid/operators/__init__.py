@@ -1,7 +1,14 @@
 """DataFrame operators: size checks, numbering, dense counts, pivots, grids, change logs."""
 
 from tallygrid.operators.changelog import dedup_changes, latest_state
-from tallygrid.operators.crosstab import GridConflictError, count_pairs, dense_counts, product, strict_pivot
+from tallygrid.operators.crosstab import (
+    GridConflictError,
+    count_pairs,
+    dense_counts,
+    dense_counts_from_pairs,
+    product,
+    strict_pivot,
+)
 from tallygrid.operators.grid import append_rows, blocks, grid_dims, grid_rows, label_axis, overlay, to_grid
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
@@ -14,6 +21,7 @@ __all__ = [
     "count_pairs",
     "dedup_changes",
     "dense_counts",
+    "dense_counts_from_pairs",
     "grid_dims",
     "grid_rows",
     "label_axis",

@@ -69,17 +69,37 @@ def dense_counts(
     match; facts with NULL or unknown keys count nowhere.
 
     Facts are counted per key pair first (partial aggregation, so a hot
-    entity holding a large share of facts does not skew the shuffle). The
-    small pair counts are mapped to groups and summed again, because several
-    members fall into one group, then left-joined onto the entity x group
-    frame with ``total`` 0 where nothing matched.
+    entity holding a large share of facts does not skew the shuffle); the
+    small pair counts then meet the dimensions in ``dense_counts_from_pairs``.
     """
     pairs = fact.groupBy(fact_entity, fact_member).agg(F.count(F.col(counted)).alias("_tg_n"))
+    return dense_counts_from_pairs(pairs, entities, members, fact_entity, fact_member, entity_key, member_key, group, "_tg_n")
+
+
+def dense_counts_from_pairs(
+    pairs: DataFrame,
+    entities: DataFrame,
+    members: DataFrame,
+    fact_entity: str,
+    fact_member: str,
+    entity_key: str,
+    member_key: str,
+    group: str,
+    count: str,
+) -> DataFrame:
+    """Dense counts from counts per (entity key, member key) pair.
+
+    The pair counts are mapped to member groups through the size-checked,
+    broadcast member table and summed again, because several members fall
+    into one group; the sums are left-joined onto the entity x group frame
+    with ``total`` 0 where nothing matched. Streams keep the pair counts in
+    their state store and call this for each trigger.
+    """
     member_groups, _ = bounded_broadcast(members.select(member_key, group))
     per_group = (
         pairs.join(member_groups, pairs[fact_member] == member_groups[member_key])
         .groupBy(pairs[fact_entity].alias("_tg_e"), member_groups[group].alias("_tg_g"))
-        .agg(F.sum("_tg_n").alias("_tg_total"))
+        .agg(F.sum(count).alias("_tg_total"))
     )
     spine = product(entities, members.select(group).distinct())
     joined = spine.join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
 from tallygrid.functions.labels import temporal_label
-from tallygrid.operators.crosstab import count_pairs, dense_counts, product, strict_pivot
+from tallygrid.operators.crosstab import count_pairs, dense_counts, dense_counts_from_pairs, product, strict_pivot
 from tallygrid.operators.grid import blocks, to_grid
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
@@ -34,20 +34,24 @@ def _enrolments(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "enrolments")
 
 
+def _entities(seminars: DataFrame) -> DataFrame:
+    return seminars.select(F.col("id").alias("seminar_id"), "title").distinct()
+
+
+def _members(slots: DataFrame) -> DataFrame:
+    return slots.select(F.col("seminar_number").alias("slot_no"), temporal_label("starts_at").alias("starts_at"))
+
+
 def counts_of(seminars: DataFrame, slots: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Enrolments per seminar (id, title) and slot label, zeros kept.
 
     Slots sharing a start time merge into one label; seminars rows equal in
     id and title merge. Columns: seminar_id, title, starts_at, total.
     """
-    entities = seminars.select(F.col("id").alias("seminar_id"), "title").distinct()
-    members = slots.select(
-        F.col("seminar_number").alias("slot_no"), temporal_label("starts_at").alias("starts_at")
-    )
     return dense_counts(
         enrolments,
-        entities,
-        members,
+        _entities(seminars),
+        _members(slots),
         fact_entity="seminar_id",
         fact_member="seminar_number",
         entity_key="seminar_id",
@@ -57,6 +61,21 @@ def counts_of(seminars: DataFrame, slots: DataFrame, enrolments: DataFrame) -> D
     )
 
 
+def counts_from_pairs(seminars: DataFrame, slots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``counts_of`` from enrolments already counted per (seminar_id, seminar_number) in ``total``."""
+    return dense_counts_from_pairs(
+        pairs,
+        _entities(seminars),
+        _members(slots),
+        fact_entity="seminar_id",
+        fact_member="seminar_number",
+        entity_key="seminar_id",
+        member_key="slot_no",
+        group="starts_at",
+        count="total",
+    )
+
+
 def report_grid_of(counts: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
     """The sign-up grid: slot labels down column 1, titles across row 1, counts as text."""
     return to_grid(counts, row_label="starts_at", col_label="title", value="total", fill="0")

@@ -44,7 +44,7 @@ def _counseling(spark: SparkSession, folder: str) -> DataFrame:
 def slot_rows_of(slots: DataFrame, counselors: DataFrame) -> DataFrame:
     """Slots joined to their counsellor: counselor_id, name, slot (timestamp), time (label), occupied."""
     dim, _ = bounded_broadcast(counselors.select(F.col("id").alias("_tg_cid"), "name"))
-    joined = slots.join(dim, slots["counselor_id"] == dim["_tg_cid"])
+    joined = slots.join(dim, F.col("counselor_id") == F.col("_tg_cid"))
     return joined.select(
         "counselor_id",
         "name",

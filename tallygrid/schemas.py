@@ -107,3 +107,23 @@ TABLES = {
     "counseling": COUNSELING,
     "booking_changes": BOOKING_CHANGES,
 }
+
+SLOT_STATE = T.StructType(
+    [
+        T.StructField("counselor_id", T.LongType()),
+        T.StructField("time", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("occupied", T.BooleanType()),
+        T.StructField("last_change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+    ]
+)
+
+ENROLMENT_COUNTS = T.StructType(
+    [
+        T.StructField("seminar_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("starts_at", T.StringType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
