@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.config import MAX_GRID_COLUMNS
+from tallygrid.operators.lineage import cut_lineage
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 
@@ -114,28 +115,6 @@ def dense_counts_from_pairs(
     )
 
 
-def check_cells(long: DataFrame, index: str, column: str) -> None:
-    """Raise ``GridConflictError`` when a label is NULL or an (index, column) pair repeats.
-
-    One aggregation job with partial aggregation; only the first offending
-    cell reaches the driver.
-    """
-    bad = (
-        long.groupBy(index, column)
-        .count()
-        .filter((F.col("count") > 1) | F.col(index).isNull() | F.col(column).isNull())
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        row = bad[0]
-        if row[index] is None or row[column] is None:
-            raise GridConflictError(f"a NULL label cannot head a grid line: {index}={row[index]!r}, {column}={row[column]!r}")
-        raise GridConflictError(
-            f"{row['count']} values land in one cell: {index}={row[index]!r}, {column}={row[column]!r}"
-        )
-
-
 def strict_pivot(
     long: DataFrame,
     index: str,
@@ -147,22 +126,36 @@ def strict_pivot(
 
     Columns follow the labels in code point order and keep the value type; an
     absent pair is NULL. A repeated (index, column) pair or a NULL label raises
-    instead of silently picking one value. The pivot runs on label positions
-    and the labels become column names last, so labels with dots, blanks or
-    differing only in case are safe. At most ``max_columns`` labels; wider
-    reports stay in long form.
+    ``GridConflictError`` instead of silently picking one value. The input is
+    reduced to one row per pair (partial aggregation) and checkpointed, so the
+    checks, the label discovery and the pivot read it once. The pivot runs on
+    label positions and the labels become column names last, so labels with
+    dots, blanks or differing only in case are safe. At most ``max_columns``
+    labels reach the driver, as Spark's own pivot needs them; wider reports
+    stay in long form.
     """
-    check_cells(long, index, column)
-    labels = long.select(column).distinct()
-    n = labels.count()
+    per_cell = cut_lineage(
+        long.groupBy(index, column).agg(F.count(F.lit(1)).alias("_tg_n"), F.first(F.col(value)).alias("_tg_v"))
+    )
+    stats = per_cell.agg(
+        F.count_distinct(column).alias("labels"),
+        F.count_if(F.col(index).isNull() | F.col(column).isNull()).alias("nulls"),
+        F.max("_tg_n").alias("max_n"),
+    ).first()
+    if stats["nulls"]:
+        raise GridConflictError(f"a NULL {index} or {column} cannot head a line of the pivot")
+    if stats["max_n"] is not None and stats["max_n"] > 1:
+        example = per_cell.filter(F.col("_tg_n") > 1).select(index, column).first()
+        raise GridConflictError(f"several values land in one cell: {index}={example[0]!r}, {column}={example[1]!r}")
+    n = stats["labels"]
     if n > max_columns:
         raise GridConflictError(f"{n} column labels exceed the limit of {max_columns}")
-    axis, _ = number_rows(labels, [column], name="_tg_pos", rows=n)
+    axis, _ = number_rows(per_cell.select(column).distinct(), [column], name="_tg_pos", rows=n)
     names = [r[column] for r in axis.orderBy("_tg_pos").collect()]
     wide = (
-        long.join(F.broadcast(axis), column)
+        per_cell.join(F.broadcast(axis), column)
         .groupBy(index)
         .pivot("_tg_pos", list(range(1, n + 1)))
-        .agg(F.first(F.col(value)))
+        .agg(F.first(F.col("_tg_v")))
     )
     return wide.toDF(index, *names)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.config import MAX_SINGLE_TASK_ROWS, ensure_checkpoint_dir
+from tallygrid.config import MAX_SINGLE_TASK_ROWS
+from tallygrid.operators.lineage import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 _ROWS_PER_RANGE = 1_000_000
@@ -39,13 +40,11 @@ def number_rows(
         return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long")), n
 
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     ranges = max(spark.sparkContext.defaultParallelism, n // _ROWS_PER_RANGE + 1)
-    local = (
+    local = cut_lineage(
         df.repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_tg_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     range_of = F.shiftright(F.col("_tg_id"), _LOCAL_BITS)
     counts = local.groupBy(range_of.alias("_tg_range")).count().collect()
