@@ -22,7 +22,7 @@ from tallygrid.operators.grid import append_rows, blocks, grid_rows, label_axis,
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.plans.enrolments import ENROLMENT_REPORT_SQL, enrolment_report_cells
-from tallygrid.sinks.tables import overlay_grid
+from tallygrid.sinks.tables import overlay_grid, write_rows
 from tallygrid.sources.tables import read_table
 
 # Default moment of the historical grid drawn from the booking change log.
@@ -180,10 +180,10 @@ def occupancy_report(spark: SparkSession, folder: str, target: str | None = None
     return overlay_grid(cells, target or f"{run_folder(spark, 'occupancy_report')}/sheet", dims)
 
 
-def occupancy_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The grid as ordered rows of text, header first: the payload of a row-wise upload."""
+def occupancy_grid_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The grid as rows of text, header first, written in row order: the payload of a row-wise upload."""
     cells, (_, width) = occupancy_report_cells(spark, folder)
-    return grid_rows(cells, width)
+    return write_rows(grid_rows(cells, width), target or f"{run_folder(spark, 'occupancy_grid_rows')}/rows")
 
 
 def occupancy_grid_blocks(spark: SparkSession, folder: str) -> DataFrame:

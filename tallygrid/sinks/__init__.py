@@ -9,6 +9,7 @@ from tallygrid.sinks.tables import (
     read_current,
     replace_grid,
     replace_table,
+    write_rows,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "replace_grid",
     "replace_table",
     "write_outbox",
+    "write_rows",
 ]

@@ -104,6 +104,17 @@ def append_grid(cells: DataFrame, path: str) -> DataFrame:
     return replace_table(append_rows(old, cells), path, CELLS)
 
 
+def write_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write grid rows ``(row_no, cells)`` to ``path`` in ascending ``row_no`` order.
+
+    Rows are range-partitioned on ``row_no`` and sorted within each range, so
+    the part files in name order hold the rows in order and no task holds the
+    whole grid. Returns the rows as read back.
+    """
+    rows.repartitionByRange("row_no").sortWithinPartitions("row_no").write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def export_rows(cells: DataFrame, path: str, width: int | None = None) -> None:
     """Write a grid as CSV, one line per grid row, in ascending row order.
 
