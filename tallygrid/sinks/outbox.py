@@ -22,7 +22,11 @@ from pyspark.sql import types as T
 from tallygrid.config import ensure_checkpoint_dir
 from tallygrid.schemas import MESSAGES
 
-_STORED = T.StructType([*MESSAGES.fields, T.StructField("batch_id", T.StringType())])
+# Stored layout: path/campaign=<campaign>/batch_id=<batch>/part-*.parquet, so a
+# rerun reads only its own campaign's folders (message ids never collide
+# across campaigns, since the campaign is part of the id).
+_DATA = T.StructType([f for f in MESSAGES.fields if f.name != "campaign"])
+_STORED = T.StructType([*_DATA.fields, T.StructField("campaign", T.StringType()), T.StructField("batch_id", T.StringType())])
 
 
 def message_ids(messages: DataFrame, campaign: str) -> DataFrame:
@@ -65,30 +69,42 @@ def message_ids(messages: DataFrame, campaign: str) -> DataFrame:
 
 
 def read_outbox(spark: SparkSession, path: str, campaign: str | None = None) -> DataFrame:
-    """Every message in the outbox at ``path`` (of one campaign, if given)."""
+    """Every message in the outbox at ``path`` (of one campaign, if given, read by partition pruning)."""
     try:
         stored = spark.read.schema(_STORED).parquet(path)
     except AnalysisException:
         stored = spark.createDataFrame([], _STORED)
     if campaign is not None:
         stored = stored.filter(F.col("campaign") == campaign)
-    return stored
+    return stored.select(*MESSAGES.fieldNames(), "batch_id")
 
 
 def write_outbox(messages: DataFrame, path: str) -> DataFrame:
     """Append the messages that the outbox at ``path`` does not hold yet.
 
     ``messages`` carries ``campaign`` and ``message_id`` (see
-    ``message_ids``). Returns the rows this call added; a rerun of the same
-    campaign adds none. The new rows land in their own batch folder, committed
-    as one Spark job.
+    ``message_ids``) and holds one campaign. Returns the rows this call added;
+    a rerun of the same campaign adds none. Only the campaign's own folders
+    are read for the check, and the new rows land in their own batch folder,
+    committed as one Spark job.
     """
     spark = messages.sparkSession
-    existing = read_outbox(spark, path).select("message_id")
+    campaigns = [r[0] for r in messages.select("campaign").distinct().limit(2).collect()]
+    if len(campaigns) > 1:
+        raise ValueError("write one campaign at a time")
+    if not campaigns:
+        return spark.createDataFrame([], MESSAGES)
+    campaign = campaigns[0]
+    existing = read_outbox(spark, path, campaign).select("message_id")
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     missing = messages.join(existing, "message_id", "left_anti").select(*MESSAGES.fieldNames())
-    missing.write.mode("errorifexists").parquet(f"{path}/batch_id={batch}")
-    return read_outbox(spark, path).filter(F.col("batch_id") == batch).select(*MESSAGES.fieldNames())
+    (
+        missing.withColumn("batch_id", F.lit(batch))
+        .write.mode("append")
+        .partitionBy("campaign", "batch_id")
+        .parquet(path)
+    )
+    return read_outbox(spark, path, campaign).filter(F.col("batch_id") == batch).select(*MESSAGES.fieldNames())
 
 
 def deliver_outbox(
