@@ -23,11 +23,26 @@ MAX_SINGLE_TASK_ROWS = 2_000_000
 # reports stay in long or cell form.
 MAX_GRID_COLUMNS = 18_278
 
+# Session settings that override the two row bounds above, e.g. to exercise
+# the large-data paths on small tables.
+BROADCAST_ROWS_KEY = "tallygrid.broadcast.maxRows"
+SINGLE_TASK_ROWS_KEY = "tallygrid.numbering.maxSingleTaskRows"
+
 # Corner marker of every report grid: the cross mark U+271D with the emoji
 # variation selector U+FE0F, as the published sheets show it.
 GRID_CORNER = "✝️"
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The broadcast bound in force: the session setting, else ``MAX_BROADCAST_ROWS``."""
+    return int(spark.conf.get(BROADCAST_ROWS_KEY, str(MAX_BROADCAST_ROWS)))
+
+
+def max_single_task_rows(spark: SparkSession) -> int:
+    """The single-task numbering bound in force: the session setting, else ``MAX_SINGLE_TASK_ROWS``."""
+    return int(spark.conf.get(SINGLE_TASK_ROWS_KEY, str(MAX_SINGLE_TASK_ROWS)))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

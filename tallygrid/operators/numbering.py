@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.config import MAX_SINGLE_TASK_ROWS
+from tallygrid.config import max_single_task_rows as max_single_task_rows_of
 from tallygrid.operators.lineage import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -19,14 +19,15 @@ def number_rows(
     order: Sequence[Column | str],
     name: str = "pos",
     rows: int | None = None,
-    max_single_task_rows: int = MAX_SINGLE_TASK_ROWS,
+    max_single_task_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Add ``name``: 1 .. n without gaps in the order of ``order``.
 
     Returns the numbered frame and n. Rows tied on ``order`` take consecutive
     numbers in any order.
 
-    Up to ``max_single_task_rows`` rows a global ``row_number`` window numbers
+    Up to ``max_single_task_rows`` rows (default: the session's bound, see
+    ``config.max_single_task_rows``) a global ``row_number`` window numbers
     them in one task, which the count proves small enough. Above it the rows
     are range-partitioned on the order keys and sorted within each range; each
     row's index inside its range comes from ``monotonically_increasing_id``,
@@ -36,7 +37,8 @@ def number_rows(
     """
     n = df.count() if rows is None else rows
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    if n <= max_single_task_rows:
+    bound = max_single_task_rows if max_single_task_rows is not None else max_single_task_rows_of(df.sparkSession)
+    if n <= bound:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long")), n
 
     spark = df.sparkSession

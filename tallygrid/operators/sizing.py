@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.config import MAX_BROADCAST_ROWS
+from tallygrid.config import max_broadcast_rows
 
 
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None
+    df: DataFrame, max_rows: int | None = None, rows: int | None = None
 ) -> tuple[DataFrame, int]:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
+    ``max_rows`` defaults to the session's bound (``config.max_broadcast_rows``).
     Returns the (possibly hinted) frame and its row count. The count is one
     small job (a Parquet dimension is counted from its footers); pass ``rows``
     when it is already known. Above the bound the frame is returned unhinted,
     so the join shuffles both sides and adaptive execution can split skewed
     partitions.
     """
+    bound = max_broadcast_rows(df.sparkSession) if max_rows is None else max_rows
     n = df.count() if rows is None else rows
-    return (F.broadcast(df) if n <= max_rows else df), n
+    return (F.broadcast(df) if n <= bound else df), n
