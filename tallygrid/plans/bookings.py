@@ -13,10 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.changelog import dedup_changes, latest_state
-from tallygrid.plans.occupancy import DEFAULT_CUTOFF, SLOT_STATE_AS_OF_SQL
 from tallygrid.sources.tables import read_table
 
 
+# Default moment of the historical state drawn from the booking change log.
+DEFAULT_CUTOFF = dt.datetime(2026, 7, 10, 0, 0, 0)
+
+
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "booking_changes")
 
@@ -54,3 +57,13 @@ FROM (
     FROM booking_changes
 ) WHERE rn = 1
 """
+
+SLOT_STATE_AS_OF_SQL = """
+SELECT counselor_id, time, user_id, user_id IS NOT NULL AS occupied,
+       change_id AS last_change_id, changed_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY counselor_id, time
+                                 ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM booking_changes WHERE changed_at <= TIMESTAMP '2026-07-10 00:00:00'
+) WHERE rn = 1
+"""

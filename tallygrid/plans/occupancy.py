@@ -21,13 +21,11 @@ from tallygrid.operators.crosstab import strict_pivot
 from tallygrid.operators.grid import append_rows, blocks, grid_rows, label_axis, overlay, to_grid
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
+from tallygrid.plans.bookings import DEFAULT_CUTOFF, SLOT_STATE_AS_OF_SQL
 from tallygrid.plans.enrolments import ENROLMENT_REPORT_SQL, enrolment_report_cells
 from tallygrid.sinks.tables import overlay_grid, write_rows
 from tallygrid.sources.tables import read_table
 
-# Default moment of the historical grid drawn from the booking change log.
-DEFAULT_CUTOFF = dt.datetime(2026, 7, 10, 0, 0, 0)
-
 # Block size of a block-wise upload of the large grid.
 BLOCK_ROWS = 1000
 BLOCK_COLS = 26
@@ -293,16 +291,6 @@ FROM grid_rows r CROSS JOIN cols c LEFT JOIN occ o ON o.name = r.name AND o.time
 
 OCCUPANCY_REPORT_SQL = occupancy_grid_sql(OCCUPANCY_ROWS_SQL)
 
-SLOT_STATE_AS_OF_SQL = """
-SELECT counselor_id, time, user_id, user_id IS NOT NULL AS occupied,
-       change_id AS last_change_id, changed_at
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY counselor_id, time
-                                 ORDER BY changed_at DESC, change_id DESC) AS rn
-    FROM booking_changes WHERE changed_at <= TIMESTAMP '2026-07-10 00:00:00'
-) WHERE rn = 1
-"""
-
 OCCUPANCY_GRID_AS_OF_SQL = occupancy_grid_sql(
     f"""
 SELECT c.name, CAST(s.time AS VARCHAR) AS time, s.occupied
