@@ -40,14 +40,12 @@ def product(left: DataFrame, right: DataFrame, right_rows: int | None = None) ->
     Column names of the two sides must differ.
     """
     numbered, m = number_rows(right, list(right.columns), name="_tg_k", rows=right_rows)
-    if m == 0:
-        return left.join(numbered.drop("_tg_k"), F.lit(False), "inner")
     numbered, _ = bounded_broadcast(numbered, rows=m)
-    return (
-        left.withColumn("_tg_k", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(m).cast("long"))))
-        .join(numbered, "_tg_k")
-        .drop("_tg_k")
-    )
+    if m == 0:
+        number = F.lit(None).cast("long")
+    else:
+        number = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(m).cast("long")))
+    return left.withColumn("_tg_k", number).join(numbered, "_tg_k").drop("_tg_k")
 
 
 def dense_counts(
@@ -150,6 +148,8 @@ def strict_pivot(
     n = stats["labels"]
     if n > max_columns:
         raise GridConflictError(f"{n} column labels exceed the limit of {max_columns}")
+    if n == 0:
+        return per_cell.select(index)
     axis, _ = number_rows(per_cell.select(column).distinct(), [column], name="_tg_pos", rows=n)
     names = [r[column] for r in axis.orderBy("_tg_pos").collect()]
     wide = (

@@ -161,6 +161,12 @@ def test_strict_pivot_keeps_types_and_odd_labels(spark):
     assert rows == {"a": (2, 1), "b": (None, 3)}
 
 
+def test_strict_pivot_of_nothing_is_the_empty_index(spark):
+    long = spark.createDataFrame([], "k string, c string, v long")
+    wide = strict_pivot(long, "k", "c", "v")
+    assert wide.columns == ["k"] and wide.count() == 0
+
+
 def test_strict_pivot_refuses_repeated_pairs(spark):
     long = spark.createDataFrame([("a", "x", 1), ("a", "x", 2)], "k string, c string, v long")
     with pytest.raises(GridConflictError):
