@@ -19,6 +19,7 @@ from tallygrid.operators.grid import blocks, to_grid
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.sinks.tables import replace_grid, replace_table
+from tallygrid.sources.database import read_sql
 from tallygrid.sources.tables import read_table
 
 
@@ -231,6 +232,25 @@ def enrolment_grid_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return blocks(cells, dims=dims)
 
 
+def extract_from_database(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    target: str,
+    split_column: str | None = None,
+    num_partitions: int = 64,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Copy a database table (or query) into a file snapshot at ``target``.
+
+    The read runs in ``num_partitions`` parallel ranges of ``split_column``
+    (NULL split values included, see ``sources.read_sql``), and the rows are
+    published as a new snapshot version, visible only once complete.
+    """
+    rows = read_sql(spark, url, query, split_column, num_partitions, properties)
+    return replace_table(rows, target, rows.schema)
+
+
 def enrolment_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy the enrolments table into a file snapshot, visible only once complete.
 
