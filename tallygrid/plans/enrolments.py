@@ -106,11 +106,14 @@ def seminar_slot_spine(spark: SparkSession, folder: str) -> DataFrame:
 def enrolment_spine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The seminar x slot frame left-joined to enrolment rows.
 
-    Planned as an inner join of enrolments to the broadcast frame plus the
-    frame rows whose key pair never occurs, so the large, skewed enrolments
-    side is never shuffled.
+    Planned as an inner join of enrolments to the broadcast frame, plus the
+    frame rows whose key pair never occurs. The pairs that do occur are
+    counted down with partial aggregation and kept only where they are frame
+    keys, so they are never more than the counted frame and can be broadcast
+    too. The large, skewed enrolments side is never shuffled.
     """
-    spine, _ = bounded_broadcast(_spine(spark, folder))
+    keys = ["seminar_id", "seminar_number"]
+    spine, n_spine = bounded_broadcast(_spine(spark, folder))
     enrolments = _enrolments(spark, folder)
     matched = enrolments.join(
         spine,
@@ -125,8 +128,11 @@ def enrolment_spine_rows(spark: SparkSession, folder: str) -> DataFrame:
         enrolments["user_id"],
         enrolments["enrolled_at"],
     )
-    present = enrolments.select("seminar_id", "seminar_number").distinct()
-    unmatched = spine.join(present, ["seminar_id", "seminar_number"], "left_anti").select(
+    spine_keys, _ = bounded_broadcast(spine.select(*keys).distinct(), rows=n_spine)
+    present, _ = bounded_broadcast(
+        enrolments.select(*keys).distinct().join(spine_keys, keys, "left_semi"), rows=n_spine
+    )
+    unmatched = spine.join(present, keys, "left_anti").select(
         "seminar_id",
         "title",
         "seminar_number",
