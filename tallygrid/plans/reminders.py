@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
 from tallygrid.functions.messages import buttons, render
+from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.sinks.outbox import message_ids, read_outbox, write_outbox
 from tallygrid.sources.tables import read_table
 
@@ -80,6 +81,27 @@ def reminder_variant_counts(spark: SparkSession, folder: str) -> DataFrame:
     ).select("v.variant", "v.messages")
 
 
+def reminder_seminar_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose seminar text names no seminar title exactly.
+
+    Their starts-soon note names a seminar that the sign-up sheet does not
+    show. ``near_title`` is the title that equals the text after trimming
+    blanks and folding case (the smallest by code point when several do), or
+    NULL when none does; Unicode forms are not normalised, so a title typed
+    with a decomposed letter has no near title. Users without a seminar are
+    not listed. Titles are a small dimension, broadcast after a count.
+    """
+    users = _users(spark, folder).filter(F.col("seminar").isNotNull())
+    seminars = read_table(spark, folder, "seminars").filter(F.col("title").isNotNull())
+    titles, _ = bounded_broadcast(seminars.select(F.col("title").alias("_tg_title")).distinct())
+    folded = seminars.groupBy(F.lower(F.trim("title")).alias("_tg_key")).agg(F.min("title").alias("near_title"))
+    folded, _ = bounded_broadcast(folded)
+    unknown = users.join(titles, users["seminar"] == titles["_tg_title"], "left_anti")
+    return unknown.join(folded, F.lower(F.trim("seminar")) == F.col("_tg_key"), "left").select(
+        "user_id", "seminar", "near_title"
+    )
+
+
 def send_campaign(users: DataFrame, outbox: str, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:
     """Write the campaign to the outbox at ``outbox``, adding only missing messages.
 
@@ -120,3 +142,14 @@ SELECT 'sign_up' AS variant, count(*) FILTER (WHERE seminar IS NULL) AS messages
 UNION ALL
 SELECT 'starts_soon', count(*) FILTER (WHERE seminar IS NOT NULL) FROM users
 """
+
+REMINDER_SEMINAR_MISMATCHES_SQL = """
+WITH folded AS (
+    SELECT lower(trim(title)) AS k, min(title) AS near_title FROM seminars
+    WHERE title IS NOT NULL GROUP BY 1
+)
+SELECT u.user_id, u.seminar, f.near_title
+FROM users u LEFT JOIN folded f ON lower(trim(u.seminar)) = f.k
+WHERE u.seminar IS NOT NULL
+  AND u.seminar NOT IN (SELECT title FROM seminars WHERE title IS NOT NULL)
+"""

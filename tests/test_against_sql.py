@@ -37,6 +37,7 @@ CASES = [
     (bookings.slot_state_as_of, bookings.SLOT_STATE_AS_OF_SQL),
     (reminders.reminder_payloads, reminders.REMINDER_PAYLOADS_SQL),
     (reminders.reminder_variant_counts, reminders.REMINDER_VARIANT_COUNTS_SQL),
+    (reminders.reminder_seminar_mismatches, reminders.REMINDER_SEMINAR_MISMATCHES_SQL),
     (schedule.schedule_load, schedule.SCHEDULE_LOAD_SQL),
 ]
 
