@@ -34,7 +34,10 @@ def latest_state(
     ``last_change_id`` and ``changed_at`` of the winning change.
     """
     if cutoff is not None:
-        changes = changes.filter(F.col("changed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+        # The cutoff travels as text, so no time zone of the Python process or
+        # the session shifts it on the way to a zone-less timestamp.
+        moment = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+        changes = changes.filter(F.col("changed_at") <= moment)
     latest = changes.groupBy(*keys).agg(
         F.max(F.struct("changed_at", "change_id", "user_id")).alias("_tg_s")
     )

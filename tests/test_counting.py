@@ -99,3 +99,19 @@ def test_latest_state_orders_by_time_then_change_id(spark):
     as_of = {r["counselor_id"]: tuple(r)[2:] for r in latest_state(changes, cutoff=dt.datetime(2026, 7, 1, 12)).collect()}
     assert as_of == {7: (100, True, 1, early)}
     assert dedup_changes(changes).count() == 4
+
+
+def test_cutoff_does_not_depend_on_the_session_zone(spark):
+    t = dt.datetime(2026, 7, 17, 9)
+    changes = spark.createDataFrame(
+        [(1, 7, t, 100, dt.datetime(2026, 7, 9, 23, 30)), (2, 7, t, None, dt.datetime(2026, 7, 10, 0, 30))],
+        BOOKING_CHANGES,
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            (row,) = latest_state(changes, cutoff=dt.datetime(2026, 7, 10)).collect()
+            assert row["last_change_id"] == 1, session_zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
