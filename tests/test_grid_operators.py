@@ -53,8 +53,9 @@ def test_range_address(spark):
     assert row["a"] == "N1:AA2"
 
 
-# Enrolment report: repeated enrolment, NULL user, unknown and NULL keys, an
-# empty seminar, two slots sharing a start time, a dot in a title.
+# Made-up seminars, slots and sign-ups for the sign-up grid: a repeated
+# enrolment, a NULL user, unknown and NULL keys, an empty seminar, two slots
+# sharing a start time and a dot in a title.
 SEMINAR_ROWS = [(1, "Yoga"), (2, "Art"), (3, "St. Paul")]
 SLOT_ROWS = [(1, "2026-07-17 10:00:00"), (2, "2026-07-17 14:00:00"), (3, "2026-07-17 14:00:00")]
 ENROLMENT_ROWS = [
@@ -117,6 +118,8 @@ def test_null_title_refuses_the_grid(spark):
 
 
 def occupancy_rows(spark, extra=()):
+    # Made-up counsellors and slots: one counsellor without slots and one slot
+    # of an unknown counsellor, both of which the inner join drops.
     counselors = spark.createDataFrame([(1, "Vera"), (2, "Alex"), (3, "Noor")], COUNSELORS)
     slots = spark.createDataFrame(
         [(1, "09:00:00", 101), (1, "09:30:00", None), (2, "09:30:00", 102), (99, "11:00:00", 103), *extra],
