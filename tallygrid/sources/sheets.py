@@ -20,7 +20,7 @@ def read_sheet_export(spark: SparkSession, paths: str | Sequence[str], fmt: str
     cells may hold commas and line breaks. Parquet exports are read as stored.
     """
     if fmt == "csv":
-        return (
+        df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("multiLine", True)
@@ -28,9 +28,16 @@ def read_sheet_export(spark: SparkSession, paths: str | Sequence[str], fmt: str
             .option("mode", "FAILFAST")
             .csv(paths)
         )
+        # An export saved with a UTF-8 byte order mark carries it on the first header.
+        return df.toDF(*[name.lstrip("\ufeff") for name in df.columns])
     return spark.read.format(fmt).load(paths)
 
 
+def _quoted(name: str) -> str:
+    """A column name as a quoted identifier, safe with dots, blanks and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def map_headers(
     df: DataFrame,
     mapping: Mapping[str, str | Sequence[str]],
@@ -54,7 +61,7 @@ def map_headers(
             raise MissingHeaderError(f"sheet export has no header for {target!r}: expected one of {names}")
         if len(found) > 1:
             raise MissingHeaderError(f"sheet export has several headers for {target!r}: {found}")
-        cell = F.col(f"`{found[0]}`").cast("string")
+        cell = F.col(_quoted(found[0])).cast("string")
         if blank_for_null:
             cell = F.coalesce(cell, F.lit(""))
         columns.append(cell.alias(target))

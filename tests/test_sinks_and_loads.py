@@ -12,9 +12,9 @@ from tallygrid.operators.grid import to_grid
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.schemas import SCHEDULE, USERS
 from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
-from tallygrid.sinks.tables import current_version, export_rows, read_current, replace_table
-from tallygrid.sources.sheets import MissingHeaderError
 from tallygrid.plans.schedule import load_schedule
+from tallygrid.sinks.tables import current_version, export_rows, read_current, replace_table
+from tallygrid.sources.sheets import MissingHeaderError, map_headers, read_sheet_export
 
 # A made-up schedule sheet export: headers in another order, an extra column,
 # a quoted cell with a comma and a line break, a repeated row and a blank event.
@@ -148,3 +148,13 @@ def test_delivery_sends_each_message_once(spark, scratch):
     sent = os.listdir(sent_dir)
     assert len(sent) == len(USERS_ROWS)
     assert all(open(os.path.join(sent_dir, f), encoding="utf-8").read() == "x" for f in sent)
+
+
+def test_sheet_export_with_byte_order_mark_and_odd_headers(spark, scratch):
+    path = os.path.join(scratch, "bom.csv")
+    with open(path, "w", encoding="utf-8-sig") as handle:
+        handle.write("День,`odd`.name,Время,Ивент\n2,x,9:15,Talk\n")
+    target = os.path.join(scratch, "schedule")
+    assert [tuple(r) for r in load_schedule(spark, path, target).collect()] == [("2", "9:15", "Talk")]
+    odd = map_headers(read_sheet_export(spark, path), {"x": "`odd`.name"})
+    assert [r["x"] for r in odd.collect()] == ["x"]
