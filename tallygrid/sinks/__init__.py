@@ -1,5 +1,6 @@
 """Sinks: versioned tables with atomic publish, grid targets, outbox, ordered export."""
 
+from tallygrid.sinks.database import replace_database_table
 from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
 from tallygrid.sinks.tables import (
     append_grid,
@@ -20,6 +21,7 @@ __all__ = [
     "publish",
     "read_current",
     "read_outbox",
+    "replace_database_table",
     "replace_grid",
     "replace_table",
     "write_outbox",

@@ -158,3 +158,13 @@ def test_sheet_export_with_byte_order_mark_and_odd_headers(spark, scratch):
     assert [tuple(r) for r in load_schedule(spark, path, target).collect()] == [("2", "9:15", "Talk")]
     odd = map_headers(read_sheet_export(spark, path), {"x": "`odd`.name"})
     assert [r["x"] for r in odd.collect()] == ["x"]
+
+
+def test_database_swap_is_one_transaction():
+    from tallygrid.sinks.database import swap_statement
+
+    text = swap_statement("event.schedule", "event.schedule_staging", ["day", "time", "event"])
+    assert text == (
+        "BEGIN; TRUNCATE event.schedule; INSERT INTO event.schedule (day, time, event) "
+        "SELECT day, time, event FROM event.schedule_staging; COMMIT"
+    )
