@@ -36,8 +36,9 @@ def replace_database_table(
 
     ``staging`` is a table with the same columns that this job may overwrite.
     The swap runs as the session statement of a one-partition JDBC read, which
-    Spark executes once on a fresh connection before reading; if the staging
-    write fails, the swap never runs and ``target`` keeps its rows.
+    Spark executes on the task's connection before reading; a retried task runs
+    it again, which loads the same staged rows again. If the staging write
+    fails, the swap never runs and ``target`` keeps its rows.
     """
     options = dict(properties or {})
     (
