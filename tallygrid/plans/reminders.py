@@ -108,7 +108,7 @@ def send_campaign(users: DataFrame, outbox: str, campaign: str = DEFAULT_CAMPAIG
     Returns the rows added by this call; a rerun over the same users adds none.
     Deliver them with ``sinks.deliver_outbox``.
     """
-    return write_outbox(campaign_messages(users, campaign), outbox)
+    return write_outbox(campaign_messages(users, campaign), outbox, campaign)
 
 
 def seminar_reminders(

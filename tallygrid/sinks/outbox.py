@@ -79,25 +79,23 @@ def read_outbox(spark: SparkSession, path: str, campaign: str | None = None) ->
     return stored.select(*MESSAGES.fieldNames(), "batch_id")
 
 
-def write_outbox(messages: DataFrame, path: str) -> DataFrame:
-    """Append the messages that the outbox at ``path`` does not hold yet.
-
-    ``messages`` carries ``campaign`` and ``message_id`` (see
-    ``message_ids``) and holds one campaign. Returns the rows this call added;
-    a rerun of the same campaign adds none. Only the campaign's own folders
-    are read for the check, and the new rows land in their own batch folder,
-    committed as one Spark job.
+def write_outbox(messages: DataFrame, path: str, campaign: str) -> DataFrame:
+    """Append the messages of ``campaign`` that the outbox at ``path`` does not hold yet.
+
+    ``messages`` carries ``message_id`` (see ``message_ids``); every row is
+    stored under ``campaign``. Returns the rows this call added; a rerun of
+    the same campaign adds none. Only the campaign's own folders are read for
+    the check, and the new rows land in their own batch folder, committed as
+    one Spark job.
     """
     spark = messages.sparkSession
-    campaigns = [r[0] for r in messages.select("campaign").distinct().limit(2).collect()]
-    if len(campaigns) > 1:
-        raise ValueError("write one campaign at a time")
-    if not campaigns:
-        return spark.createDataFrame([], MESSAGES)
-    campaign = campaigns[0]
     existing = read_outbox(spark, path, campaign).select("message_id")
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    missing = messages.join(existing, "message_id", "left_anti").select(*MESSAGES.fieldNames())
+    missing = (
+        messages.withColumn("campaign", F.lit(campaign))
+        .join(existing, "message_id", "left_anti")
+        .select(*MESSAGES.fieldNames())
+    )
     (
         missing.withColumn("batch_id", F.lit(batch))
         .write.mode("append")

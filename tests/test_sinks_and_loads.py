@@ -126,7 +126,7 @@ def test_outbox_writes_once_per_message(spark, scratch):
 def test_partial_outbox_gets_only_the_missing_messages(spark, scratch):
     users = spark.createDataFrame(USERS_ROWS, USERS)
     outbox = os.path.join(scratch, "outbox")
-    write_outbox(campaign_messages(users.filter(F.col("user_id") % 2 == 0), "c"), outbox)
+    write_outbox(campaign_messages(users.filter(F.col("user_id") % 2 == 0), "c"), outbox, "c")
     added = send_campaign(users, outbox, "c")
     assert sorted(r["recipient"] for r in added.collect()) == [101, 103]
     full = {r["message_id"] for r in campaign_messages(users, "c").collect()}
