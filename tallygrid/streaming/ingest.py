@@ -19,6 +19,7 @@ def ingest_files(
     checkpoint: str,
     trigger: Mapping[str, object] = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every row of the files arriving in ``source`` to the Parquet table at ``target``.
 
@@ -31,7 +32,7 @@ def ingest_files(
     """
     stream = read_files(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")
-    return start(writer, checkpoint, trigger)
+    return start(spark, writer, checkpoint, trigger, state_partitions)
 
 
 def ingest_changes(
@@ -43,6 +44,7 @@ def ingest_changes(
     key: Sequence[str] = ("change_id",),
     trigger: Mapping[str, object] = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Land a change log keyed by ``key``, dropping redelivered copies, exactly once.
 
@@ -59,4 +61,4 @@ def ingest_changes(
         .option("path", target)
         .outputMode("append")
     )
-    return start(writer, checkpoint, trigger)
+    return start(spark, writer, checkpoint, trigger, state_partitions)
