@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from tallygrid.operators.grid import to_grid
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
-from tallygrid.schemas import SCHEDULE, USERS
+from tallygrid.schemas import CELLS, SCHEDULE, USERS
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
-from tallygrid.sinks.tables import current_version, export_rows, read_current, replace_table
+from tallygrid.sinks.tables import (
+    append_grid,
+    current_version,
+    export_rows,
+    overlay_grid,
+    read_current,
+    replace_grid,
+    replace_table,
+)
 from tallygrid.sources.sheets import MissingHeaderError, map_headers, read_sheet_export
 
 # A made-up schedule sheet export: headers in another order, an extra column,
@@ -167,3 +175,27 @@ def test_database_swap_is_one_transaction():
         "BEGIN; TRUNCATE event.schedule; INSERT INTO event.schedule (day, time, event) "
         "SELECT day, time, event FROM event.schedule_staging; COMMIT"
     )
+
+
+def test_sheet_writes_replace_overlay_and_append(spark, scratch):
+    sheet = os.path.join(scratch, "sheet")
+
+    def cells(rows):
+        return spark.createDataFrame(rows, CELLS)
+
+    def content():
+        return {(r["row_no"], r["col_no"]): r["value"] for r in read_current(spark, sheet, CELLS).collect()}
+
+    replace_grid(cells([(r, c, f"a{r}{c}") for r in (1, 2, 3) for c in (1, 2, 3)]), sheet)
+    first = current_version(spark, sheet)
+    overlay_grid(cells([(1, 1, "x"), (1, 2, None), (2, 1, "y"), (2, 2, "z")]), sheet)
+    after_overlay = content()
+    assert after_overlay[(1, 2)] is None and after_overlay[(2, 2)] == "z"
+    assert after_overlay[(3, 3)] == "a33" and len(after_overlay) == 9
+    append_grid(cells([(1, 1, "h"), (2, 1, "i")]), sheet)
+    after_append = content()
+    assert after_append[(4, 1)] == "h" and after_append[(5, 1)] == "i" and len(after_append) == 11
+    replace_grid(cells([(1, 1, "only")]), sheet)
+    assert content() == {(1, 1): "only"}
+    old = spark.read.schema(CELLS).parquet(os.path.join(sheet, "data", f"version={first}"))
+    assert old.count() == 9
