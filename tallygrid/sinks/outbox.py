@@ -29,25 +29,35 @@ _DATA = T.StructType([f for f in MESSAGES.fields if f.name != "campaign"])
 _STORED = T.StructType([*_DATA.fields, T.StructField("campaign", T.StringType()), T.StructField("batch_id", T.StringType())])
 
 
+# Copies of one identical message are numbered in slices of this many, and the
+# slices are spread over tasks, so a message repeated very often does not leave
+# one task generating all of its copies.
+COPIES_PER_SLICE = 100_000
+
+
 def message_ids(messages: DataFrame, campaign: str) -> DataFrame:
     """Add ``campaign`` and a stable, unique ``message_id`` to rendered messages.
 
     Input columns: ``recipient``, ``variant``, ``text``, ``buttons``. Identical
     messages to one recipient (repeated input rows) are counted and numbered
     1 .. n, so each keeps its own id and the same input always gives the same
-    ids. Counting is an aggregation with partial aggregation, so many copies
-    of one message do not skew a task.
+    ids. Counting is an aggregation with partial aggregation; the numbers are
+    then generated in slices of ``COPIES_PER_SLICE`` that are spread over tasks
+    by (recipient, slice), so a hot message is split rather than generated by
+    one task.
     """
-    grouped = messages.groupBy("recipient", "variant", "text", "buttons").agg(
-        F.count(F.lit(1)).alias("_tg_copies")
-    )
-    numbered = grouped.select(
-        "recipient",
-        "variant",
-        "text",
-        "buttons",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_tg_copies"))).alias("_tg_occurrence"),
-    )
+    keys = ["recipient", "variant", "text", "buttons"]
+    grouped = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tg_copies"))
+    slices = grouped.select(
+        *keys,
+        "_tg_copies",
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), F.floor((F.col("_tg_copies") - 1) / COPIES_PER_SLICE).cast("long"))
+        ).alias("_tg_slice"),
+    ).repartition("recipient", "_tg_slice")
+    first = F.col("_tg_slice") * COPIES_PER_SLICE + 1
+    last = F.least(F.col("_tg_copies"), (F.col("_tg_slice") + 1) * COPIES_PER_SLICE)
+    numbered = slices.select(*keys, F.explode(F.sequence(first, last)).alias("_tg_occurrence"))
     ident = F.sha2(
         F.concat_ws(
             "\u001f",

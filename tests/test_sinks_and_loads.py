@@ -12,6 +12,7 @@ from tallygrid.operators.grid import to_grid
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
 from tallygrid.schemas import CELLS, SCHEDULE, USERS
+from tallygrid.sinks import outbox
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
 from tallygrid.sinks.tables import (
@@ -199,3 +200,15 @@ def test_sheet_writes_replace_overlay_and_append(spark, scratch):
     assert content() == {(1, 1): "only"}
     old = spark.read.schema(CELLS).parquet(os.path.join(sheet, "data", f"version={first}"))
     assert old.count() == 9
+
+
+def test_many_copies_of_one_message_keep_distinct_stable_ids(spark, monkeypatch):
+    monkeypatch.setattr(outbox, "COPIES_PER_SLICE", 7)
+    # Made-up recipients: one message repeated 50 times (a hot group) and one single one.
+    users = spark.createDataFrame([(1, "Art")] * 50 + [(2, None)], USERS)
+    ids = campaign_messages(users, "hot")
+    rows = ids.collect()
+    assert len(rows) == 51 and len({r["message_id"] for r in rows}) == 51
+    assert {r["message_id"] for r in campaign_messages(users.repartition(5), "hot").collect()} == {
+        r["message_id"] for r in rows
+    }
