@@ -88,19 +88,23 @@ def dense_counts_from_pairs(
 ) -> DataFrame:
     """Dense counts from counts per (entity key, member key) pair.
 
-    The pair counts are mapped to member groups through the size-checked,
-    broadcast member table and summed again, because several members fall
+    One small job counts the members and their distinct groups (a NULL
+    group counting as one). The pair counts are mapped to member groups
+    through the size-checked, broadcast member table and summed again, because several members fall
     into one group; the sums are left-joined onto the entity x group frame
     with ``total`` 0 where nothing matched. Streams keep the pair counts in
     their state store and call this for each trigger.
     """
-    member_groups, _ = bounded_broadcast(members.select(member_key, group))
+    sizes = members.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(group)).alias("groups")
+    ).first()
+    member_groups, _ = bounded_broadcast(members.select(member_key, group), rows=sizes["rows"])
     per_group = (
         pairs.join(member_groups, pairs[fact_member] == member_groups[member_key])
         .groupBy(pairs[fact_entity].alias("_tg_e"), member_groups[group].alias("_tg_g"))
         .agg(F.sum(count).alias("_tg_total"))
     )
-    spine = product(entities, members.select(group).distinct())
+    spine = product(entities, members.select(group).distinct(), right_rows=sizes["groups"])
     joined = spine.join(
         per_group,
         (spine[entity_key] == per_group["_tg_e"]) & spine[group].eqNullSafe(per_group["_tg_g"]),

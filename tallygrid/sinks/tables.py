@@ -75,10 +75,12 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None)
     """Replace every row of the table at ``path`` with ``df`` in one step.
 
     No filtering or deduplication; an empty ``df`` empties the table. Returns
-    the table as readers now see it.
+    the rows of the version this call published.
     """
-    publish(df, path)
-    return read_current(df.sparkSession, path, schema if schema is not None else df.schema)
+    version = publish(df, path)
+    return df.sparkSession.read.schema(schema if schema is not None else df.schema).parquet(
+        f"{path}/data/version={version}"
+    )
 
 
 def replace_grid(cells: DataFrame, path: str) -> DataFrame:
