@@ -1,4 +1,5 @@
-"""Physical plans: no Python in any job, and facts pre-aggregated before they move."""
+"""Physical plans: no Python in any job, facts pre-aggregated before they move,
+and no single-task window once an axis is beyond its counted bound."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ import io
 
 import pytest
 
+from tallygrid.config import SINGLE_TASK_ROWS_KEY
 from tallygrid.plans import bookings, enrolments, occupancy, reminders
 
 JOBS = [
@@ -45,3 +47,21 @@ def test_enrolment_rows_are_never_shuffled(spark, small):
     text = plan_text(enrolments.enrolment_spine_rows(spark, small))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+SORTED_JOBS = [
+    occupancy.occupancy_rows_ordered,
+    occupancy.counselor_axis_positions,
+    occupancy.occupancy_time_axis,
+    enrolments.enrolment_counts_ordered,
+]
+
+
+@pytest.mark.parametrize("job", SORTED_JOBS, ids=[j.__name__ for j in SORTED_JOBS])
+def test_no_single_partition_window_beyond_the_bound(spark, small, job):
+    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
+    try:
+        text = plan_text(job(spark, small))
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS_KEY)
+    assert "SinglePartition" not in text
