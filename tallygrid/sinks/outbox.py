@@ -115,6 +115,15 @@ def write_outbox(messages: DataFrame, path: str, campaign: str) -> DataFrame:
     return read_outbox(spark, path, campaign).filter(F.col("batch_id") == batch).select(*MESSAGES.fieldNames())
 
 
+_LOG = T.StructType(
+    [
+        T.StructField("message_id", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("campaign", T.StringType()),
+    ]
+)
+
+
 def deliver_outbox(
     spark: SparkSession,
     outbox: str,
@@ -126,19 +135,24 @@ def deliver_outbox(
 
     ``send`` receives an iterator of message rows on an executor, once per
     partition, and must raise on failure. After all partitions succeeded the
-    sent ids are appended to the log. Returns the number of messages sent.
-    Delivery is at least once: a message sent before a crash but not yet
-    logged is sent again by the next run.
+    sent ids are appended to the log, which is partitioned by campaign like
+    the outbox, so a campaign's delivery reads only its own part of the log.
+    Returns the number of messages sent. Delivery is at least once: a message
+    sent before a crash but not yet logged is sent again by the next run.
     """
     ensure_checkpoint_dir(spark)
     try:
-        sent = spark.read.parquet(log).select("message_id")
+        sent = spark.read.schema(_LOG).parquet(log)
     except AnalysisException:
-        sent = spark.createDataFrame([], "message_id string")
+        sent = spark.createDataFrame([], _LOG)
+    if campaign is not None:
+        sent = sent.filter(F.col("campaign") == campaign)
     pending = (
-        read_outbox(spark, outbox, campaign).join(sent, "message_id", "left_anti").checkpoint(eager=True)
+        read_outbox(spark, outbox, campaign)
+        .join(sent.select("message_id"), "message_id", "left_anti")
+        .checkpoint(eager=True)
     )
     pending.foreachPartition(send)
-    delivered = pending.select("message_id", F.current_timestamp().alias("delivered_at"))
-    delivered.write.mode("append").parquet(log)
+    delivered = pending.select("message_id", F.current_timestamp().alias("delivered_at"), "campaign")
+    delivered.write.mode("append").partitionBy("campaign").parquet(log)
     return pending.count()
