@@ -2,6 +2,6 @@
 
 from tallygrid.functions.addresses import column_letters, range_address
 from tallygrid.functions.labels import temporal_label
-from tallygrid.functions.messages import buttons, render
+from tallygrid.functions.messages import MessageRule, build_messages, buttons, render
 
-__all__ = ["buttons", "column_letters", "range_address", "render", "temporal_label"]
+__all__ = ["MessageRule", "build_messages", "buttons", "column_letters", "range_address", "render", "temporal_label"]

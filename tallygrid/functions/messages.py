@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +56,51 @@ def buttons(rows: Sequence[Sequence[tuple[str, str]]]) -> Column:
             for row in rows
         ]
     )
+
+
+@dataclass(frozen=True)
+class MessageRule:
+    """One kind of message: used for rows where ``when`` holds (``None``: all remaining rows).
+
+    ``template`` may name input columns in ``{braces}``; ``buttons`` are rows
+    of ``(text, callback_data)``.
+    """
+
+    variant: str
+    when: Column | None
+    template: str
+    buttons: Sequence[Sequence[tuple[str, str]]]
+
+
+def _placeholders(template: str) -> list[str]:
+    return [field for _, field, _, _ in string.Formatter().parse(template) if field]
+
+
+def build_messages(df: DataFrame, recipient: str, rules: Sequence[MessageRule]) -> DataFrame:
+    """One message per input row: ``recipient``, ``variant``, ``text`` and ``buttons``.
+
+    Rules are tried in order and the first whose condition holds decides the
+    row's variant, text and buttons; a rule without a condition catches all
+    remaining rows (rows no rule matches get NULLs). Everything is one
+    projection of ``CASE WHEN`` expressions in generated code, so no row is
+    dropped and no Python runs per row.
+    """
+
+    def choose(pick) -> Column:
+        chosen = None
+        for rule in rules:
+            value = pick(rule)
+            if rule.when is None:
+                return value if chosen is None else chosen.otherwise(value)
+            chosen = F.when(rule.when, value) if chosen is None else chosen.when(rule.when, value)
+        return chosen
+
+    def text(rule: MessageRule) -> Column:
+        return render(rule.template, **{name: F.col(name) for name in _placeholders(rule.template)})
+
+    return df.select(
+        F.col(recipient).alias("recipient"),
+        choose(lambda rule: F.lit(rule.variant)).alias("variant"),
+        choose(text).alias("text"),
+        choose(lambda rule: buttons(rule.buttons)).alias("buttons"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
-from tallygrid.functions.messages import buttons, render
+from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.sinks.outbox import message_ids, read_outbox, write_outbox
 from tallygrid.sources.tables import read_table
@@ -31,21 +31,22 @@ STARTS_SOON_BUTTONS = [[SEMINARS_BUTTON], [MENU_BUTTON]]
 DEFAULT_CAMPAIGN = "seminar_reminders"
 
 
-def render_reminders(users: DataFrame) -> DataFrame:
-    """One message per users row: recipient, variant, text, buttons.
+def reminder_rules() -> list[MessageRule]:
+    """The campaign's rules, in order.
 
-    The variant is routed on NULL before rendering, because ``concat`` would
-    turn a NULL seminar into a NULL text.
+    A starts-soon note goes to users with a seminar (an empty or blank string
+    counts), otherwise a sign-up nudge. The seminar is tested for NULL first
+    because ``concat`` would turn a NULL into a NULL text.
     """
-    enrolled = F.col("seminar").isNotNull()
-    return users.select(
-        F.col("user_id").alias("recipient"),
-        F.when(enrolled, "starts_soon").otherwise("sign_up").alias("variant"),
-        F.when(enrolled, render(STARTS_SOON_TEMPLATE, seminar="seminar"))
-        .otherwise(F.lit(SIGN_UP_TEXT))
-        .alias("text"),
-        F.when(enrolled, buttons(STARTS_SOON_BUTTONS)).otherwise(buttons(SIGN_UP_BUTTONS)).alias("buttons"),
-    )
+    return [
+        MessageRule("starts_soon", F.col("seminar").isNotNull(), STARTS_SOON_TEMPLATE, STARTS_SOON_BUTTONS),
+        MessageRule("sign_up", None, SIGN_UP_TEXT, SIGN_UP_BUTTONS),
+    ]
+
+
+def render_reminders(users: DataFrame) -> DataFrame:
+    """One message per users row: recipient, variant, text, buttons."""
+    return build_messages(users, "user_id", reminder_rules())
 
 
 def campaign_messages(users: DataFrame, campaign: str = DEFAULT_CAMPAIGN) -> DataFrame:

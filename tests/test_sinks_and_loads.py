@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.grid import to_grid
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
@@ -212,3 +213,14 @@ def test_many_copies_of_one_message_keep_distinct_stable_ids(spark, monkeypatch)
     assert {r["message_id"] for r in campaign_messages(users.repartition(5), "hot").collect()} == {
         r["message_id"] for r in rows
     }
+
+
+def test_message_rules_apply_in_order(spark):
+    # Made-up recipients and texts for the rule order.
+    df = spark.createDataFrame([(1, 5), (2, 50), (3, None)], "who long, n int")
+    rules = [
+        MessageRule("big", F.col("n") > 10, "Big {n}!", [[("ok", "ok")]]),
+        MessageRule("small", F.col("n").isNotNull(), "Small {n}", [[("a", "a")], [("b", "b")]]),
+    ]
+    got = {r["recipient"]: (r["variant"], r["text"], len(r["buttons"] or [])) for r in build_messages(df, "who", rules).collect()}
+    assert got == {1: ("small", "Small 5", 2), 2: ("big", "Big 50!", 1), 3: (None, None, 0)}
