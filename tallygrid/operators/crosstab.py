@@ -123,9 +123,14 @@ def strict_pivot(
     column: str,
     value: str,
     max_columns: int = MAX_GRID_COLUMNS,
+    labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Long to wide with no aggregation: one row per ``index``, one column per label.
 
+    With ``labels`` the columns are exactly those labels in that order (pairs
+    with other labels are left out of the wide table) and no discovery job
+    runs; otherwise the labels are discovered from the data.
+
     Columns follow the labels in code point order and keep the value type; an
     absent pair is NULL. A repeated (index, column) pair or a NULL label raises
     ``GridConflictError`` instead of silently picking one value. The input is
@@ -149,15 +154,24 @@ def strict_pivot(
     if stats["max_n"] is not None and stats["max_n"] > 1:
         example = per_cell.filter(F.col("_tg_n") > 1).select(index, column).first()
         raise GridConflictError(f"several values land in one cell: {index}={example[0]!r}, {column}={example[1]!r}")
-    n = stats["labels"]
-    if n > max_columns:
-        raise GridConflictError(f"{n} column labels exceed the limit of {max_columns}")
+    if labels is not None:
+        names = list(labels)
+        n = len(names)
+        if n > max_columns or len(set(names)) != n:
+            raise GridConflictError("labels must be distinct and within the column limit")
+        axis = per_cell.sparkSession.createDataFrame(
+            [(label, i + 1) for i, label in enumerate(names)], [column, "_tg_pos"]
+        )
+    else:
+        n = stats["labels"]
+        if n > max_columns:
+            raise GridConflictError(f"{n} column labels exceed the limit of {max_columns}")
+        axis, _ = number_rows(per_cell.select(column).distinct(), [column], name="_tg_pos", rows=n)
+        names = [r[column] for r in axis.orderBy("_tg_pos").collect()] if n else []
     if n == 0:
-        return per_cell.select(index)
-    axis, _ = number_rows(per_cell.select(column).distinct(), [column], name="_tg_pos", rows=n)
-    names = [r[column] for r in axis.orderBy("_tg_pos").collect()]
+        return per_cell.select(index).distinct()
     wide = (
-        per_cell.join(F.broadcast(axis), column)
+        per_cell.join(F.broadcast(axis), column, "left")
         .groupBy(index)
         .pivot("_tg_pos", list(range(1, n + 1)))
         .agg(F.first(F.col("_tg_v")))

@@ -234,3 +234,13 @@ def test_append_numbers_rows_after_the_last(spark):
     assert merged[(4, 1)] == "n1.1" and merged[(5, 2)] == "n2.2" and len(merged) == 10
     empty = spark.createDataFrame([], CELLS)
     assert grid_dict(append_rows(empty, new)) == grid_dict(new)
+
+
+def test_strict_pivot_with_given_labels(spark):
+    long = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 2), ("b", "z", 3)], "k string, c string, v long"
+    )
+    wide = strict_pivot(long, "k", "c", "v", labels=["y", "x", "w"])
+    assert wide.columns == ["k", "y", "x", "w"]
+    rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert rows == {"a": (2, 1, None), "b": (None, None, None)}
