@@ -10,6 +10,7 @@ from tallygrid.operators.crosstab import (
     strict_pivot,
 )
 from tallygrid.operators.grid import append_rows, blocks, grid_dims, grid_rows, label_axis, overlay, to_grid
+from tallygrid.operators.lineage import cut_lineage
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 
@@ -19,6 +20,7 @@ __all__ = [
     "blocks",
     "bounded_broadcast",
     "count_pairs",
+    "cut_lineage",
     "dedup_changes",
     "dense_counts",
     "dense_counts_from_pairs",
