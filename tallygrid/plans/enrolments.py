@@ -209,6 +209,23 @@ def enrolment_orphans(spark: SparkSession, folder: str) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def enrolment_double_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolment rows submitted more than once, with how many copies exist.
+
+    The report counts every copy, as a sign-up form that was sent twice counts
+    twice; this list shows them for follow-up. Rows compare on all four
+    columns, NULLs equal. Grouping on the whole row is a partial
+    aggregation, so a row repeated very often costs one row per task.
+    """
+    columns = ["user_id", "seminar_id", "seminar_number", "enrolled_at"]
+    return (
+        _enrolments(spark, folder)
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+
+
 def enrolment_counts_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The long report in ascending seminar id, as ``pos`` 1 .. n (the id is not returned)."""
     counts = enrolment_counts(spark, folder)
@@ -333,6 +350,11 @@ SELECT * FROM (
 ) WHERE reason IS NOT NULL
 """
 
+ENROLMENT_DOUBLE_SUBMISSIONS_SQL = """
+SELECT user_id, seminar_id, seminar_number, enrolled_at, count(*) AS copies
+FROM enrolments GROUP BY ALL HAVING count(*) > 1
+"""
+
 ENROLMENT_COUNTS_ORDERED_SQL = f"""
 SELECT row_number() OVER (ORDER BY seminar_id, starts_at NULLS LAST) AS pos, title, starts_at, total
 FROM ({ENROLMENT_COUNTS_SQL})

@@ -16,6 +16,7 @@ CASES = [
     (enrolments.seminar_title_conflicts, enrolments.SEMINAR_TITLE_CONFLICTS_SQL),
     (enrolments.enrolment_grid_summary, enrolments.ENROLMENT_GRID_SUMMARY_SQL),
     (enrolments.enrolment_orphans, enrolments.ENROLMENT_ORPHANS_SQL),
+    (enrolments.enrolment_double_submissions, enrolments.ENROLMENT_DOUBLE_SUBMISSIONS_SQL),
     (enrolments.enrolment_counts_ordered, enrolments.ENROLMENT_COUNTS_ORDERED_SQL),
     (enrolments.enrolment_report, enrolments.ENROLMENT_REPORT_SQL),
     (enrolments.enrolment_extract, enrolments.ENROLMENT_EXTRACT_SQL),
