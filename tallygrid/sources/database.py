@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_sql(
     spark: SparkSession,
-    url: str,
+    url: str | None,
     query: str,
     partition_column: str | None = None,
     num_partitions: int = 64,
@@ -18,6 +18,9 @@ def read_sql(
 ) -> DataFrame:
     """Run ``query`` (a table name or a SELECT) on the database and return every row.
 
+    With ``url`` set to None the query runs on Spark's own catalog instead
+    (``spark.sql``), where Catalyst plans it like any other query.
+
     With ``partition_column`` (a numeric, date or timestamp column) the read is
     split into ``num_partitions`` ranges that run in parallel. The bounds come
     from one ``min``/``max`` query pushed to the database; Spark's range split
@@ -26,6 +29,8 @@ def read_sql(
     Joins and counts written into ``query`` run in the database, which suits
     aggregations that shrink the data before it crosses the network.
     """
+    if url is None:
+        return spark.sql(query if query.lstrip().lower().startswith("select") else f"SELECT * FROM {query}")
     options = dict(properties or {})
     source = query if not query.lstrip().lower().startswith("select") else f"({query}) AS src"
     reader = spark.read.format("jdbc").options(url=url, fetchsize=str(fetch_size), **options)

@@ -25,6 +25,7 @@ from tallygrid.sinks.tables import (
     replace_grid,
     replace_table,
 )
+from tallygrid.sources.database import read_sql
 from tallygrid.sources.sheets import MissingHeaderError, map_headers, read_sheet_export
 
 # A made-up schedule sheet export: headers in another order, an extra column,
@@ -224,3 +225,9 @@ def test_message_rules_apply_in_order(spark):
     ]
     got = {r["recipient"]: (r["variant"], r["text"], len(r["buttons"] or [])) for r in build_messages(df, "who", rules).collect()}
     assert got == {1: ("small", "Small 5", 2), 2: ("big", "Big 50!", 1), 3: (None, None, 0)}
+
+
+def test_read_sql_on_the_catalog(spark, small):
+    spark.read.parquet(os.path.join(small, "seminars.parquet")).createOrReplaceTempView("seminars_view")
+    assert read_sql(spark, None, "seminars_view").count() == 40
+    assert read_sql(spark, None, "SELECT count(*) AS n FROM seminars_view").first()["n"] == 40
