@@ -170,6 +170,7 @@ def strict_pivot(
         names = [r[column] for r in axis.orderBy("_tg_pos").collect()] if n else []
     if n == 0:
         return per_cell.select(index).distinct()
+    # The axis holds at most max_columns labels (checked above), so it is broadcast.
     wide = (
         per_cell.join(F.broadcast(axis), column, "left")
         .groupBy(index)
