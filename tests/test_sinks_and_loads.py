@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.functions.messages import MessageRule, build_messages
+from tallygrid.operators.crosstab import GridConflictError
 from tallygrid.operators.grid import to_grid
+from tallygrid.plans.enrolments import enrolment_report
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
-from tallygrid.schemas import CELLS, SCHEDULE, USERS
+from tallygrid.schemas import CELLS, ENROLMENTS, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
 from tallygrid.sinks import outbox
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
@@ -231,3 +234,25 @@ def test_read_sql_on_the_catalog(spark, small):
     spark.read.parquet(os.path.join(small, "seminars.parquet")).createOrReplaceTempView("seminars_view")
     assert read_sql(spark, None, "seminars_view").count() == 40
     assert read_sql(spark, None, "SELECT count(*) AS n FROM seminars_view").first()["n"] == 40
+
+
+def test_failed_refresh_keeps_the_previous_grid(spark, scratch):
+    def tables(folder, seminars):
+        # Made-up seminars, one slot and two sign-ups.
+        spark.createDataFrame(seminars, SEMINARS).write.parquet(os.path.join(folder, "seminars.parquet"))
+        spark.createDataFrame([(1, dt.datetime(2026, 7, 17, 10))], SEMINAR_NUMBERS).write.parquet(
+            os.path.join(folder, "seminar_numbers.parquet")
+        )
+        spark.createDataFrame([(7, 1, 1, None), (8, 2, 1, None)], ENROLMENTS).write.parquet(
+            os.path.join(folder, "enrolments.parquet")
+        )
+        return folder
+
+    good = tables(os.path.join(scratch, "good"), [(1, "Art"), (2, "Yoga")])
+    bad = tables(os.path.join(scratch, "bad"), [(1, "Art"), (2, "Art")])
+    sheet = os.path.join(scratch, "sheet")
+    before = sorted(tuple(r) for r in enrolment_report(spark, good, target=sheet).collect())
+    with pytest.raises(GridConflictError):
+        enrolment_report(spark, bad, target=sheet)
+    assert sorted(tuple(r) for r in read_current(spark, sheet, CELLS).collect()) == before
+    assert ("2026-07-17 10:00:00" in {r[2] for r in before}) and len(before) == 6
