@@ -170,8 +170,17 @@ def seminar_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def enrolment_grid_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size of the sign-up report, its zero cells and the enrolments it counts."""
     seminars, slots = _seminars(spark, folder), _slots(spark, folder)
-    n_seminars = seminars.select("id", "title").distinct().count()
-    n_slots = slots.select(temporal_label("starts_at")).distinct().count()
+    # Distinct seminars and distinct slot labels (a NULL label counting as one)
+    # in one job: both axes as JSON keys, tagged, counted per tag.
+    sizes = {
+        row["axis"]: row["n"]
+        for row in seminars.select(F.lit("seminars").alias("axis"), F.to_json(F.struct("id", "title")).alias("key"))
+        .unionByName(slots.select(F.lit("slots").alias("axis"), F.to_json(F.struct(temporal_label("starts_at").alias("s"))).alias("key")))
+        .groupBy("axis")
+        .agg(F.count_distinct("key").alias("n"))
+        .collect()
+    }
+    n_seminars, n_slots = sizes.get("seminars", 0), sizes.get("slots", 0)
     counts = counts_of(seminars, slots, _enrolments(spark, folder))
     return counts.agg(
         F.lit(n_seminars).cast("long").alias("seminars"),
