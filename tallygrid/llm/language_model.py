@@ -21,12 +21,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm import text
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 
 # One training text in this many is held back to learn the mixture weights.
 TUNING_SHARE = 10
@@ -47,10 +48,15 @@ _MESSAGE_SCHEMA = pa.schema(
     [("part", pa.int32()), ("shard", pa.int32())]
     + [(name, pa.binary()) for name in ("words", "pairs", "word_counts", "pair_counts", "totals")]
 )
-_SCORES = (
-    "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORE_SCHEMA = pa.schema(
+    [(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known", "train_tokens")]
+    + [(name, pa.float64()) for name in ("base_score", "score")]
 )
 
+# Tokens that are scored at a time.
+_BLOCK_TOKENS = 1 << 18
+
 
 class Tokens(NamedTuple):
     """All tokens of a shard in text order; every text is closed by an end token."""
@@ -144,6 +150,28 @@ def _add_counts(messages: pa.Table) -> pa.Table:
     )
 
 
+class Counts(NamedTuple):
+    """The model's counts of a shard's distinct words and pairs, and of all words together."""
+
+    words: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+    size: int
+    known: int
+
+
+def _answered(tokens: Tokens, messages: pa.Table, kept: bool) -> Counts:
+    """The answers in the order of the keys; ``kept`` leaves out the texts held back."""
+    totals = np.frombuffer(next(b for b in messages["totals"].to_pylist() if b), np.int64)
+    messages = messages.filter(pc.is_valid(messages["word_counts"])).sort_by("part")
+    found = []
+    for name, keys in (("word", tokens.word), ("pair", tokens.pair)):
+        counts = [_counts(b.as_py()).reshape(2, -1)[int(kept)] for b in messages[f"{name}_counts"]]
+        found += [np.unique(keys), np.concatenate([np.empty(0, np.int64), *counts])]
+    return Counts(*found, *(totals[2:] if kept else totals[:2]).tolist())
+
+
 class Estimates(NamedTuple):
     """For each token the three estimates to mix, its context's bucket and its count."""
 
@@ -152,35 +180,23 @@ class Estimates(NamedTuple):
     count: np.ndarray
 
 
-def _estimates(tokens: Tokens, messages: pa.Table, totals: np.ndarray, kept: bool, at: np.ndarray) -> Estimates:
-    """``kept`` takes the counts without the texts held back; ``at`` picks the tokens."""
-    messages = messages.filter(pa.compute.is_valid(messages["word_counts"])).sort_by("part")
-    size, known = totals[2:] if kept else totals[:2]
-    lookup = {}
-    for name, keys in (("word", tokens.word), ("pair", tokens.pair)):
-        counts = [_counts(b).reshape(2, -1)[int(kept)] for b in messages[f"{name}_counts"].to_pylist()]
-        lookup[name] = np.unique(keys), np.concatenate([np.empty(0, np.int64), *counts])
-    words, word_counts = lookup["word"]
-    pairs, pair_counts = lookup["pair"]
-    count = word_counts[np.searchsorted(words, tokens.word[at])]
+def _estimates(tokens: Tokens, counts: Counts, at: np.ndarray | slice) -> Estimates:
+    count = counts.word_counts[np.searchsorted(counts.words, tokens.word[at])]
     before = tokens.context[at]
-    context = word_counts[np.searchsorted(words, np.where(before == _START, _END, before))]
-    pair = pair_counts[np.searchsorted(pairs, tokens.pair[at])]
-    parts = np.stack([pair / np.maximum(context, 1), count / max(size, 1), np.full(len(at), 1 / (known + 1))], 1)
+    context = counts.word_counts[np.searchsorted(counts.words, np.where(before == _START, _END, before))]
+    pair = counts.pair_counts[np.searchsorted(counts.pairs, tokens.pair[at])]
+    equal = np.full(len(count), 1 / (counts.known + 1))
+    parts = np.stack([pair / np.maximum(context, 1), count / max(counts.size, 1), equal], 1)
     return Estimates(parts, np.minimum(np.log2(context + 1).astype(np.int64), BUCKETS - 1), count)
 
 
-def _totals(messages: pa.Table) -> np.ndarray:
-    return np.frombuffer(next(b for b in messages["totals"].to_pylist() if b), np.int64)
-
-
 def _tuning_cells(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
     """How often each combination of bucket and estimate ratios occurs in the texts held back."""
     tokens = _tokens(texts)
     at = np.flatnonzero((np.asarray(texts["tuning"], bool) & np.asarray(texts["training"], bool))[tokens.text])
     if not len(at):
         return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    found = _estimates(tokens, messages, _totals(messages), True, at)
+    found = _estimates(tokens, _answered(tokens, messages, True), at)
     ratio = found.parts[:, :2] / found.parts[:, 2:]
     with np.errstate(divide="ignore"):
         steps = np.where(ratio > 0, np.clip(np.rint(_STEPS * np.log2(ratio)) + _MIDDLE, 1, 255), 0).astype(np.int64)
@@ -212,22 +228,24 @@ def _learn_weights(cells: pa.Table) -> pa.Table:
 
 
 def _score(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
-    tokens, totals = _tokens(texts), _totals(messages)
-    learned = [b for b in messages["words"].to_pylist() if b]
-    weights = np.frombuffer(learned[0]).reshape(-1, 3) if learned else mixture_weights(np.empty(0, np.int64), np.empty(0, np.int64))
-    found = _estimates(tokens, messages, totals, False, np.arange(len(tokens.word)))
-    n, (size, known) = len(texts), totals[:2]
-    mixed = np.log10((found.parts * weights[found.bucket]).sum(1))
-    base = np.log10((found.count + 1) / (size + known + 1))
-    return pa.table(
-        {
-            "doc_id": texts["doc_id"],
-            "n_tokens": np.bincount(tokens.text, minlength=n),
-            "n_known": np.bincount(tokens.text, found.count > 0, n).astype(np.int64),
-            "train_tokens": np.full(n, size),
-            "base_score": np.bincount(tokens.text, base, n),
-            "score": np.bincount(tokens.text, mixed, n),
-        }
+    n = len(texts)
+    if not n:
+        return _SCORE_SCHEMA.empty_table()
+    tokens = _tokens(texts)
+    counts = _answered(tokens, messages, False)
+    learned = next((b for b in messages["words"].to_pylist() if b), None)
+    weights = mixture_weights(*np.empty((2, 0), np.int64)) if learned is None else np.frombuffer(learned).reshape(-1, 3)
+    sums = np.zeros((3, n))
+    for first in range(0, len(tokens.word), _BLOCK_TOKENS):
+        own = slice(first, first + _BLOCK_TOKENS)
+        found = _estimates(tokens, counts, own)
+        mixed = (found.parts * weights[found.bucket]).sum(1)
+        base = (found.count + 1) / (counts.size + counts.known + 1)
+        for row, value in zip(sums, (found.count > 0, np.log10(base), np.log10(mixed)), strict=True):
+            row += np.bincount(tokens.text[own], value, n)
+    sizes = np.bincount(tokens.text, minlength=n)
+    return pa.Table.from_arrays(
+        [texts["doc_id"], *map(pa.array, (sizes, sums[0].astype(np.int64), np.full(n, counts.size), sums[1], sums[2]))], schema=_SCORE_SCHEMA
     )
 
 
@@ -267,7 +285,7 @@ def score_texts(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     )
     weights = cells.groupBy(F.lit(0).alias("one")).applyInArrow(_learn_weights, "weights binary")
     ready = known.union(to_all(weights, F.col("weights"), nothing))
-    return texts.groupBy("shard").cogroup(ready.groupBy("shard")).applyInArrow(_score_present, _SCORES)
+    return texts.groupBy("shard").cogroup(ready.groupBy("shard")).applyInArrow(_score, _SCORES)
 
 
 def _sum_totals(messages: pa.Table) -> pa.Table:
@@ -275,16 +293,6 @@ def _sum_totals(messages: pa.Table) -> pa.Table:
     return pa.table({"totals": pa.array([summed.tobytes()], pa.binary())})
 
 
-def _score_present(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
-    """Shards without texts still get the model's totals and have nothing to score."""
-    return _score(key, texts, messages) if len(texts) else pa.table({f.name: pa.array([], f.type) for f in _SCORE_FIELDS})
-
-
-_SCORE_FIELDS = pa.schema(
-    [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-)
-
-
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole ``documents`` table; every seventh document by checksum of its id is held out of the training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
