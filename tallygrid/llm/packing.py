@@ -36,7 +36,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 
 # Tokenizing works on the distinct words of this many bytes of text at a time.
-TOKENIZE_BYTES = 16 << 20
+TOKENIZE_BYTES = 4 << 20
 
 # Pieces of one length are numbered in this many slices, each by a task of its own.
 SLICES = 64
@@ -73,11 +73,10 @@ class _Vocabulary:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         places = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(lengths.sum()))])
-        every = np.concatenate([self.keys, keys[new]])
-        order = np.argsort(every, kind="stable")
-        self.keys = every[order]
-        self.places = np.concatenate([self.places, places])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        at = np.searchsorted(self.keys, keys[new])
+        self.keys = np.insert(self.keys, at, keys[new])
+        self.places = np.insert(self.places, at, places)
+        self.lengths = np.insert(self.lengths, at, lengths)
 
 
 @functools.lru_cache(maxsize=1)

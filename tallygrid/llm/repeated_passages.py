@@ -40,7 +40,7 @@ from tallygrid.llm.suffixes import common_prefixes, suffix_array
 MIN_BYTES = 50
 
 ANCHOR_BYTES = 20
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 # Rows without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
