@@ -65,21 +65,20 @@ def _word_scripts(data: np.ndarray, found: text.Words) -> np.ndarray:
     return np.searchsorted(SCRIPT_STARTS, lead, "right") - 1
 
 
-def fit(column: pa.ChunkedArray, label: list[str]) -> Model:
-    """Learn the byte sequences and scripts of each language from labelled texts."""
-    languages = sorted(set(label))
-    number = np.array([languages.index(x) for x in label], np.int64)
-    data, bounds = text.byte_view(column)
-    counts = np.zeros((1 << _BITS, len(languages)))
+def fit(texts: pa.Table) -> Model:
+    """Learn the byte sequences and scripts of each language from ``texts(text, label)``."""
+    languages = sorted(set(texts["label"].to_pylist()))
+    counts = np.full((1 << _BITS, len(languages)), 0.05)
     scripts = np.zeros((len(SCRIPT_STARTS), len(languages)))
-    if len(data):
-        by_byte = np.repeat(number, np.diff(bounds))
-        np.add.at(counts, (_grams(data), by_byte), 1)
-        found = text.words(data, bounds)
-        np.add.at(scripts, (_word_scripts(data, found), number[found.text]), 1)
-    share = (counts + 0.05) / (counts + 0.05).sum(0)
-    used = scripts >= MIN_SCRIPT_SHARE * np.maximum(scripts.sum(0), 1)
-    return Model(languages, (np.log(share) - np.log(share).mean(1, keepdims=True)).astype(np.float32) if languages else counts, used)
+    for rows in text.text_slices(texts):
+        number = np.searchsorted(languages, rows["label"].to_pylist())
+        data, bounds = text.byte_view(rows["text"])
+        if len(data):
+            np.add.at(counts, (_grams(data), np.repeat(number, np.diff(bounds))), 1)
+            found = text.words(data, bounds)
+            np.add.at(scripts, (_word_scripts(data, found), number[found.text]), 1)
+    scores = np.log(counts / counts.sum(0)) if languages else counts
+    return Model(languages, scores.astype(np.float32), scripts >= MIN_SCRIPT_SHARE * np.maximum(scripts.sum(0), 1))
 
 
 def _word_scores(model: Model, data: np.ndarray, found: text.Words) -> np.ndarray:
@@ -201,5 +200,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     sample = labelled_sample(docs, docs.where(~held_out).select("doc_id", F.col("lang").alias("label")), SAMPLE_TEXTS)
-    found = languages(docs, fit(sample["text"], sample["label"].to_pylist()))
+    found = languages(docs, fit(sample))
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score"))

@@ -26,7 +26,7 @@ from tallygrid.llm.labelled import labelled_sample
 THRESHOLD = 0.3
 
 # Labelled documents that the classifier is fitted on, at most.
-SAMPLE_TEXTS = 8000
+SAMPLE_TEXTS = 6000
 
 FEATURES = 512
 PREFIX_BYTES = (5, 6)
@@ -69,6 +69,7 @@ def _features(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, n: int, chosen: np.ndarray) -> np.ndarray:
+    """Damped counts of the chosen features, a row per text."""
     owner, bins = _features(column)
     place = np.full(1 << _BINS_BITS, -1)
     place[chosen] = np.arange(len(chosen))
@@ -78,17 +79,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray, n: int, chosen: np.ndarray) -> n
     return np.log1p(cells.reshape(n, len(chosen))).astype(np.float32)
 
 
-def _choose(column: pa.ChunkedArray, label: np.ndarray) -> np.ndarray:
+def _choose(texts: pa.Table) -> np.ndarray:
     """The bins whose damped counts differ most between the classes, in standard errors."""
-    owner, bins = _features(column)
-    cells, count = np.unique(owner << _BINS_BITS | bins, return_counts=True)
-    owner, bins, value = cells >> _BINS_BITS, cells & ((1 << _BINS_BITS) - 1), np.log1p(count)
-    positive = label[owner] == 1
     size = 1 << _BINS_BITS
-    toxic = np.bincount(bins[positive], value[positive], size) / max(1, (label == 1).sum())
-    clean = np.bincount(bins[~positive], value[~positive], size) / max(1, (label == 0).sum())
-    mean, square = np.bincount(bins, value, size) / len(label), np.bincount(bins, value**2, size) / len(label)
-    distance = np.abs(toxic - clean) / np.sqrt(np.maximum(square - mean**2, 0) + 1e-4)
+    sums, squares, number = np.zeros((2, size)), np.zeros(size), np.zeros(2)
+    for rows in text.text_slices(texts):
+        label = np.asarray(rows["label"])
+        owner, bins = _features(rows["text"])
+        cells, count = np.unique(owner << _BINS_BITS | bins, return_counts=True)
+        owner, bins, value = cells >> _BINS_BITS, cells & (size - 1), np.log1p(count)
+        for kind in (0, 1):
+            own = label[owner] == kind
+            sums[kind] += np.bincount(bins[own], value[own], size)
+            number[kind] += np.count_nonzero(label == kind)
+        squares += np.bincount(bins, value**2, size)
+    clean, toxic = sums / number[:, None]
+    variance = squares / number.sum() - (sums.sum(0) / number.sum()) ** 2
+    distance = np.abs(toxic - clean) / np.sqrt(np.maximum(variance, 0) + 1e-4)
     return np.sort(np.argsort(-distance, kind="stable")[:FEATURES])
 
 
@@ -98,18 +105,18 @@ def swap_identities(value: str) -> str:
     return re.sub(r"[A-Za-z]+", lambda m: following.get(m[0].lower(), m[0]), value)
 
 
-def fit(column: pa.ChunkedArray, label: np.ndarray, counterfactual: float = COUNTERFACTUAL, rounds: int = 300) -> Model:
-    """Fit the classifier to labelled texts; with one class only it returns that class's share."""
+def fit(texts: pa.Table, counterfactual: float = COUNTERFACTUAL, rounds: int = 300) -> Model:
+    """Fit the classifier to ``texts(text, label)``; with one class only it returns that class's share."""
+    label = np.asarray(texts["label"])
     share = (label.sum() + 0.5) / (len(label) + 1)
     prior = float(np.log(share / (1 - share)))
     if len(np.unique(label)) < 2:
         return Model(np.empty(0, np.int64), np.empty(0), prior)
-    chosen = _choose(column, label)
-    rows = _matrix(column, len(label), chosen)
+    chosen = _choose(texts)
+    rows = np.concatenate([_matrix(part["text"], len(part), chosen) for part in text.text_slices(texts)])
     scale = rows.std(0) + 1e-3
     rows /= scale
-    texts = column.to_pylist()
-    swapped = [(i, other) for i, t in enumerate(texts) if (other := swap_identities(t)) != t]
+    swapped = [(i, other) for i, t in enumerate(texts["text"].to_pylist()) if (other := swap_identities(t)) != t]
     change = np.zeros((1, len(chosen)), np.float32)
     if swapped:
         change = rows[[i for i, _ in swapped]] - _matrix(pa.array([t for _, t in swapped]), len(swapped), chosen) / scale
@@ -177,8 +184,7 @@ def held_out() -> Column:
 def fit_on_tables(spark: SparkSession, folder: str) -> Model:
     """Fit the classifier to the labelled documents below ``folder`` that are not held out."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    sample = labelled_sample(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")), SAMPLE_TEXTS)
-    return fit(sample["text"], np.asarray(sample["label"]))
+    return fit(labelled_sample(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")), SAMPLE_TEXTS))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
