@@ -13,9 +13,10 @@ at least 0.75. Links are found in four steps:
    It turns away candidates that are nowhere near the threshold.
 4. The remaining candidates are compared on their full shingle sets.
 
-In each bucket every member first meets the member with the smallest id only. What
-these links leave apart then meets in full. A group of thousands of near copies
-so costs one candidate per member, not one per pair.
+In each bucket every member first meets the member with the smallest id only, which
+brings most groups together at one candidate per member. Members that this leaves in
+different groups then meet in full, in blocks that carry their shingle sets and return
+nothing but links.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ MIN_ESTIMATE = 0.55
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
+# Members of a bucket that meet in one task, from each of two parts of the bucket.
+BLOCK_MEMBERS = 1024
+
 SIGNATURE_SCHEMA = "doc_id long, text_hash long, n_shingles long, set_key binary, sketch array<long>, bands array<long>"
 
 
@@ -99,15 +103,19 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], text.binaries(keys, bounds)], ["doc_id", "shingles"])
 
 
+def _linked(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted shingle sets reach the similarity."""
+    both = np.concatenate([one, other])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= MIN_PERCENT * (len(both) - shared)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = np.zeros(len(batch), bool)
-        for i, (left, right) in enumerate(zip(batch["left"], batch["right"], strict=True)):
-            one, other = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-            common = np.sort(np.concatenate([one, other]), kind="stable")
-            shared = int(np.count_nonzero(common[1:] == common[:-1]))
-            linked[i] = 100 * shared >= MIN_PERCENT * (len(one) + len(other) - shared)
-        yield batch.select(["a", "b"]).filter(pa.array(linked))
+        pairs = zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True)
+        linked = [_linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs]
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -122,6 +130,24 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFr
     )
 
 
+def _links_apart(key: tuple, block: pa.Table) -> pa.Table:
+    """Links between members of one bucket that belong to different groups so far."""
+    band, first, second = (k.as_py() for k in key)
+    part, reps, groups = (np.asarray(block[c]) for c in ("part", "rep", "group"))
+    sketches = np.array(block["sketch"].to_pylist(), np.int64).view(np.uint64)
+    bands = np.array(block["bands"].to_pylist(), np.int64)
+    sets = [np.frombuffer(b, np.uint64) for b in block["shingles"].to_pylist()]
+    others, links = np.flatnonzero(part == second), []
+    for i in np.flatnonzero(part == first):
+        at = others[groups[others] != groups[i]]
+        at = at[reps[at] > reps[i]] if first == second else at
+        at = at[np.bitwise_count(sketches[at] ^ sketches[i]).sum(1) <= max_differing_bits()]
+        # Members that meet in several buckets are compared in the first one only.
+        at = at[bands[i][(bands[at] == bands[i]).argmax(1)] == band]
+        links += [(reps[i], reps[j]) for j in at if _linked(sets[i], sets[j])]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _close(one: str, other: str):
     differing = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_BITS // 64))
     return differing <= max_differing_bits()
@@ -165,15 +191,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
         .select("band", "rep", F.coalesce("component", "rep").alias("group"))
     )
-    split = apart.groupBy("band").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("band")
-    left = stored(apart.join(split, "band").join(sketches, "rep"), "left_apart")
-    second_pairs = (
-        left.alias("x")
-        .join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.group") != F.col("y.group")) & _close("x.sketch", "y.sketch"))
-        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-        .distinct()
+    split = (
+        apart.groupBy("band")
+        .agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("parts"))
+        .where("lo < hi")
+        .select("band", "parts")
+    )
+    part, other = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = (
+        apart.join(split, "band")
+        .select("band", "rep", "group", part.alias("part"), other.alias("other"))
+        .join(classes.select("rep", "sketch", "bands"), "rep")
+        .join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+        .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
     )
-    more = stored(_confirmed(second_pairs, sketches, sets), "links")
+    more = stored(left.groupBy("band", "i", "j").applyInArrow(_links_apart, "a long, b long"), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
     named = classes.select("set_key", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
