@@ -84,15 +84,6 @@ def _tokens(texts: pa.Table) -> Tokens:
     return Tokens(owner, word, context, text.mix(context * _LEFT + word * _RIGHT))
 
 
-def _planes(counts: np.ndarray) -> bytes:
-    """Counts with their bytes grouped by significance, so that the many zero bytes compress away."""
-    return np.ascontiguousarray(counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _counts(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
-
-
 def _edges(parts: int) -> np.ndarray:
     return (np.arange(parts + 1, dtype=object) * (1 << 64) // parts)[:-1].astype(np.uint64)
 
@@ -121,7 +112,7 @@ def _count_keys(parts: int) -> Callable:
                 a, b = bounds[part], bounds[part + 1]
                 own = distinct[a:b]
                 row[f"{name}s"] = (own if name == "word" else ((own - edges[part]) >> shift).astype(np.uint32)).tobytes()
-                row[f"{name}_counts"] = _planes(np.concatenate([c[a:b] for c in counts]))
+                row[f"{name}_counts"] = text.byte_planes(np.concatenate([c[a:b] for c in counts]))
             if row["words"] or row["pairs"]:
                 rows.append(row)
         return pa.Table.from_pylist(rows, schema=_MESSAGE_SCHEMA)
@@ -134,11 +125,11 @@ def _add_counts(messages: pa.Table) -> pa.Table:
     answers, totals = {}, []
     for name, dtype in (("word", np.uint64), ("pair", np.uint32)):
         offered = [np.frombuffer(b, dtype) for b in messages[f"{name}s"].to_pylist()]
-        counts = [_counts(b).reshape(2, -1) for b in messages[f"{name}_counts"].to_pylist()]
+        counts = [text.from_planes(b).reshape(2, -1) for b in messages[f"{name}_counts"].to_pylist()]
         distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
         summed = [np.bincount(inverse, np.concatenate([c[i] for c in counts]), len(distinct)).astype(np.int64) for i in (0, 1)]
         ends = np.cumsum([len(o) for o in offered])
-        answers[name] = [_planes(np.concatenate([s[inverse[e - len(o) : e]] for s in summed])) for o, e in zip(offered, ends, strict=True)]
+        answers[name] = [text.byte_planes(np.concatenate([s[inverse[e - len(o) : e]] for s in summed])) for o, e in zip(offered, ends, strict=True)]
         if name == "word":
             totals = [summed[0].sum(), np.count_nonzero(summed[0]), summed[1].sum(), np.count_nonzero(summed[1])]
     # The range's totals travel once, with its first answer.
@@ -167,7 +158,7 @@ def _answered(tokens: Tokens, messages: pa.Table, kept: bool) -> Counts:
     messages = messages.filter(pc.is_valid(messages["word_counts"])).sort_by("part")
     found = []
     for name, keys in (("word", tokens.word), ("pair", tokens.pair)):
-        counts = [_counts(b.as_py()).reshape(2, -1)[int(kept)] for b in messages[f"{name}_counts"]]
+        counts = [text.from_planes(b.as_py()).reshape(2, -1)[int(kept)] for b in messages[f"{name}_counts"]]
         found += [np.unique(keys), np.concatenate([np.empty(0, np.int64), *counts])]
     return Counts(*found, *(totals[2:] if kept else totals[:2]).tolist())
 

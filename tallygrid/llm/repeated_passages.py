@@ -68,8 +68,8 @@ def _starts(bounds: np.ndarray, n: int) -> np.ndarray:
     return inside
 
 
-def _column(blobs: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(b for b in blobs.to_pylist() if b), dtype)
+def _keys(messages: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(b for b in messages["keys"].to_pylist() if b), np.uint64)
 
 
 def _dealt(shard: int, keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.Table:
@@ -78,7 +78,7 @@ def _dealt(shard: int, keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.Tabl
     bounds = np.r_[0, np.searchsorted(keys, edges), len(keys)]
     some = np.flatnonzero(np.diff(bounds))
     blobs = text.binaries(keys, bounds).take(pa.array(some))
-    named = text.binaries(ids, bounds).take(pa.array(some)) if len(ids) else pa.nulls(len(some), pa.binary())
+    named = pa.array([text.byte_planes(ids[bounds[i] : bounds[i + 1]]) if len(ids) else None for i in some], pa.binary())
     return pa.table([pa.array(some.astype(np.int32)), pa.array(np.full(len(some), shard, np.int32)), blobs, named], schema=_MESSAGE)
 
 
@@ -154,7 +154,7 @@ def _distinct_strings(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, sta
 def _offer_strings(parts: int) -> Callable:
     def offer(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
         """Each distinct string of the shard that may repeat, with its smallest id."""
-        shared = np.sort(_column(messages["keys"], np.uint64))
+        shared = np.sort(_keys(messages))
         kept_data, kept_ids, kept_bounds, kept_starts, done = [], [], [0], [], 0
         for ids, data, bounds in _slices(texts, _copies(messages)):
             anchors = _anchors(data) & ~np.uint64(1)
@@ -180,7 +180,7 @@ def _offer_strings(parts: int) -> Callable:
 def _first_owners(messages: pa.Table) -> pa.Table:
     """Return to each shard those of its strings that a document other than their first one has too."""
     offered = [np.frombuffer(b, np.uint64) for b in messages["keys"].to_pylist()]
-    owners = [np.frombuffer(b, np.int64) for b in messages["ids"].to_pylist()]
+    owners = [text.from_planes(b) for b in messages["ids"].to_pylist()]
     keys, owner = np.concatenate(offered) & ~np.uint64(1), np.concatenate(owners)
     order = np.argsort(keys)
     keys, owner = keys[order], owner[order]
@@ -191,14 +191,14 @@ def _first_owners(messages: pa.Table) -> pa.Table:
         overall = owner[np.searchsorted(keys, own & ~np.uint64(1))]
         repeats = (overall < least) | ((own & np.uint64(1)) > 0)
         key_blobs.append((own[repeats] & ~np.uint64(1)).tobytes())
-        id_blobs.append(overall[repeats].tobytes())
+        id_blobs.append(text.byte_planes(overall[repeats]))
     return pa.table([messages["part"], messages["shard"], pa.array(key_blobs, pa.binary()), pa.array(id_blobs, pa.binary())], schema=_MESSAGE)
 
 
 def _remove(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
     """Cut the repeated strings out of the shard's texts."""
     copies = _copies(messages)
-    keys, owner = _column(messages["keys"], np.uint64), _column(messages["ids"], np.int64)
+    keys, owner = _keys(messages), np.concatenate([np.empty(0, np.int64), *(text.from_planes(b) for b in messages["ids"].to_pylist() if b)])
     order = np.argsort(keys)
     keys, owner = keys[order], owner[order]
     parts = []

@@ -207,3 +207,13 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = np.asarray(bounds, np.int64) * values.itemsize
     cells = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
     return cells.cast(pa.binary())
+
+
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes grouped by significance, so that leading zeros compress away."""
+    return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def from_planes(planes: bytes) -> np.ndarray:
+    """The numbers that ``byte_planes`` was given."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
