@@ -19,10 +19,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 # numbering is distributed over range partitions with per-partition offsets.
 MAX_SINGLE_TASK_ROWS = 2_000_000
 
-# Widest grid we lay out: the column limit of a spreadsheet (A .. ZZZ). Wider
-# reports stay in long or cell form.
-MAX_GRID_COLUMNS = 18_278
-
 # Session settings that override the two row bounds above, e.g. to exercise
 # the large-data paths on small tables.
 BROADCAST_ROWS_KEY = "tallygrid.broadcast.maxRows"

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.config import MAX_GRID_COLUMNS
 from tallygrid.operators.lineage import cut_lineage
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
@@ -117,19 +116,34 @@ def dense_counts_from_pairs(
     )
 
 
+def column_names(labels: Sequence[str], index: str) -> list[str]:
+    """A column name for each label, unique even where case is ignored, as tables need it.
+
+    A label whose name is taken gets the suffix `` (2)``, `` (3)`` and so on.
+    """
+    taken, names = {index.lower()}, []
+    for label in labels:
+        name, n = label, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{label} ({n})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def strict_pivot(
     long: DataFrame,
     index: str,
     column: str,
     value: str,
-    max_columns: int = MAX_GRID_COLUMNS,
     labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Long to wide with no aggregation: one row per ``index``, one column per label.
 
-    With ``labels`` the columns are exactly those labels in that order (pairs
-    with other labels are left out of the wide table) and no discovery job
-    runs; otherwise the labels are discovered from the data.
+    With ``labels`` the columns are exactly those labels in that order, and a
+    pair with any other label raises; otherwise the labels are discovered from
+    the data.
 
     Columns follow the labels in code point order and keep the value type; an
     absent pair is NULL. A repeated (index, column) pair or a NULL label raises
@@ -137,9 +151,9 @@ def strict_pivot(
     reduced to one row per pair (partial aggregation) and checkpointed, so the
     checks, the label discovery and the pivot read it once. The pivot runs on
     label positions and the labels become column names last, so labels with
-    dots, blanks or differing only in case are safe. At most ``max_columns``
-    labels reach the driver, as Spark's own pivot needs them; wider reports
-    stay in long form.
+    dots or blanks are safe. Labels that differ only in case get distinct names
+    (see ``column_names``); the exact label is in the column's metadata under
+    ``label``. The labels reach the driver, as Spark's own pivot needs them.
     """
     per_cell = cut_lineage(
         long.groupBy(index, column).agg(F.count(F.lit(1)).alias("_tg_n"), F.first(F.col(value)).alias("_tg_v"))
@@ -157,24 +171,29 @@ def strict_pivot(
     if labels is not None:
         names = list(labels)
         n = len(names)
-        if n > max_columns or len(set(names)) != n:
-            raise GridConflictError("labels must be distinct and within the column limit")
+        if len(set(names)) != n:
+            raise GridConflictError("labels must be distinct")
         axis = per_cell.sparkSession.createDataFrame(
-            [(label, i + 1) for i, label in enumerate(names)], [column, "_tg_pos"]
+            [(label, i + 1) for i, label in enumerate(names)], f"`{column}` string, _tg_pos int"
         )
+        other = per_cell.join(F.broadcast(axis), column, "left_anti").select(column).first()
+        if other is not None:
+            raise GridConflictError(f"{column}={other[0]!r} is not among the labels")
     else:
         n = stats["labels"]
-        if n > max_columns:
-            raise GridConflictError(f"{n} column labels exceed the limit of {max_columns}")
         axis, _ = number_rows(per_cell.select(column).distinct(), [column], name="_tg_pos", rows=n)
         names = [r[column] for r in axis.orderBy("_tg_pos").collect()] if n else []
     if n == 0:
         return per_cell.select(index).distinct()
-    # The axis holds at most max_columns labels (checked above), so it is broadcast.
+    # The axis has a row per output column, each of which the driver already names.
     wide = (
         per_cell.join(F.broadcast(axis), column, "left")
         .groupBy(index)
         .pivot("_tg_pos", list(range(1, n + 1)))
         .agg(F.first(F.col("_tg_v")))
     )
-    return wide.toDF(index, *names)
+    named = wide.toDF(index, *column_names(names, index))
+    return named.select(
+        F.col(f"`{index}`"),
+        *[F.col("`" + c.replace("`", "``") + "`").alias(c, metadata={"label": label}) for c, label in zip(named.columns[1:], names, strict=True)],
+    )

@@ -46,6 +46,8 @@ def message_ids(messages: DataFrame, campaign: str) -> DataFrame:
     by (recipient, slice), so a hot message is split rather than generated by
     one task.
     """
+    if not campaign:
+        raise ValueError("a campaign needs a name")
     keys = ["recipient", "variant", "text", "buttons"]
     grouped = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tg_copies"))
     slices = grouped.select(
@@ -63,7 +65,7 @@ def message_ids(messages: DataFrame, campaign: str) -> DataFrame:
             "\u001f",
             F.lit(campaign),
             F.col("recipient").cast("string"),
-            F.coalesce(F.col("text"), F.lit("")),
+            F.to_json(F.struct("variant", "text", "buttons"), {"ignoreNullFields": "false"}),
             F.col("_tg_occurrence").cast("string"),
         ),
         256,
@@ -82,7 +84,9 @@ def read_outbox(spark: SparkSession, path: str, campaign: str | None = None) ->
     """Every message in the outbox at ``path`` (of one campaign, if given, read by partition pruning)."""
     try:
         stored = spark.read.schema(_STORED).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = spark.createDataFrame([], _STORED)
     if campaign is not None:
         stored = stored.filter(F.col("campaign") == campaign)
@@ -143,7 +147,9 @@ def deliver_outbox(
     ensure_checkpoint_dir(spark)
     try:
         sent = spark.read.schema(_LOG).parquet(log)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         sent = spark.createDataFrame([], _LOG)
     if campaign is not None:
         sent = sent.filter(F.col("campaign") == campaign)

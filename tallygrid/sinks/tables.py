@@ -42,7 +42,9 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     try:
         commits = spark.read.schema(COMMITS).parquet(f"{path}/commits")
         row = commits.agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row else None
 
@@ -135,5 +137,8 @@ def export_rows(cells: DataFrame, path: str, width: int | None = None) -> None:
         .write.mode("errorifexists")
         .option("header", False)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -29,10 +29,12 @@ def read_sql(
     Joins and counts written into ``query`` run in the database, which suits
     aggregations that shrink the data before it crosses the network.
     """
+    query = query.strip().rstrip(";").rstrip()
+    is_query = query.lower().startswith(("select", "with", "("))
     if url is None:
-        return spark.sql(query if query.lstrip().lower().startswith("select") else f"SELECT * FROM {query}")
+        return spark.sql(query if is_query else f"SELECT * FROM {query}")
     options = dict(properties or {})
-    source = query if not query.lstrip().lower().startswith("select") else f"({query}) AS src"
+    source = f"({query}) AS src" if is_query else query
     reader = spark.read.format("jdbc").options(url=url, fetchsize=str(fetch_size), **options)
     if partition_column is None:
         return reader.option("dbtable", source).load()

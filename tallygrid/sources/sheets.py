@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ def read_sheet_export(spark: SparkSession, paths: str | Sequence[str], fmt: str
     CSV exports are read without a schema, because a schema would bind columns
     by position; with ``inferSchema`` off every column stays a string. Quoted
     cells may hold commas and line breaks. Parquet exports are read as stored.
+    Several exports are joined by header name, so their columns may differ in
+    order; a header that one of them lacks raises.
     """
+    if not isinstance(paths, str):
+        return reduce(DataFrame.unionByName, [read_sheet_export(spark, path, fmt) for path in paths])
     if fmt == "csv":
         df = (
             spark.read.option("header", True)
@@ -26,6 +31,7 @@ def read_sheet_export(spark: SparkSession, paths: str | Sequence[str], fmt: str
             .option("multiLine", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("enforceSchema", False)
             .csv(paths)
         )
         # An export saved with a UTF-8 byte order mark carries it on the first header.

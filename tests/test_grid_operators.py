@@ -158,7 +158,8 @@ def test_strict_pivot_keeps_types_and_odd_labels(spark):
         [("a", "x.y", 1), ("a", "X.y", 2), ("b", "x.y", 3)], "k string, c string, v long"
     )
     wide = strict_pivot(long, "k", "c", "v")
-    assert wide.columns == ["k", "X.y", "x.y"]
+    assert wide.columns == ["k", "X.y", "x.y (2)"]
+    assert [f.metadata.get("label") for f in wide.schema][1:] == ["X.y", "x.y"]
     assert dict(wide.dtypes)["k"] == "string"
     rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
     assert rows == {"a": (2, 1), "b": (None, 3)}
@@ -240,7 +241,17 @@ def test_strict_pivot_with_given_labels(spark):
     long = spark.createDataFrame(
         [("a", "x", 1), ("a", "y", 2), ("b", "z", 3)], "k string, c string, v long"
     )
-    wide = strict_pivot(long, "k", "c", "v", labels=["y", "x", "w"])
-    assert wide.columns == ["k", "y", "x", "w"]
+    with pytest.raises(GridConflictError):
+        strict_pivot(long, "k", "c", "v", labels=["y", "x", "w"])
+    wide = strict_pivot(long, "k", "c", "v", labels=["z", "y", "x", "w"])
+    assert wide.columns == ["k", "z", "y", "x", "w"]
     rows = {r[0]: tuple(r[1:]) for r in wide.collect()}
-    assert rows == {"a": (2, 1, None), "b": (None, None, None)}
+    assert rows == {"a": (None, 2, 1, None), "b": (3, None, None, None)}
+
+
+def test_a_grid_may_be_wider_than_a_spreadsheet(spark):
+    width = 18_300
+    long = spark.range(width).selectExpr("'r' AS r", "lpad(string(id), 6, '0') AS c", "id AS v")
+    cells, dims = to_grid(long, "r", "c", "v")
+    assert dims == (2, width + 1)
+    assert cells.count() == 2 * (width + 1)

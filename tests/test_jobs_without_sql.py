@@ -34,14 +34,15 @@ def cells_from_blocks(blocks_df) -> dict[tuple[int, int], str | None]:
     return cells
 
 
-def test_enrolment_crosstab_holds_the_long_counts(spark, small):
-    wide = enrolments.enrolment_crosstab(spark, small)
-    titles = wide.columns[1:]
+def test_enrolment_crosstab_holds_the_long_counts(spark, small, scratch):
+    enrolments.enrolment_crosstab(spark, small).write.parquet(f"{scratch}/wide")
+    wide = spark.read.parquet(f"{scratch}/wide")
+    titles = [f.metadata["label"] for f in wide.schema.fields[1:]]
     assert titles == sorted(titles, key=lambda t: t.encode("utf-8"))
     got = {(r[0], t): r[i + 1] for r in wide.collect() for i, t in enumerate(titles)}
     want = {(s, t): n for _, t, s, n in duck(small).execute(enrolments.ENROLMENT_COUNTS_SQL).fetchall()}
     assert got == want
-    assert dict(wide.dtypes)[titles[0]] == "bigint"
+    assert wide.dtypes[1][1] == "bigint"
 
 
 def test_occupancy_crosstab_holds_booked_free_and_absent(spark, small):

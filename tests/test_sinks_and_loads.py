@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tallygrid.plans.schedule import load_schedule
 from tallygrid.schemas import CELLS, ENROLMENTS, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
 from tallygrid.sinks import outbox
 from tallygrid.sinks.database import swap_statement
-from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
+from tallygrid.sinks.outbox import deliver_outbox, message_ids, read_outbox, write_outbox
 from tallygrid.sinks.tables import (
     append_grid,
     current_version,
@@ -256,3 +258,31 @@ def test_failed_refresh_keeps_the_previous_grid(spark, scratch):
         enrolment_report(spark, bad, target=sheet)
     assert sorted(tuple(r) for r in read_current(spark, sheet, CELLS).collect()) == before
     assert ("2026-07-17 10:00:00" in {r[2] for r in before}) and len(before) == 6
+
+
+def test_exported_labels_survive_a_csv_reader(spark, scratch):
+    labels = ["Art ", " Art", 'a "quoted", one', "plain"]
+    cells = spark.createDataFrame([(1, i + 1, v) for i, v in enumerate(labels)], "row_no long, col_no int, value string")
+    export_rows(cells, f"{scratch}/grid")
+    lines = [row for part in sorted(Path(scratch, "grid").glob("*.csv")) for row in csv.reader(part.open(newline="", encoding="utf-8"))]
+    assert lines == [labels]
+
+
+def test_exports_with_other_column_orders_load_by_name(spark, scratch):
+    Path(scratch, "a.csv").write_text("day,time,event\n1,10:00,Tea\n", encoding="utf-8")
+    Path(scratch, "b.csv").write_text("event,day,time\nLunch,2,13:00\n", encoding="utf-8")
+    rows = read_sheet_export(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"]).collect()
+    assert {(r.day, r.time, r.event) for r in rows} == {("1", "10:00", "Tea"), ("2", "13:00", "Lunch")}
+
+
+def test_messages_with_other_buttons_have_other_ids(spark):
+    rows = [(1, "v", "text", "a"), (1, "v", "text", "b")]
+    messages = spark.createDataFrame(rows, "recipient long, variant string, text string, buttons string")
+    assert message_ids(messages, "c").select("message_id").distinct().count() == 2
+    with pytest.raises(ValueError):
+        message_ids(messages, "")
+
+
+def test_queries_may_end_in_a_semicolon_or_begin_with_a_common_table(spark):
+    assert read_sql(spark, None, "SELECT 1 AS x;").first().x == 1
+    assert read_sql(spark, None, "WITH t AS (SELECT 2 AS x) SELECT x FROM t").first().x == 2
