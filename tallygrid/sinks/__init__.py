@@ -1,7 +1,7 @@
 """Sinks: versioned tables with atomic publish, grid targets, outbox, ordered export."""
 
 from tallygrid.sinks.database import replace_database_table
-from tallygrid.sinks.outbox import deliver_outbox, read_outbox, write_outbox
+from tallygrid.sinks.outbox import deliver_outbox, pending_messages, read_delivery_log, read_outbox, write_outbox
 from tallygrid.sinks.tables import (
     append_grid,
     export_rows,
@@ -16,6 +16,8 @@ from tallygrid.sinks.tables import (
 __all__ = [
     "append_grid",
     "deliver_outbox",
+    "pending_messages",
+    "read_delivery_log",
     "export_rows",
     "overlay_grid",
     "publish",

@@ -10,10 +10,12 @@ logging sends those messages again, never loses them.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -119,46 +121,61 @@ def write_outbox(messages: DataFrame, path: str, campaign: str) -> DataFrame:
     return read_outbox(spark, path, campaign).filter(F.col("batch_id") == batch).select(*MESSAGES.fieldNames())
 
 
-_LOG = T.StructType(
-    [
-        T.StructField("message_id", T.StringType()),
-        T.StructField("delivered_at", T.TimestampType()),
-        T.StructField("campaign", T.StringType()),
-    ]
-)
+_LOG = "message_id string, tried_at timestamp, accepted boolean, campaign string"
+
+
+def read_delivery_log(spark: SparkSession, log: str, campaign: str | None = None) -> DataFrame:
+    """Every attempt to send a message: ``message_id, tried_at, accepted, campaign``."""
+    try:
+        tries = spark.read.schema(_LOG).parquet(log)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        tries = spark.createDataFrame([], _LOG)
+    return tries if campaign is None else tries.filter(F.col("campaign") == campaign)
+
+
+def pending_messages(spark: SparkSession, outbox: str, log: str, campaign: str | None = None) -> DataFrame:
+    """The outbox messages that no attempt has delivered yet."""
+    accepted = read_delivery_log(spark, log, campaign).filter("accepted").select("message_id")
+    return read_outbox(spark, outbox, campaign).join(accepted, "message_id", "left_anti")
 
 
 def deliver_outbox(
     spark: SparkSession,
     outbox: str,
     log: str,
-    send: Callable[[Iterable[Row]], None],
+    send: Callable[[Iterable[Row]], Iterable[str] | None],
     campaign: str | None = None,
 ) -> int:
-    """Send every outbox message not yet in the delivery log at ``log``.
-
-    ``send`` receives an iterator of message rows on an executor, once per
-    partition, and must raise on failure. After all partitions succeeded the
-    sent ids are appended to the log, which is partitioned by campaign like
-    the outbox, so a campaign's delivery reads only its own part of the log.
-    Returns the number of messages sent. Delivery is at least once: a message
-    sent before a crash but not yet logged is sent again by the next run.
+    """Try every outbox message that the delivery log at ``log`` does not hold as accepted.
+
+    ``send`` receives message rows on an executor, a batch at a time, and returns
+    the ids of those that were accepted, or None if all were. A refused message
+    stays pending for the next run and stops no other one. If ``send`` raises, its
+    batch counts as refused. Every attempt is logged, by campaign like the outbox.
+
+    Returns the number of messages that this run delivered; ``pending_messages``
+    lists what is left. Delivery is at least once: a message sent before a crash
+    but not yet logged is sent again by the next run.
     """
     ensure_checkpoint_dir(spark)
-    try:
-        sent = spark.read.schema(_LOG).parquet(log)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        sent = spark.createDataFrame([], _LOG)
-    if campaign is not None:
-        sent = sent.filter(F.col("campaign") == campaign)
-    pending = (
-        read_outbox(spark, outbox, campaign)
-        .join(sent.select("message_id"), "message_id", "left_anti")
-        .checkpoint(eager=True)
-    )
-    pending.foreachPartition(send)
-    delivered = pending.select("message_id", F.current_timestamp().alias("delivered_at"), "campaign")
-    delivered.write.mode("append").partitionBy("campaign").parquet(log)
-    return pending.count()
+    pending = pending_messages(spark, outbox, log, campaign).checkpoint(eager=True)
+    fields = pending.columns
+
+    def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [Row(**dict(zip(fields, values, strict=True))) for values in batch.itertuples(index=False)]
+            try:
+                sent = send(iter(rows))
+                accepted = batch["message_id"].isin(set(batch["message_id"] if sent is None else sent))
+            except Exception:
+                logging.getLogger(__name__).exception("a batch of %d messages was not delivered", len(rows))
+                accepted = False
+            yield batch[["message_id"]].assign(accepted=accepted, campaign=batch["campaign"])
+
+    tries = pending.mapInPandas(attempt, "message_id string, accepted boolean, campaign string")
+    stamped = tries.select("message_id", F.current_timestamp().alias("tried_at"), "accepted", "campaign")
+    stamped.write.mode("append").partitionBy("campaign").parquet(log)
+    accepted = read_delivery_log(spark, log, campaign).filter("accepted").select("message_id")
+    return pending.join(accepted, "message_id", "left_semi").count()

@@ -17,7 +17,7 @@ from tallygrid.operators.grid import to_grid
 from tallygrid.plans.enrolments import enrolment_report
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
-from tallygrid.schemas import CELLS, ENROLMENTS, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
+from tallygrid.schemas import CELLS, ENROLMENTS, MESSAGES, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
 from tallygrid.sinks import outbox
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, message_ids, read_outbox, write_outbox
@@ -167,6 +167,21 @@ def test_delivery_sends_each_message_once(spark, scratch):
     assert all(open(os.path.join(sent_dir, f), encoding="utf-8").read() == "x" for f in sent)
 
 
+def test_a_refused_recipient_stops_no_other_message(spark, scratch):
+    box, log = os.path.join(scratch, "outbox"), os.path.join(scratch, "log")
+    buttons = MESSAGES["buttons"].dataType.simpleString()
+    rows = spark.range(40).selectExpr("id AS recipient", "'v' AS variant", "'text' AS text", f"CAST(NULL AS {buttons}) AS buttons")
+    write_outbox(message_ids(rows, "c"), box, "c")
+
+    def send(messages):
+        return [m["message_id"] for m in messages if m["recipient"] != 3]
+
+    assert [deliver_outbox(spark, box, log, send, "c") for _ in range(3)] == [39, 0, 0]
+    assert [r["recipient"] for r in outbox.pending_messages(spark, box, log, "c").collect()] == [3]
+    tries = outbox.read_delivery_log(spark, log, "c").groupBy("message_id").count()
+    assert sorted(r["count"] for r in tries.collect()) == [1] * 39 + [3]
+
+
 def test_sheet_export_with_byte_order_mark_and_odd_headers(spark, scratch):
     path = os.path.join(scratch, "bom.csv")
     with open(path, "w", encoding="utf-8-sig") as handle:
