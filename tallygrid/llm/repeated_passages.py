@@ -11,9 +11,10 @@ ranges. Each range is merged by a task of its own:
    substrings. Equal strings have equal anchors, and neighbouring strings mostly
    share theirs, so a shard offers about one key per 16 bytes. Strings whose anchor
    occurs in one document only can't repeat and are left out from here on.
-2. Over the remaining stretches each shard builds a suffix array. Neighbours in it
-   that share 50 bytes are one string. Each distinct string is offered with the
-   smallest id that has it, and the ranges return those that occur elsewhere.
+2. Over the remaining stretches each shard builds suffix arrays, one for every run of
+   texts of bounded size. Neighbours in them that share 50 bytes are one string. Each
+   distinct string of the shard is offered with the smallest id that has it, and the
+   ranges return those that occur elsewhere.
 
 A passage in very many documents is one key per shard, however often it occurs.
 Exact copies of a text are found by their digest first and take no part in either
@@ -155,24 +156,21 @@ def _offer_strings(parts: int) -> Callable:
     def offer(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
         """Each distinct string of the shard that may repeat, with its smallest id."""
         shared = np.sort(_keys(messages))
-        kept_data, kept_ids, kept_bounds, kept_starts, done = [], [], [0], [], 0
+        found = []
         for ids, data, bounds in _slices(texts, _copies(messages)):
             anchors = _anchors(data) & ~np.uint64(1)
             starts = np.flatnonzero(_starts(bounds, len(data)) & text.member(anchors, shared))
             if len(starts):
-                kept_data.append(data)
-                kept_ids.append(ids)
-                kept_bounds.extend((bounds[1:] + done).tolist())
-                kept_starts.append(starts + done)
-                done += len(data)
-        if not kept_data:
+                found.append(_distinct_strings(data, bounds, ids, starts))
+        if not found:
             return _MESSAGE.empty_table()
-        keys, least, most = _distinct_strings(
-            np.concatenate(kept_data), np.array(kept_bounds), np.concatenate(kept_ids), np.concatenate(kept_starts)
-        )
+        keys, least, most = (np.concatenate(column) for column in zip(*found, strict=True))
+        keys &= ~np.uint64(1)
         order = np.argsort(keys)
-        keys, least, several = keys[order], least[order], (most > least)[order]
-        return _dealt(key[0].as_py(), keys & ~np.uint64(1) | several, least, parts)
+        keys, least, most = keys[order], least[order], most[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        least, most = np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)
+        return _dealt(key[0].as_py(), keys[first] | (most > least), least, parts)
 
     return offer
 
