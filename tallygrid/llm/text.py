@@ -19,7 +19,7 @@ WORD_BREAKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 # Texts are worked on in slices of about this many bytes, which bounds the
 # temporary arrays. A longer text forms a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 SHINGLE_WORDS = 5
 
