@@ -37,6 +37,14 @@ COMMITS = T.StructType(
 )
 
 
+# Stands for a write that does not depend on what the table held before.
+ANY_VERSION = "any"
+
+
+class MovedVersionError(RuntimeError):
+    """Another writer published a version while this one was being made from the version before."""
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version of the table at ``path``, or None for a new table."""
     try:
@@ -49,15 +57,22 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return row[0] if row else None
 
 
-def publish(df: DataFrame, path: str, note: str = "") -> str:
+def publish(df: DataFrame, path: str, note: str = "", based_on: str | None = ANY_VERSION) -> str:
     """Write ``df`` as a new version of the table at ``path`` and make it current.
 
     Returns the version name. If computing or writing ``df`` fails, nothing is
     committed and the previous version stays current.
+
+    A table that was made from an earlier version names it in ``based_on`` (None for a new
+    table). If that version is no longer current once the files are written, the commit is
+    refused with ``MovedVersionError``. No lock is held, so writers that commit within the
+    same moment can still miss each other.
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{path}/data/version={version}")
+    if based_on != ANY_VERSION and current_version(spark, path) != based_on:
+        raise MovedVersionError(f"{path} has a newer version than {based_on}; read it again and repeat the write")
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], COMMITS
     )
@@ -67,19 +82,24 @@ def publish(df: DataFrame, path: str, note: str = "") -> str:
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of the current version of the table at ``path`` (empty for a new table)."""
-    version = current_version(spark, path)
+    return _read_version(spark, path, current_version(spark, path), schema)
+
+
+def _read_version(spark: SparkSession, path: str, version: str | None, schema: T.StructType) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/data/version={version}")
 
 
-def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame, path: str, schema: T.StructType | None = None, based_on: str | None = ANY_VERSION
+) -> DataFrame:
     """Replace every row of the table at ``path`` with ``df`` in one step.
 
     No filtering or deduplication; an empty ``df`` empties the table. Returns
-    the rows of the version this call published.
+    the rows of the version this call published. ``based_on`` is that of ``publish``.
     """
-    version = publish(df, path)
+    version = publish(df, path, based_on=based_on)
     return df.sparkSession.read.schema(schema if schema is not None else df.schema).parquet(
         f"{path}/data/version={version}"
     )
@@ -94,18 +114,24 @@ def overlay_grid(cells: DataFrame, path: str, dims: tuple[int, int] | None = Non
     """Write a grid over the sheet at ``path`` without clearing it first.
 
     New cells replace old ones by position, a NULL cell blanks the old value,
-    and old cells outside the new grid stay.
+    and old cells outside the new grid stay. Fails with ``MovedVersionError`` if another
+    writer changed the sheet meanwhile.
     """
     spark = cells.sparkSession
-    old = read_current(spark, path, CELLS)
-    return replace_table(overlay(old, cells, dims), path, CELLS)
+    base = current_version(spark, path)
+    old = _read_version(spark, path, base, CELLS)
+    return replace_table(overlay(old, cells, dims), path, CELLS, base)
 
 
 def append_grid(cells: DataFrame, path: str) -> DataFrame:
-    """Append a grid's rows below the last row already on the sheet at ``path``."""
+    """Append a grid's rows below the last row already on the sheet at ``path``.
+
+    Fails with ``MovedVersionError`` if another writer changed the sheet meanwhile.
+    """
     spark = cells.sparkSession
-    old = read_current(spark, path, CELLS)
-    return replace_table(append_rows(old, cells), path, CELLS)
+    base = current_version(spark, path)
+    old = _read_version(spark, path, base, CELLS)
+    return replace_table(append_rows(old, cells), path, CELLS, base)
 
 
 def write_rows(rows: DataFrame, path: str) -> DataFrame:

@@ -18,10 +18,11 @@ from tallygrid.plans.enrolments import enrolment_report
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
 from tallygrid.plans.schedule import load_schedule
 from tallygrid.schemas import CELLS, ENROLMENTS, MESSAGES, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
-from tallygrid.sinks import outbox
+from tallygrid.sinks import outbox, tables
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, message_ids, read_outbox, write_outbox
 from tallygrid.sinks.tables import (
+    MovedVersionError,
     append_grid,
     current_version,
     export_rows,
@@ -301,3 +302,25 @@ def test_messages_with_other_buttons_have_other_ids(spark):
 def test_queries_may_end_in_a_semicolon_or_begin_with_a_common_table(spark):
     assert read_sql(spark, None, "SELECT 1 AS x;").first().x == 1
     assert read_sql(spark, None, "WITH t AS (SELECT 2 AS x) SELECT x FROM t").first().x == 2
+
+
+def test_an_update_of_a_sheet_that_moved_is_refused(spark, scratch, monkeypatch):
+    sheet = os.path.join(scratch, "sheet")
+
+    def cells(rows):
+        return spark.createDataFrame(rows, CELLS)
+
+    replace_grid(cells([(1, 1, "a"), (1, 2, "b")]), sheet)
+    plain = tables.overlay
+
+    def while_another_writes(old, new, dims):
+        monkeypatch.setattr(tables, "overlay", plain)
+        overlay_grid(cells([(1, 1, "other")]), sheet)
+        return plain(old, new, dims)
+
+    monkeypatch.setattr(tables, "overlay", while_another_writes)
+    with pytest.raises(MovedVersionError):
+        overlay_grid(cells([(1, 1, "mine")]), sheet)
+    assert {(r.col_no, r.value) for r in read_current(spark, sheet, CELLS).collect()} == {(1, "other"), (2, "b")}
+    overlay_grid(cells([(1, 1, "mine")]), sheet)
+    assert {(r.col_no, r.value) for r in read_current(spark, sheet, CELLS).collect()} == {(1, "mine"), (2, "b")}
