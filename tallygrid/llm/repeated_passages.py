@@ -164,10 +164,12 @@ def _offer_strings(parts: int) -> Callable:
                 found.append(_distinct_strings(data, bounds, ids, starts))
         if not found:
             return _MESSAGE.empty_table()
-        keys, least, most = (np.concatenate(column) for column in zip(*found, strict=True))
-        keys &= ~np.uint64(1)
+        keys = np.concatenate([keys for keys, _, _ in found]) & ~np.uint64(1)
         order = np.argsort(keys)
-        keys, least, most = keys[order], least[order], most[order]
+        keys = keys[order]
+        least = np.concatenate([least for _, least, _ in found])[order]
+        most = np.concatenate([most for _, _, most in found])[order]
+        del found, order
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         least, most = np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)
         return _dealt(key[0].as_py(), keys[first] | (most > least), least, parts)
