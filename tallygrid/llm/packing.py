@@ -19,11 +19,13 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,9 @@ class _Vocabulary:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        # Where several begin at one place, the longest counts.
+        self.added_pattern = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         self.forget()
 
     def forget(self) -> None:
@@ -78,6 +83,17 @@ class _Vocabulary:
         self.places = np.insert(self.places, at, places)
         self.lengths = np.insert(self.lengths, at, lengths)
 
+    def added_tokens(self, texts: pa.Array, raw: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Columns of first byte, end byte and id of each added token, such as ``<|endoftext|>``, spelled in ``texts``."""
+        having = pc.fill_null(pc.match_substring_regex(texts, self.added_pattern), False) if self.added else []
+        find = re.compile(self.added_pattern.encode()).finditer
+        found = [
+            (*match.span(), self.added[match[0].decode()])
+            for i in np.flatnonzero(having).tolist()
+            for match in find(raw, int(offsets[i]), int(offsets[i + 1]))
+        ]
+        return np.array(found, np.int64).reshape(-1, 3).T
+
 
 @functools.lru_cache(maxsize=1)
 def _vocabulary(definition: str) -> _Vocabulary:
@@ -93,23 +109,35 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _document_ids(vocabulary: _Vocabulary, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, each closed by ``END_TOKEN``, and their bounds.
 
-    The tokenizer ignores case and never joins characters over white space, nor a letter
-    and a sign that follows it. So each distinct word is tokenized once and its ids are
-    put wherever it occurs.
+    Added tokens have one id each, in their exact spelling only, and part the text around
+    them. In the rest the tokenizer ignores case and never joins characters over white
+    space, nor a letter and a sign that follows it. So each distinct word is tokenized once
+    and its ids are put wherever it occurs.
     """
     data, offsets = text.byte_view(rows["text"])
-    found = text.words(data, offsets, text.after_letters(data))
+    raw, cuts = data.tobytes(), text.after_letters(data)
+    start, end, added = vocabulary.added_tokens(rows["text"], raw, offsets)
+    cuts[start] = True
+    cuts[end[end < len(data)]] = True
+    found = text.words(data, offsets, cuts)
+    if len(start):
+        outside = found.start >= np.r_[0, end][np.searchsorted(start, found.start, "right")]
+        found = text.Words(*(column[outside] for column in found))
     keys, first, word = np.unique(found.key, return_index=True, return_inverse=True)
-    vocabulary.learn(keys, data.tobytes(), found.start[first], found.end[first])
+    vocabulary.learn(keys, raw, found.start[first], found.end[first])
     at = np.searchsorted(vocabulary.keys, keys)
-    # One more "word", the end of a document, comes last.
-    lengths = np.append(vocabulary.lengths[at], 1)
-    places = np.append(vocabulary.places[at], len(vocabulary.ids))
-    ends = np.searchsorted(found.text, np.arange(len(rows)), "right")
+    # After the words come the end of a document and the added tokens, with one id each.
+    single = np.r_[END_TOKEN, added].astype(np.uint32)
+    lengths = np.r_[vocabulary.lengths[at], np.ones(len(single), np.int64)]
+    places = np.r_[vocabulary.places[at], len(vocabulary.ids) + np.arange(len(single))]
+    before = np.searchsorted(found.start, start)
+    word = np.insert(word, before, len(keys) + 1 + np.arange(len(start)))
+    owner = np.insert(found.text, before, np.searchsorted(offsets, start, "right") - 1)
+    ends = np.searchsorted(owner, np.arange(len(rows)), "right")
     every = np.insert(word, ends, len(keys))
     sizes = lengths[every]
     total = np.r_[0, np.cumsum(sizes)]
-    ids = np.append(vocabulary.ids, np.uint32(END_TOKEN))[_ranges(places[every], sizes)]
+    ids = np.concatenate([vocabulary.ids, single])[_ranges(places[every], sizes)]
     return ids, np.r_[0, total[ends + np.arange(1, len(rows) + 1)]]
 
 
@@ -139,9 +167,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
     """``doc_id, piece, start, length, ids`` for the texts of ``docs(doc_id, text)``.
 
     ``tokenizer`` is the path of a tokenizers file that splits at white space and signs
-    and ignores case. ``ids`` holds little-endian 32-bit token ids. A document longer than
-    ``capacity`` is cut into full pieces and a rest. A null or empty text is one piece
-    with the end token alone. Repeated ids, null ids and other columns need no care.
+    and ignores case, except in its added tokens, which count as they are spelled. ``ids``
+    holds little-endian 32-bit token ids. A document longer than ``capacity`` is cut into
+    full pieces and a rest. A null or empty text is one piece with the end token alone.
+    Repeated ids, null ids and other columns need no care.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

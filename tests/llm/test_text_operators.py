@@ -138,6 +138,19 @@ def test_packing_places_every_token_once(docs, rows):
     assert len(ends) <= math.ceil(sum(r.length for r in packed) / 4096) + 1
 
 
+def test_added_tokens_spelled_in_a_text_keep_their_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    from tokenizers import Tokenizer
+
+    # Made-up texts; the first two spell a token only if they are read as one.
+    texts = ["cut <|endof", "text|> here", "GPT ends with<|endoftext|>'s id", "<|ENDOFTEXT|> <|endoftext|><|startoftext|>", None, "", "<|endoftext|>", "é<|endoftext|>9 |> <|endoftext"]
+    pieces = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path)
+    found = {r.doc_id: np.frombuffer(r.ids, np.uint32).tolist() for r in pieces.collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, packing.END_TOKEN] for i, t in enumerate(texts)}
+    assert found[6] == [49407, packing.END_TOKEN]
+
+
 def test_base_scores_equal_plain_counts_and_the_model_beats_them(docs, rows):
     training = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))
     scored = language_model.score_texts(docs.withColumn("training", training), 50_000).collect()
