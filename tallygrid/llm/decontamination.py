@@ -12,6 +12,10 @@ ones, is at least 0.75.
    at least one block, and looking up each block finds every one of them.
 3. What the index finds is compared exactly.
 
+A text with fewer words than an item is compared with it as a whole. To reach the
+threshold it may lack only a few of the item's shingles, so one of its rarest shingles
+leads to the item.
+
 Items are a query set: they are sent to the tasks in groups of bounded size, and every
 group meets all documents.
 """
@@ -66,7 +70,7 @@ def _simhash(sums: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
 
 
 def _similarity(window: np.ndarray, item: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two multisets of one size."""
+    """Weighted Jaccard similarity of two multisets."""
     keys, side = np.unique(np.concatenate([window, item]), return_inverse=True)
     one = np.bincount(side[: len(window)], minlength=len(keys))
     other = np.bincount(side[len(window) :], minlength=len(keys))
@@ -95,6 +99,14 @@ class ItemIndex:
             blocks = _blocks(self.prints[size])
             self.order[size] = np.argsort(blocks, axis=1, kind="stable")
             self.sorted[size] = np.take_along_axis(blocks, self.order[size], 1)
+        # Items of at least five words by each of their shingles.
+        self.full = [pair for size, group in self.groups.items() if size >= text.SHINGLE_WORDS for pair in zip(*group, strict=True)]
+        self.longest = max((len(own) for _, own in self.full), default=0)
+        distinct = [np.unique(own) for _, own in self.full]
+        posted = np.concatenate([np.empty(0, np.uint64), *distinct])
+        sizes = np.array([len(own) for own in distinct], np.int64)
+        order = np.argsort(posted, kind="stable")
+        self.posted, self.posting = posted[order], np.repeat(np.arange(len(distinct)), sizes)[order]
 
     def within_radius(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every pair of a window's and an item's number whose fingerprints lie within the radius."""
@@ -110,6 +122,29 @@ class ItemIndex:
             yield divmod(pair, len(self.order[size][0]))
 
 
+def _least_common(sizes: int | np.ndarray) -> np.ndarray:
+    """Fewest shingles that two multisets of together ``sizes`` share at the threshold."""
+    return np.ceil(sizes * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9).astype(np.int64)
+
+
+def _whole_texts(index: ItemIndex, owner: np.ndarray, shingles: np.ndarray, total: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """First and end shingle, item id and similarity of each text that matches an item longer than itself."""
+    bounds = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1], True])
+    size = np.diff(bounds)
+    least = _least_common(2 * size + 1)
+    for i in np.flatnonzero((total[bounds[1:]] - total[bounds[:-1]] >= least) & (size < index.longest)).tolist():
+        a, b = int(bounds[i]), int(bounds[i + 1])
+        low, high = np.searchsorted(index.posted, shingles[a:b]), np.searchsorted(index.posted, shingles[a:b], "right")
+        # At most size - least shingles are missing in the item, so one of these is not.
+        rarest = np.argsort(high - low, kind="stable")[: size[i] - least[i] + 1]
+        for item in np.unique(np.concatenate([index.posting[low[j] : high[j]] for j in rarest])).tolist():
+            number, own = index.full[item]
+            if size[i] < len(own) and size[i] >= MIN_SIMILARITY * len(own):
+                similarity = _similarity(shingles[a:b], own)
+                if similarity >= MIN_SIMILARITY:
+                    yield a, b, number, similarity
+
+
 def _matches(index: ItemIndex, found: text.Words) -> Iterator[tuple[int, int, float, int, int]]:
     """Text number, item id, similarity, first byte and end byte of each window that matches."""
     for width, known in index.known.items():
@@ -124,13 +159,15 @@ def _matches(index: ItemIndex, found: text.Words) -> Iterator[tuple[int, int, fl
             continue
         owner = found.text[first]
         total = np.r_[0, np.cumsum(hit)]
+        if width == text.SHINGLE_WORDS:
+            for a, b, item, similarity in _whole_texts(index, owner, shingles, total):
+                yield int(owner[a]), item, similarity, int(found.start[first[a]]), int(found.end[first[b - 1] + width - 1])
         starts: dict[int, np.ndarray] = {}
         for size in index.groups:
             n = size - width + 1
             if min(size, text.SHINGLE_WORDS) != width or n > len(first):
                 continue
-            least = math.ceil(2 * n * MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-9)
-            at = np.flatnonzero(total[n:] - total[:-n] >= least)
+            at = np.flatnonzero(total[n:] - total[:-n] >= _least_common(2 * n))
             starts[size] = at[owner[at] == owner[at + n - 1]]
         longest = max(index.groups)
         for a in range(0, len(first), _CHUNK_WORDS):

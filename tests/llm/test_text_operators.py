@@ -118,6 +118,38 @@ def test_benchmark_items_are_found_and_clean_texts_kept(spark, docs, rows):
     assert decontamination.without_leaks(docs, items).count() == len(rows) - len({doc for doc, _ in found})
 
 
+def test_texts_shorter_than_a_benchmark_item_are_compared_with_it(spark):
+    pick = random.Random(8)
+    # Made-up items; all begin alike, as questions of one benchmark often do.
+    made = [[*"which of the following words is the right one here".split(), *(f"w{pick.randrange(10**6)}" for _ in range(n))] for n in range(60)]
+    items = [(i, " ".join(item)) for i, item in enumerate(made)]
+    texts = []
+    for item in made:
+        middle = len(item) // 2
+        for left in (item[:-1], item[1:], item[:-5], item[: -len(item) // 4], item[:middle] + item[middle + 1 :]):
+            texts.append((len(texts), " ".join(left)))
+
+    def shingles(value: str) -> Counter:
+        parts = value.split()
+        return Counter(tuple(parts[i : i + 5]) for i in range(len(parts) - 4))
+
+    want = {}
+    for doc, t in texts:
+        for item, whole in items:
+            one, other = shingles(t), shingles(whole)
+            if len(t.split()) < len(whole.split()) and (similarity := (one & other).total() / (one | other).total()) >= 0.75:
+                want[doc, item] = similarity, 0, len(t)
+    docs, items = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    lengths = {i: len(item) for i, item in enumerate(made)}
+    found = {(r.doc_id, r.item_id): (r.similarity, r.start, r.end) for r in decontamination.benchmark_leaks(docs, items).collect()}
+    assert {k: v for k, v in found.items() if len(texts[k[0]][1].split()) < lengths[k[1]]} == want
+    assert len(want) > 100
+    leaky = {doc for doc, _ in found}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {doc for doc, _ in texts} - leaky
+    brief = spark.createDataFrame([(1, "right one here")], "item_id long, text string")
+    assert decontamination.without_leaks(docs, brief).count() < len(texts)
+
+
 def test_packing_places_every_token_once(docs, rows):
     packed = packing.pack_documents(docs).collect()
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
