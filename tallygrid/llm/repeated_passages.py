@@ -140,14 +140,14 @@ def _distinct_strings(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, sta
     taken = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
     stretch = data[taken]
     at = np.searchsorted(taken, starts)
-    wanted = np.full(len(stretch), -1, np.int64)
-    wanted[at] = ids[np.searchsorted(bounds, starts, "right") - 1]
+    wanted, owners = np.zeros(len(stretch), bool), np.zeros(len(stretch), np.int64)
+    wanted[at], owners[at] = True, ids[np.searchsorted(bounds, starts, "right") - 1]
     order = suffix_array(stretch, MIN_BYTES)
     group = np.cumsum(common_prefixes(stretch, order, MIN_BYTES) < MIN_BYTES)
-    begins = wanted[order] >= 0
+    begins = wanted[order]
     order, group = order[begins], group[begins]
     first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-    owner = wanted[order]
+    owner = owners[order]
     keys = text.window_hashes(stretch, MIN_BYTES)[order[first]]
     return keys, np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
 

@@ -105,6 +105,18 @@ def test_repeated_passages_equal_a_scan_of_all_strings(docs, rows):
     assert repeated_passages.without_repeated_passages(docs).columns == docs.columns
 
 
+def test_passages_of_documents_with_negative_ids_are_removed_from_later_ones(spark):
+    pick = random.Random(3)
+    # Each text's own part ends in another digit, so the passage alone is shared.
+    passage, *own = ["".join(pick.choices("abcdefgh ", k=199)) + str(n) for n in range(5)]
+    ids = [-(2**63), -7, -1, 4]
+    for known in (ids, ids[:3]):
+        texts = [(i, o + passage) for i, o in zip(known, own, strict=False)]
+        cut = repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+        kept = {r.row.doc_id: bytes(r.kept).decode() for r in cut.collect()}
+        assert kept == dict(texts[:1]) | {i: t[:200] for i, t in texts[1:]}
+
+
 def test_benchmark_items_are_found_and_clean_texts_kept(spark, docs, rows):
     long = rows[-4][1].split()
     items = [(1, " ".join(long[500:530])), (2, " ".join(long[29_000:29_060])), (3, "never seen in any of these texts at all"), (4, None), (5, "")]
