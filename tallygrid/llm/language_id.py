@@ -106,7 +106,7 @@ def best_path(scores: np.ndarray, owner: np.ndarray, texts: int, penalty: float)
     padded[step, row] = scores
     every = np.arange(states)
     best = np.where(every[:, None] == every, padded[0][:, None, :], -np.inf)
-    back = np.empty((_SEGMENT, *best.shape), np.int8)
+    back = np.empty((_SEGMENT, *best.shape), np.min_scalar_type(states))
     for t in range(1, _SEGMENT):
         top = best.max(2, keepdims=True) - penalty
         back[t] = np.where(best >= top, every, best.argmax(2)[:, :, None])

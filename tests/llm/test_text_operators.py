@@ -265,6 +265,13 @@ def test_languages_are_labelled_by_span(spark):
     assert all((found[i].language, found[i].share) == ("und", 0.0) for i in (3, 4, None))
 
 
+@pytest.mark.parametrize("states", [3, 200, 300])
+def test_best_path_tells_many_languages_apart(states):
+    want = np.repeat([states - 1, 0, states - 2], 40)
+    scores = np.where(want[:, None] == np.arange(states), 0.0, -5.0)
+    assert language_id.best_path(scores, np.zeros(len(want), np.int64), 1, 8.0).tolist() == want.tolist()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
