@@ -89,9 +89,9 @@ def _edges(parts: int) -> np.ndarray:
 
 
 def _count_keys(parts: int) -> Callable:
-    # Pairs are told apart by 32 bits within their key range, so the chance that two of
+    # Pairs are told apart by 48 bits within their key range, so the chance that two of
     # a range are taken for one stays the same however large the corpus is.
-    shift = np.uint64(32 - min(32, parts.bit_length() - 1))
+    shift = np.uint64(16 - min(16, parts.bit_length() - 1))
     edges = _edges(parts)
 
     def count(key: tuple, texts: pa.Table) -> pa.Table:
@@ -111,7 +111,8 @@ def _count_keys(parts: int) -> Callable:
             for name, (distinct, bounds, counts) in columns.items():
                 a, b = bounds[part], bounds[part + 1]
                 own = distinct[a:b]
-                row[f"{name}s"] = (own if name == "word" else ((own - edges[part]) >> shift).astype(np.uint32)).tobytes()
+                # Steps between the sorted pairs are short numbers, which compress.
+                row[f"{name}s"] = own.tobytes() if name == "word" else text.byte_planes(np.diff((own - edges[part]) >> shift, prepend=np.uint64(0)))
                 row[f"{name}_counts"] = text.byte_planes(np.concatenate([c[a:b] for c in counts]))
             if row["words"] or row["pairs"]:
                 rows.append(row)
@@ -123,8 +124,8 @@ def _count_keys(parts: int) -> Callable:
 def _add_counts(messages: pa.Table) -> pa.Table:
     """Add up the counts that all shards have of a key range; answer each in its own order."""
     answers, totals = {}, []
-    for name, dtype in (("word", np.uint64), ("pair", np.uint32)):
-        offered = [np.frombuffer(b, dtype) for b in messages[f"{name}s"].to_pylist()]
+    for name in ("word", "pair"):
+        offered = [np.frombuffer(b, np.uint64) if name == "word" else np.cumsum(text.from_planes(b)) for b in messages[f"{name}s"].to_pylist()]
         counts = [text.from_planes(b).reshape(2, -1) for b in messages[f"{name}_counts"].to_pylist()]
         distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
         summed = [np.bincount(inverse, np.concatenate([c[i] for c in counts]), len(distinct)).astype(np.int64) for i in (0, 1)]

@@ -26,6 +26,7 @@ from tallygrid.llm import (
     repeated_passages,
     toxicity,
 )
+from tallygrid.llm.text import from_planes
 
 SCHEMA = "doc_id long, text string, score string, shard int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -210,6 +211,18 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(docs, rows):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_word_pairs_are_counted_apart():
+    value = " ".join(f"w{n}" for n in range(400_000))
+    texts = pa.table({"text": [value], "training": [True], "tuning": [False]})
+    for parts in (1, 3):
+        offered = language_model._count_keys(parts)((pa.scalar(0),), texts)
+        counts = []
+        for part in range(parts):
+            answer = language_model._add_counts(offered.slice(part, 1))["pair_counts"][0].as_py()
+            counts.append(from_planes(answer).reshape(2, -1)[0])
+        assert np.concatenate(counts).tolist() == [1] * 400_001
+
+
 def test_shards_are_gapless_and_a_new_one_only_takes(spark, docs, rows):
     tree = placement.Tree.even(2, 3, 4)
     found = placement.assign_shards(docs, tree).collect()
