@@ -20,13 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.plans import bookings, enrolments, occupancy, reminders, schedule
+from tallygrid.plans import attendees, bookings, enrolments, occupancy, reminders, schedule
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ``(spark, folder)`` job of the plan modules, by name."""
     found = {}
-    for module in (enrolments, occupancy, bookings, reminders, schedule):
+    for module in (enrolments, occupancy, bookings, attendees, reminders, schedule):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_cells"):
                 continue

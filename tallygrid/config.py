@@ -1,8 +1,7 @@
 """Size bounds and the shared work folder.
 
-Every bound here is a checked limit: the code counts rows before it relies on
-the bound and takes another path (a shuffle join, a distributed numbering) or
-fails with a clear message when the data is larger.
+The broadcast bound is a checked limit: the code measures a table before it relies
+on the bound and joins by a shuffle when the table is larger.
 """
 
 from __future__ import annotations
@@ -11,32 +10,31 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest dimension, in rows, that is broadcast to every executor for a join.
-# Beyond it the join shuffles both sides (and AQE handles skewed keys).
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in bytes of its values, that is broadcast to every executor for
+# a join. Beyond it the join shuffles both sides (and AQE handles skewed keys).
+MAX_BROADCAST_BYTES = 64 << 20
 
-# Largest number of rows that one task numbers with a global window. Beyond it
-# numbering is distributed over range partitions with per-partition offsets.
-MAX_SINGLE_TASK_ROWS = 2_000_000
+# Rows that one task sorts when rows are put in a global order.
+ROWS_PER_RANGE = 500_000
 
-# Session settings that override the two row bounds above, e.g. to exercise
-# the large-data paths on small tables.
-BROADCAST_ROWS_KEY = "tallygrid.broadcast.maxRows"
-SINGLE_TASK_ROWS_KEY = "tallygrid.numbering.maxSingleTaskRows"
+# Session settings that override the two numbers above, e.g. to see small tables
+# joined by shuffles and ordered in many ranges.
+BROADCAST_BYTES_KEY = "tallygrid.broadcast.maxBytes"
+ROWS_PER_RANGE_KEY = "tallygrid.ordering.rowsPerRange"
 
 # Corner marker of every report grid: the cross mark U+271D with the emoji
 # variation selector U+FE0F, as the published sheets show it.
 GRID_CORNER = "✝️"
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The broadcast bound in force: the session setting, else ``MAX_BROADCAST_ROWS``."""
-    return int(spark.conf.get(BROADCAST_ROWS_KEY, str(MAX_BROADCAST_ROWS)))
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The broadcast bound in force: the session setting, else ``MAX_BROADCAST_BYTES``."""
+    return int(spark.conf.get(BROADCAST_BYTES_KEY, str(MAX_BROADCAST_BYTES)))
 
 
-def max_single_task_rows(spark: SparkSession) -> int:
-    """The single-task numbering bound in force: the session setting, else ``MAX_SINGLE_TASK_ROWS``."""
-    return int(spark.conf.get(SINGLE_TASK_ROWS_KEY, str(MAX_SINGLE_TASK_ROWS)))
+def rows_per_range(spark: SparkSession) -> int:
+    """The size of an ordered range in force: the session setting, else ``ROWS_PER_RANGE``."""
+    return int(spark.conf.get(ROWS_PER_RANGE_KEY, str(ROWS_PER_RANGE)))
 
 
 def work_root(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """DataFrame operators: size checks, numbering, dense counts, pivots, grids, change logs."""
 
-from tallygrid.operators.changelog import dedup_changes, latest_state
+from tallygrid.operators.changelog import dedup_changes, latest_state, state_history
 from tallygrid.operators.crosstab import (
     GridConflictError,
     count_pairs,
@@ -10,8 +10,8 @@ from tallygrid.operators.crosstab import (
     strict_pivot,
 )
 from tallygrid.operators.grid import append_rows, blocks, grid_dims, grid_rows, label_axis, overlay, to_grid
-from tallygrid.operators.lineage import cut_lineage
-from tallygrid.operators.numbering import number_rows
+from tallygrid.operators.lineage import cut_lineage, written
+from tallygrid.operators.numbering import in_ranges, number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 
 __all__ = [
@@ -26,11 +26,14 @@ __all__ = [
     "dense_counts_from_pairs",
     "grid_dims",
     "grid_rows",
+    "in_ranges",
     "label_axis",
     "latest_state",
     "number_rows",
     "overlay",
     "product",
+    "state_history",
     "strict_pivot",
     "to_grid",
+    "written",
 ]

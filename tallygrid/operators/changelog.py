@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.operators.numbering import PLACE, RANGE, in_ranges
+
 
 def dedup_changes(changes: DataFrame, key: str = "change_id") -> DataFrame:
     """One row per ``key``; rows sharing a key are identical copies, so any one stands.
@@ -48,3 +50,36 @@ def latest_state(
         F.col("_tg_s.change_id").alias("last_change_id"),
         F.col("_tg_s.changed_at").alias("changed_at"),
     )
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one zone-less timestamp to another, fraction included, whatever the session's zone."""
+    return F.expr(f"cast(cast({end} - {start} as interval second) as decimal(20, 6))")
+
+
+def state_history(changes: DataFrame, keys: Sequence[str] = ("counselor_id", "time")) -> DataFrame:
+    """Every change of every slot, numbered from 1, with the moment at which the next one replaced it.
+
+    Changes of a slot follow each other by ``changed_at``, then ``change_id``. All changes are
+    put in one global order that is cut into ranges of bounded size, so a slot with very many
+    changes is numbered and linked by many tasks. A range begins or ends within one slot at
+    most; what such slots carry over from range to range is two rows a range, which are broadcast.
+
+    Adds ``change_no`` and ``held_until`` (NULL for a slot's last change) to the changes.
+    """
+    ordered, _ = in_ranges(dedup_changes(changes), [*keys, "changed_at", "change_id"])
+    part = [*keys, RANGE]
+    here = Window.partitionBy(*part).orderBy(PLACE)
+    slots = Window.partitionBy(*keys).orderBy(RANGE)
+    carried = (
+        ordered.groupBy(*part)
+        .agg(F.count(F.lit(1)).alias("_tg_n"), F.min("changed_at").alias("_tg_first"))
+        .select(*part, (F.sum("_tg_n").over(slots) - F.col("_tg_n")).alias("_tg_before"), F.lead("_tg_first").over(slots).alias("_tg_then"))
+        .where("_tg_before > 0 or _tg_then is not null")
+    )
+    linked = ordered.withColumn("_tg_no", F.row_number().over(here)).withColumn("_tg_next", F.lead("changed_at").over(here))
+    return linked.join(F.broadcast(carried), part, "left").select(
+        *changes.columns,
+        (F.col("_tg_no") + F.coalesce("_tg_before", F.lit(0))).cast("long").alias("change_no"),
+        F.coalesce("_tg_next", "_tg_then").alias("held_until"),
+    )

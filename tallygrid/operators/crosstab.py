@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.lineage import cut_lineage
 from tallygrid.operators.numbering import number_rows
-from tallygrid.operators.sizing import bounded_broadcast
+from tallygrid.operators.sizing import bounded_broadcast, measure
 
 
 class GridConflictError(ValueError):
@@ -29,7 +29,7 @@ def count_pairs(fact: DataFrame, keys: Sequence[str], counted: str) -> DataFrame
     )
 
 
-def product(left: DataFrame, right: DataFrame, right_rows: int | None = None) -> DataFrame:
+def product(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every row of ``left`` paired with every row of ``right``.
 
     The right side is numbered 1 .. m; each left row is repeated m times with
@@ -38,8 +38,9 @@ def product(left: DataFrame, right: DataFrame, right_rows: int | None = None) ->
     otherwise the join shuffles on the number, which spreads the product evenly.
     Column names of the two sides must differ.
     """
-    numbered, m = number_rows(right, list(right.columns), name="_tg_k", rows=right_rows)
-    numbered, _ = bounded_broadcast(numbered, rows=m)
+    m, size = measure(right)
+    numbered, _ = number_rows(right, list(right.columns), name="_tg_k", rows=m)
+    numbered = bounded_broadcast(numbered, size)
     if m == 0:
         number = F.lit(None).cast("long")
     else:
@@ -87,23 +88,20 @@ def dense_counts_from_pairs(
 ) -> DataFrame:
     """Dense counts from counts per (entity key, member key) pair.
 
-    One small job counts the members and their distinct groups (a NULL
-    group counting as one). The pair counts are mapped to member groups
+    The pair counts are mapped to member groups
     through the size-checked, broadcast member table and summed again, because several members fall
     into one group; the sums are left-joined onto the entity x group frame
     with ``total`` 0 where nothing matched. Streams keep the pair counts in
     their state store and call this for each trigger.
     """
-    sizes = members.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(group)).alias("groups")
-    ).first()
-    member_groups, _ = bounded_broadcast(members.select(member_key, group), rows=sizes["rows"])
+    groups = members.select(group).distinct()
+    member_groups = bounded_broadcast(members.select(member_key, group))
     per_group = (
         pairs.join(member_groups, pairs[fact_member] == member_groups[member_key])
         .groupBy(pairs[fact_entity].alias("_tg_e"), member_groups[group].alias("_tg_g"))
         .agg(F.sum(count).alias("_tg_total"))
     )
-    spine = product(entities, members.select(group).distinct(), right_rows=sizes["groups"])
+    spine = product(entities, groups)
     joined = spine.join(
         per_group,
         (spine[entity_key] == per_group["_tg_e"]) & spine[group].eqNullSafe(per_group["_tg_g"]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from tallygrid.config import ensure_checkpoint_dir
+from tallygrid.config import ensure_checkpoint_dir, run_folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -24,3 +24,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and continue from its files.
+
+    The work behind ``df`` runs once, in one job. Unlike ``cut_lineage`` this also serves
+    frames that can't be persisted, such as the batches of a stateful stream.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

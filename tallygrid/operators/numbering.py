@@ -1,4 +1,4 @@
-"""Dense 1-based row numbers in a given order, at any size."""
+"""A global order over rows that no single task has to hold: ranges, positions and numbers."""
 
 from __future__ import annotations
 
@@ -7,55 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.config import max_single_task_rows as max_single_task_rows_of
-from tallygrid.operators.lineage import cut_lineage
+from tallygrid.config import rows_per_range
+from tallygrid.operators.lineage import written
+
+# Names of the columns that ``in_ranges`` adds.
+RANGE, PLACE = "_tg_range", "_tg_place"
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-_ROWS_PER_RANGE = 1_000_000
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str = "pos",
-    rows: int | None = None,
-    max_single_task_rows: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Add ``name``: 1 .. n without gaps in the order of ``order``.
+def in_ranges(df: DataFrame, order: Sequence[Column | str], rows: int | None = None) -> tuple[DataFrame, int]:
+    """Cut the rows into ranges of the given order and tell each row its range and place.
 
-    Returns the numbered frame and n. Rows tied on ``order`` take consecutive
-    numbers in any order.
-
-    Up to ``max_single_task_rows`` rows (default: the session's bound, see
-    ``config.max_single_task_rows``) a global ``row_number`` window numbers
-    them in one task, which the count proves small enough. Above it the rows
-    are range-partitioned on the order keys and sorted within each range; each
-    row's index inside its range comes from ``monotonically_increasing_id``,
-    the frame is checkpointed to the shared folder so that the ranges stay
-    fixed, and each range adds the row count of the ranges before it. Only one
-    count per range reaches the driver.
+    ``_tg_range`` ascends with the order, and ``_tg_place`` counts a range's rows from 0 in
+    that order. A range holds about ``config.rows_per_range`` rows (more only if very many
+    rows are tied on every key), so even one key with most of the rows spreads over tasks.
+    Returns the rows and the number of ranges. Several ranges are written to the shared
+    folder, so that their borders stay as they are for all later steps.
     """
     n = df.count() if rows is None else rows
+    ranges = n // rows_per_range(df.sparkSession) + 1
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    bound = max_single_task_rows if max_single_task_rows is not None else max_single_task_rows_of(df.sparkSession)
-    if n <= bound:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long")), n
-
-    spark = df.sparkSession
-    ranges = max(spark.sparkContext.defaultParallelism, n // _ROWS_PER_RANGE + 1)
-    local = cut_lineage(
+    placed = (
         df.repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_tg_id", F.monotonically_increasing_id())
+        .withColumn(RANGE, F.spark_partition_id())
+        .withColumn(PLACE, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    range_of = F.shiftright(F.col("_tg_id"), _LOCAL_BITS)
-    counts = local.groupBy(range_of.alias("_tg_range")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_tg_range"]):
-        offsets[row["_tg_range"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-    local_index = F.col("_tg_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    numbered = local.withColumn(name, (offset_map[range_of] + local_index + 1).cast("long")).drop("_tg_id")
-    return numbered, n
+    return (placed if ranges == 1 else written(placed, "ordered_ranges")), ranges
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str = "pos", rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """Add ``name``: 1 .. n without gaps in the order of ``order``.
+
+    Returns the numbered frame and n. Rows tied on ``order`` take consecutive
+    numbers in any order. Each range of rows is numbered on its own and moved up by the
+    sizes of the ranges before it, if there are any; only those sizes, one row per range,
+    are ever ordered in one task and broadcast.
+    """
+    n = df.count() if rows is None else rows
+    local, ranges = in_ranges(df, order, n)
+    before = F.lit(0)
+    if ranges > 1:
+        sizes = local.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_tg_n"))
+        starts = sizes.select(RANGE, (F.sum("_tg_n").over(Window.orderBy(RANGE)) - F.col("_tg_n")).alias("_tg_before"))
+        local, before = local.join(F.broadcast(starts), RANGE), F.col("_tg_before")
+    return local.select(*df.columns, (before + F.col(PLACE) + 1).cast("long").alias(name)), n

@@ -1,25 +1,39 @@
-"""Broadcast only what has been counted."""
+"""Broadcast only what has been measured."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallygrid.config import max_broadcast_rows
+from tallygrid.config import max_broadcast_bytes
 
+# A field's share of a row in memory, besides the bytes of a text.
+_FIELD_BYTES = 16
 
-def bounded_broadcast(
-    df: DataFrame, max_rows: int | None = None, rows: int | None = None
-) -> tuple[DataFrame, int]:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    ``max_rows`` defaults to the session's bound (``config.max_broadcast_rows``).
-    Returns the (possibly hinted) frame and its row count. The count is one
-    small job (a Parquet dimension is counted from its footers); pass ``rows``
-    when it is already known. Above the bound the frame is returned unhinted,
-    so the join shuffles both sides and adaptive execution can split skewed
-    partitions.
+def _field_bytes(field: T.StructField) -> Column:
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Number of rows of ``df`` and about how many bytes they take up in memory, in one small job."""
+    row = sum((_field_bytes(f) for f in df.schema.fields), F.lit(_FIELD_BYTES))
+    found = df.agg(F.count(F.lit(1)), F.sum(row.cast("long"))).first()
+    return found[0], found[1] or 0
+
+
+def bounded_broadcast(df: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows take up at most ``config.max_broadcast_bytes``.
+
+    ``size`` is an upper bound of their bytes, where one is known already; otherwise one small
+    job measures them. Above the bound the frame is returned unhinted, so the join shuffles both
+    sides and adaptive execution can split skewed partitions.
     """
-    bound = max_broadcast_rows(df.sparkSession) if max_rows is None else max_rows
-    n = df.count() if rows is None else rows
-    return (F.broadcast(df) if n <= bound else df), n
+    bytes_ = measure(df)[1] if size is None else size
+    return F.broadcast(df) if bytes_ <= max_broadcast_bytes(df.sparkSession) else df

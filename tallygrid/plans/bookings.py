@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygrid.operators.changelog import dedup_changes, latest_state
+from tallygrid.operators.changelog import dedup_changes, latest_state, seconds_between, state_history
 from tallygrid.sources.tables import read_table
 
 
@@ -41,6 +42,46 @@ def slot_state_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime = DEF
     return latest_state(_changes(spark, folder), cutoff=cutoff)
 
 
+def slot_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of every slot's state in time order, with how long the state held.
+
+    ``held_until`` and ``held_seconds`` are NULL for the state that still holds.
+    """
+    history = state_history(_changes(spark, folder))
+    return history.select(
+        "counselor_id",
+        "time",
+        "change_no",
+        "change_id",
+        "user_id",
+        F.col("user_id").isNotNull().alias("occupied"),
+        "changed_at",
+        "held_until",
+        seconds_between("changed_at", "held_until").cast("double").alias("held_seconds"),
+    )
+
+
+def slot_source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Slots on which the counselling table and the booking change log disagree, and how.
+
+    An empty result means that both draw the same occupancy grid. The log is reduced to one
+    state per slot before the join, and a slot is one row on either side, so a busy counsellor
+    spreads over tasks by slot time.
+    """
+    keys = ["counselor_id", "time"]
+    table = read_table(spark, folder, "counseling").dropDuplicates(keys)
+    table = table.select(*keys, F.col("user_id").alias("table_user_id"), F.lit(True).alias("in_table"))
+    log = latest_state(_changes(spark, folder))
+    log = log.select(*keys, F.col("user_id").alias("log_user_id"), F.lit(True).alias("in_log"))
+    difference = (
+        F.when(F.col("in_log").isNull(), "only_in_table")
+        .when(F.col("in_table").isNull(), "only_in_log")
+        .when(~F.col("table_user_id").eqNullSafe(F.col("log_user_id")), "other_user")
+    )
+    both = table.join(log, keys, "full_outer").withColumn("difference", difference)
+    return both.where("difference is not null").select(*keys, "difference", "table_user_id", "log_user_id")
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what the
 # jobs above return; the tests compare each job with its text.
 
@@ -67,3 +108,30 @@ FROM (
     FROM booking_changes WHERE changed_at <= TIMESTAMP '2026-07-10 00:00:00'
 ) WHERE rn = 1
 """
+
+SLOT_STATE_HISTORY_SQL = """
+WITH changes AS (SELECT DISTINCT change_id, counselor_id, time, user_id, changed_at FROM booking_changes),
+linked AS (
+    SELECT *, row_number() OVER slot AS change_no, lead(changed_at) OVER slot AS held_until
+    FROM changes WINDOW slot AS (PARTITION BY counselor_id, time ORDER BY changed_at, change_id)
+)
+SELECT counselor_id, time, change_no, change_id, user_id, user_id IS NOT NULL AS occupied, changed_at, held_until,
+       date_diff('microsecond', changed_at, held_until) / 1e6 AS held_seconds
+FROM linked
+"""
+
+SLOT_SOURCE_DIFFERENCES_SQL = """
+WITH slots AS (SELECT DISTINCT counselor_id, time, user_id FROM counseling),
+log AS (
+    SELECT counselor_id, time, user_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY counselor_id, time ORDER BY changed_at DESC, change_id DESC) AS rn
+          FROM booking_changes) WHERE rn = 1
+)
+SELECT counselor_id, time, 'only_in_table' AS difference, user_id AS table_user_id, NULL AS log_user_id
+FROM slots ANTI JOIN log USING (counselor_id, time)
+UNION ALL
+SELECT counselor_id, time, 'only_in_log', NULL, user_id FROM log ANTI JOIN slots USING (counselor_id, time)
+UNION ALL
+SELECT s.counselor_id, s.time, 'other_user', s.user_id, l.user_id
+FROM slots s JOIN log l USING (counselor_id, time) WHERE s.user_id IS DISTINCT FROM l.user_id
+"""

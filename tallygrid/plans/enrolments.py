@@ -17,11 +17,15 @@ from tallygrid.functions.labels import temporal_label
 from tallygrid.operators.crosstab import count_pairs, dense_counts, dense_counts_from_pairs, product, strict_pivot
 from tallygrid.operators.grid import blocks, to_grid
 from tallygrid.operators.numbering import number_rows
-from tallygrid.operators.sizing import bounded_broadcast
+from tallygrid.operators.sizing import bounded_broadcast, measure
 from tallygrid.sinks.tables import replace_grid, replace_table
 from tallygrid.sources.database import read_sql
+from tallygrid.sources.ranges import range_number, ranges_of
 from tallygrid.sources.tables import read_table
 
+# The extract reads enrolments in this many ranges of this column.
+EXTRACT_COLUMN, EXTRACT_RANGES = "user_id", 8
+
 
 def _seminars(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "seminars")
@@ -113,7 +117,9 @@ def enrolment_spine_rows(spark: SparkSession, folder: str) -> DataFrame:
     too. The large, skewed enrolments side is never shuffled.
     """
     keys = ["seminar_id", "seminar_number"]
-    spine, n_spine = bounded_broadcast(_spine(spark, folder))
+    spine = _spine(spark, folder)
+    size = measure(spine)[1]
+    spine = bounded_broadcast(spine, size)
     enrolments = _enrolments(spark, folder)
     matched = enrolments.join(
         spine,
@@ -128,10 +134,9 @@ def enrolment_spine_rows(spark: SparkSession, folder: str) -> DataFrame:
         enrolments["user_id"],
         enrolments["enrolled_at"],
     )
-    spine_keys, _ = bounded_broadcast(spine.select(*keys).distinct(), rows=n_spine)
-    present, _ = bounded_broadcast(
-        enrolments.select(*keys).distinct().join(spine_keys, keys, "left_semi"), rows=n_spine
-    )
+    spine_keys = bounded_broadcast(spine.select(*keys).distinct(), size)
+    # The pairs that occur are among the frame's own, so they are never more than those.
+    present = bounded_broadcast(enrolments.select(*keys).distinct().join(spine_keys, keys, "left_semi"), size)
     unmatched = spine.join(present, keys, "left_anti").select(
         "seminar_id",
         "title",
@@ -199,10 +204,10 @@ def enrolment_orphans(spark: SparkSession, folder: str) -> DataFrame:
     a size check, so the enrolments are scanned once and never shuffled.
     """
     enrolments = _enrolments(spark, folder)
-    known_seminars, _ = bounded_broadcast(
+    known_seminars = bounded_broadcast(
         _seminars(spark, folder).select(F.col("id").alias("_tg_sid")).distinct()
     )
-    known_slots, _ = bounded_broadcast(
+    known_slots = bounded_broadcast(
         _slots(spark, folder).select(F.col("seminar_number").alias("_tg_sno")).distinct()
     )
     flagged = enrolments.join(
@@ -286,12 +291,27 @@ def extract_from_database(
 def enrolment_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy the enrolments table into a file snapshot, visible only once complete.
 
-    The source is read in parallel splits (Parquet row groups here;
-    ``sources.read_sql`` gives parallel ranges over a database table) and
-    published as a new version of the snapshot table.
+    Rows are taken by the ranges of ``user_id`` in which ``extract_from_database`` reads the
+    table from a database; files are scanned once, each row meeting the condition of one range.
     """
     enrolments = _enrolments(spark, folder)
-    return replace_table(enrolments, target or f"{run_folder(spark, 'enrolment_extract')}/snapshot", enrolments.schema)
+    ranges = ranges_of(enrolments, EXTRACT_COLUMN, EXTRACT_RANGES)
+    taken = enrolments.where(range_number(ranges).isNotNull())
+    return replace_table(taken, target or f"{run_folder(spark, 'enrolment_extract')}/snapshot", enrolments.schema)
+
+
+def enrolment_extract_ranges(
+    spark: SparkSession, folder: str, column: str = EXTRACT_COLUMN, count: int = EXTRACT_RANGES
+) -> DataFrame:
+    """The ranges in which the extract reads enrolments, with their row counts.
+
+    The counts add up to the rows of the table. Rows without a value are read by the first range.
+    """
+    enrolments = _enrolments(spark, folder)
+    ranges = ranges_of(enrolments, column, count)
+    counts = enrolments.groupBy(range_number(ranges).alias("range_no")).agg(F.count(F.lit(1)).alias("n"))
+    listed = spark.createDataFrame([r[:3] for r in ranges], "range_no int, from_id long, to_id long")
+    return listed.join(counts, "range_no", "left").select("range_no", "from_id", "to_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
 
 
 # Reference SQL (DuckDB, over views named like the tables) stating what the
@@ -383,3 +403,15 @@ FROM counts t JOIN cols c ON c.title = t.title JOIN grid_rows r ON r.starts_at =
 """
 
 ENROLMENT_EXTRACT_SQL = "SELECT user_id, seminar_id, seminar_number, enrolled_at FROM enrolments"
+
+ENROLMENT_EXTRACT_RANGES_SQL = """
+WITH ends AS (SELECT min(user_id)::HUGEINT AS lo, max(user_id)::HUGEINT AS hi FROM enrolments),
+ranges AS (
+    SELECT k AS range_no, lo + ((k - 1) * (hi - lo + 1)) // 8 AS from_id, lo + (k * (hi - lo + 1)) // 8 - 1 AS to_id
+    FROM ends, range(1, 9) AS r(k)
+)
+SELECT range_no::INT AS range_no, from_id::BIGINT AS from_id, to_id::BIGINT AS to_id,
+       (SELECT count(*) FROM enrolments
+        WHERE user_id BETWEEN from_id AND to_id OR (range_no = 1 AND user_id IS NULL)) AS n_rows
+FROM ranges
+"""

@@ -23,7 +23,8 @@ from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.plans.bookings import DEFAULT_CUTOFF, SLOT_STATE_AS_OF_SQL
 from tallygrid.plans.enrolments import ENROLMENT_REPORT_SQL, enrolment_report_cells
-from tallygrid.sinks.tables import overlay_grid, write_rows
+from tallygrid.sinks.sheets import update_sheet
+from tallygrid.sinks.tables import overlay_grid, read_export, replace_export, write_rows
 from tallygrid.sources.tables import read_table
 
 # Block size of a block-wise upload of the large grid.
@@ -41,7 +42,7 @@ def _counseling(spark: SparkSession, folder: str) -> DataFrame:
 
 def slot_rows_of(slots: DataFrame, counselors: DataFrame) -> DataFrame:
     """Slots joined to their counsellor: counselor_id, name, slot (timestamp), time (label), occupied."""
-    dim, _ = bounded_broadcast(counselors.select(F.col("id").alias("_tg_cid"), "name"))
+    dim = bounded_broadcast(counselors.select(F.col("id").alias("_tg_cid"), "name"))
     joined = slots.join(dim, F.col("counselor_id") == F.col("_tg_cid"))
     return joined.select(
         "counselor_id",
@@ -132,7 +133,7 @@ def occupancy_cell_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def counseling_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Slots whose counsellor id is NULL or unknown, which the grid silently drops."""
-    known, _ = bounded_broadcast(_counselors(spark, folder).select("id").distinct())
+    known = bounded_broadcast(_counselors(spark, folder).select("id").distinct())
     slots = _counseling(spark, folder)
     return slots.join(known, slots["counselor_id"] == known["id"], "left_anti")
 
@@ -184,6 +185,19 @@ def occupancy_grid_rows(spark: SparkSession, folder: str, target: str | None = N
     return write_rows(grid_rows(cells, width), target or f"{run_folder(spark, 'occupancy_grid_rows')}/rows")
 
 
+def occupancy_report_rows_upload(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Send the grid row by row: a CSV export at ``target``, one record per grid row, header first.
+
+    The export replaces the earlier one in one step; on a NULL name or a repeated (name, label)
+    pair the job fails and the earlier one stays. Returns the records as readers find them,
+    numbered in file and line order, with blank cells as empty texts.
+    """
+    path = target or f"{run_folder(spark, 'occupancy_rows_upload')}/export"
+    cells, (_, width) = occupancy_report_cells(spark, folder)
+    replace_export(cells, path, width)
+    return read_export(spark, path)
+
+
 def occupancy_grid_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The grid cut into blocks of at most 1,000 rows by 26 columns, each with its A1 range."""
     cells, dims = occupancy_report_cells(spark, folder)
@@ -203,6 +217,25 @@ def occupancy_grid_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime =
     return cells
 
 
+def occupancy_sheet_updates(
+    spark: SparkSession,
+    folder: str,
+    last: dt.datetime = DEFAULT_CUTOFF - dt.timedelta(days=1),
+    now: dt.datetime = DEFAULT_CUTOFF,
+    target: str | None = None,
+) -> DataFrame:
+    """Bring a sheet drawn at ``last`` up to ``now`` and return only the cells that changed.
+
+    All other cells of the sheet at ``target`` stay as they are.
+    """
+    path = target or f"{run_folder(spark, 'occupancy_sheet_updates')}/sheet"
+    changes, counselors = read_table(spark, folder, "booking_changes"), _counselors(spark, folder)
+    for moment in (last, now):
+        cells, dims = grid_as_of_of(changes, counselors, moment)
+        changed = update_sheet(cells, path, dims)
+    return changed
+
+
 def occupancy_overlay(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Today's grid written over the grid of ``cutoff``: new cells win, old cells outside survive."""
     old, _ = grid_as_of_of(read_table(spark, folder, "booking_changes"), _counselors(spark, folder), cutoff)
@@ -315,3 +348,21 @@ SELECT * FROM target
 UNION ALL
 SELECT a.row_no + last_row.m, a.col_no, a.value FROM appended a, last_row
 """
+
+
+def _grid_at_sql(moment: str) -> str:
+    states = SLOT_STATE_AS_OF_SQL.replace("2026-07-10 00:00:00", moment)
+    return occupancy_grid_sql(
+        f"SELECT c.name, CAST(s.time AS VARCHAR) AS time, s.occupied FROM ({states}) s JOIN counselors c ON s.counselor_id = c.id"
+    )
+
+
+OCCUPANCY_SHEET_UPDATES_SQL = f"""
+WITH now_grid AS ({_grid_at_sql("2026-07-10 00:00:00")}), last_grid AS ({_grid_at_sql("2026-07-09 00:00:00")})
+SELECT n.* FROM now_grid n LEFT JOIN last_grid l ON n.row_no = l.row_no AND n.col_no = l.col_no
+WHERE n.value IS DISTINCT FROM l.value
+"""
+
+OCCUPANCY_REPORT_ROWS_UPLOAD_SQL = f"""
+SELECT row_no, list(coalesce(value, '') ORDER BY col_no) AS cells FROM ({OCCUPANCY_REPORT_SQL}) GROUP BY row_no
+"""

@@ -8,13 +8,15 @@ outbox first and delivered from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
 from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.sizing import bounded_broadcast
-from tallygrid.sinks.outbox import message_ids, read_outbox, write_outbox
+from tallygrid.sinks.outbox import deliver_outbox, log_messages, message_ids, read_outbox, write_outbox
 from tallygrid.sources.tables import read_table
 
 # Message texts and button labels the chat users receive, in Russian as sent:
@@ -94,9 +96,9 @@ def reminder_seminar_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """
     users = _users(spark, folder).filter(F.col("seminar").isNotNull())
     seminars = read_table(spark, folder, "seminars").filter(F.col("title").isNotNull())
-    titles, _ = bounded_broadcast(seminars.select(F.col("title").alias("_tg_title")).distinct())
+    titles = bounded_broadcast(seminars.select(F.col("title").alias("_tg_title")).distinct())
     folded = seminars.groupBy(F.lower(F.trim("title")).alias("_tg_key")).agg(F.min("title").alias("near_title"))
-    folded, _ = bounded_broadcast(folded)
+    folded = bounded_broadcast(folded)
     unknown = users.join(titles, users["seminar"] == titles["_tg_title"], "left_anti")
     return unknown.join(folded, F.lower(F.trim("seminar")) == F.col("_tg_key"), "left").select(
         "user_id", "seminar", "near_title"
@@ -113,12 +115,24 @@ def send_campaign(users: DataFrame, outbox: str, campaign: str = DEFAULT_CAMPAIG
 
 
 def seminar_reminders(
-    spark: SparkSession, folder: str, campaign: str = DEFAULT_CAMPAIGN, outbox: str | None = None
+    spark: SparkSession,
+    folder: str,
+    campaign: str = DEFAULT_CAMPAIGN,
+    target: str | None = None,
+    send: Callable[[Iterable[Row]], Iterable[str] | None] = log_messages,
 ) -> DataFrame:
-    """Run the reminder campaign into the outbox and return the campaign's outbox rows."""
-    path = outbox or f"{run_folder(spark, 'seminar_reminders')}/outbox"
-    send_campaign(_users(spark, folder), path, campaign)
-    return read_outbox(spark, path, campaign).drop("batch_id")
+    """Run the reminder campaign: write its messages to the outbox, then deliver them from there.
+
+    ``target`` holds the outbox and the delivery log. ``send`` is the messaging client, called on
+    executors (see ``sinks.deliver_outbox``); by default messages only go to the executors' logs.
+    A rerun adds no message and tries again only those that were not accepted.
+    Returns the campaign's outbox rows.
+    """
+    base = target or run_folder(spark, "seminar_reminders")
+    outbox, log = f"{base}/outbox", f"{base}/deliveries"
+    send_campaign(_users(spark, folder), outbox, campaign)
+    deliver_outbox(spark, outbox, log, send, campaign)
+    return read_outbox(spark, outbox, campaign).drop("batch_id")
 
 
 # Reference SQL (DuckDB, over views named like the tables) stating what the

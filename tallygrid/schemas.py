@@ -64,6 +64,22 @@ BOOKING_CHANGES = T.StructType(
     ]
 )
 
+BOOKING_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+    ]
+)
+
+CHANGE_LATENESS = T.StructType(
+    [
+        T.StructField("delay_hours", T.LongType()),
+        T.StructField("changes", T.LongType()),
+        T.StructField("share", T.DoubleType()),
+    ]
+)
+
 SCHEDULE = T.StructType(
     [
         T.StructField("day", T.StringType()),
@@ -106,6 +122,7 @@ TABLES = {
     "counselors": COUNSELORS,
     "counseling": COUNSELING,
     "booking_changes": BOOKING_CHANGES,
+    "booking_deliveries": BOOKING_DELIVERIES,
 }
 
 SLOT_STATE = T.StructType(

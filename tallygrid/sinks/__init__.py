@@ -1,13 +1,16 @@
 """Sinks: versioned tables with atomic publish, grid targets, outbox, ordered export."""
 
 from tallygrid.sinks.database import replace_database_table
-from tallygrid.sinks.outbox import deliver_outbox, pending_messages, read_delivery_log, read_outbox, write_outbox
+from tallygrid.sinks.outbox import deliver_outbox, log_messages, pending_messages, read_delivery_log, read_outbox, write_outbox
+from tallygrid.sinks.sheets import read_sheet, update_sheet
 from tallygrid.sinks.tables import (
     append_grid,
     export_rows,
     overlay_grid,
     publish,
     read_current,
+    read_export,
+    replace_export,
     replace_grid,
     replace_table,
     write_rows,
@@ -16,12 +19,17 @@ from tallygrid.sinks.tables import (
 __all__ = [
     "append_grid",
     "deliver_outbox",
+    "log_messages",
     "pending_messages",
     "read_delivery_log",
     "export_rows",
     "overlay_grid",
     "publish",
     "read_current",
+    "read_export",
+    "read_sheet",
+    "replace_export",
+    "update_sheet",
     "read_outbox",
     "replace_database_table",
     "replace_grid",

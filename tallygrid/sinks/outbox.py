@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from tallygrid.config import ensure_checkpoint_dir
 from tallygrid.schemas import MESSAGES
 
+_LOGGER = logging.getLogger(__name__)
+
 # Stored layout: path/campaign=<campaign>/batch_id=<batch>/part-*.parquet, so a
 # rerun reads only its own campaign's folders (message ids never collide
 # across campaigns, since the campaign is part of the id).
@@ -141,6 +143,13 @@ def pending_messages(spark: SparkSession, outbox: str, log: str, campaign: str |
     return read_outbox(spark, outbox, campaign).join(accepted, "message_id", "left_anti")
 
 
+def log_messages(messages: Iterable[Row]) -> Iterator[str]:
+    """A sender for dry runs: it names each message in the executor's log and accepts it."""
+    for message in messages:
+        _LOGGER.info("message %s to %s: %s", message["message_id"], message["recipient"], message["text"])
+        yield message["message_id"]
+
+
 def deliver_outbox(
     spark: SparkSession,
     outbox: str,
@@ -150,10 +159,12 @@ def deliver_outbox(
 ) -> int:
     """Try every outbox message that the delivery log at ``log`` does not hold as accepted.
 
-    ``send`` receives message rows on an executor, a batch at a time, and returns
-    the ids of those that were accepted, or None if all were. A refused message
-    stays pending for the next run and stops no other one. If ``send`` raises, its
-    batch counts as refused. Every attempt is logged, by campaign like the outbox.
+    ``send`` receives message rows on an executor, a batch at a time, and returns or
+    yields the ids of those that were accepted, or returns None if all were. A refused
+    message stays pending for the next run and stops no other one. A sender that yields
+    each id as soon as its message is accepted may raise at any point: what it yielded
+    counts as accepted, and the rest of the batch stays pending. Every attempt is logged,
+    by campaign like the outbox.
 
     Returns the number of messages that this run delivered; ``pending_messages``
     lists what is left. Delivery is at least once: a message sent before a crash
@@ -166,13 +177,14 @@ def deliver_outbox(
     def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [Row(**dict(zip(fields, values, strict=True))) for values in batch.itertuples(index=False)]
+            accepted: set[str] = set()
             try:
                 sent = send(iter(rows))
-                accepted = batch["message_id"].isin(set(batch["message_id"] if sent is None else sent))
+                for message_id in batch["message_id"] if sent is None else sent:
+                    accepted.add(message_id)
             except Exception:
-                logging.getLogger(__name__).exception("a batch of %d messages was not delivered", len(rows))
-                accepted = False
-            yield batch[["message_id"]].assign(accepted=accepted, campaign=batch["campaign"])
+                _LOGGER.exception("sending stopped after %d of %d messages", len(accepted), len(rows))
+            yield batch[["message_id"]].assign(accepted=batch["message_id"].isin(accepted), campaign=batch["campaign"])
 
     tries = pending.mapInPandas(attempt, "message_id string, accepted boolean, campaign string")
     stamped = tries.select("message_id", F.current_timestamp().alias("tried_at"), "accepted", "campaign")

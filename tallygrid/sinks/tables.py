@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,24 +68,33 @@ def publish(df: DataFrame, path: str, note: str = "", based_on: str | None = ANY
     refused with ``MovedVersionError``. No lock is held, so writers that commit within the
     same moment can still miss each other.
     """
-    spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    version = new_version()
     df.write.mode("errorifexists").parquet(f"{path}/data/version={version}")
+    _commit(df.sparkSession, path, version, note, based_on)
+    return version
+
+
+def new_version() -> str:
+    """A name for the next version of a table; it sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _commit(spark: SparkSession, path: str, version: str, note: str = "", based_on: str | None = ANY_VERSION) -> None:
     if based_on != ANY_VERSION and current_version(spark, path) != based_on:
         raise MovedVersionError(f"{path} has a newer version than {based_on}; read it again and repeat the write")
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], COMMITS
     )
     record.coalesce(1).write.mode("append").parquet(f"{path}/commits")
-    return version
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of the current version of the table at ``path`` (empty for a new table)."""
-    return _read_version(spark, path, current_version(spark, path), schema)
+    return read_version(spark, path, current_version(spark, path), schema)
 
 
-def _read_version(spark: SparkSession, path: str, version: str | None, schema: T.StructType) -> DataFrame:
+def read_version(spark: SparkSession, path: str, version: str | None, schema: T.StructType | str) -> DataFrame:
+    """The rows of one version of the table at ``path`` (none if ``version`` is None)."""
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/data/version={version}")
@@ -119,7 +128,7 @@ def overlay_grid(cells: DataFrame, path: str, dims: tuple[int, int] | None = Non
     """
     spark = cells.sparkSession
     base = current_version(spark, path)
-    old = _read_version(spark, path, base, CELLS)
+    old = read_version(spark, path, base, CELLS)
     return replace_table(overlay(old, cells, dims), path, CELLS, base)
 
 
@@ -130,7 +139,7 @@ def append_grid(cells: DataFrame, path: str) -> DataFrame:
     """
     spark = cells.sparkSession
     base = current_version(spark, path)
-    old = _read_version(spark, path, base, CELLS)
+    old = read_version(spark, path, base, CELLS)
     return replace_table(append_rows(old, cells), path, CELLS, base)
 
 
@@ -168,3 +177,33 @@ def export_rows(cells: DataFrame, path: str, width: int | None = None) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def replace_export(cells: DataFrame, path: str, width: int | None = None) -> None:
+    """Replace the CSV export at ``path`` with a grid, one record per grid row, in row order.
+
+    Readers see the earlier export until the new one is complete; if writing fails, it stays.
+    """
+    version = new_version()
+    export_rows(cells, f"{path}/data/version={version}", width)
+    _commit(cells.sparkSession, path, version)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The current CSV export at ``path`` as ``(row_no, cells)``, blanks as empty texts.
+
+    Records are numbered in the order in which a plain reader meets them: file by file in name
+    order, each from top to bottom. A record may span lines, so a file is read by one task; only
+    the number of records per file is brought together.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], "row_no long, cells array<string>")
+    reader = spark.read.option("multiLine", True).option("escape", '"').option("maxColumns", 1 << 20)
+    records = reader.csv(f"{path}/data/version={version}")
+    fields = F.array(*[F.coalesce(c, F.lit("")) for c in records.columns])
+    placed = records.select(fields.alias("cells"), F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at"))
+    files = placed.groupBy("file").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+    starts = files.select("file", (before - F.col("first") + 1).alias("shift"))
+    return placed.join(F.broadcast(starts), "file").select((F.col("at") + F.col("shift")).cast("long").alias("row_no"), "cells")

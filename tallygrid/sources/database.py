@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.sources.ranges import split_ranges
+
 
 def read_sql(
     spark: SparkSession,
@@ -23,14 +26,14 @@ def read_sql(
 
     With ``partition_column`` (a numeric, date or timestamp column) the read is
     split into ``num_partitions`` ranges that run in parallel. The bounds come
-    from one ``min``/``max`` query pushed to the database; Spark's range split
-    puts values below the first bound and NULLs in the first range and values
-    above the last bound in the last range, so no row is lost or read twice.
+    from one ``min``/``max`` query pushed to the database, and each range is one
+    query with its own condition (``sources.ranges``): together they read every
+    row once, rows with a NULL in that column included.
     Joins and counts written into ``query`` run in the database, which suits
     aggregations that shrink the data before it crosses the network.
     """
     query = query.strip().rstrip(";").rstrip()
-    is_query = query.lower().startswith(("select", "with", "("))
+    is_query = re.match(r"\(|(select|with)\b", query, re.IGNORECASE) is not None
     if url is None:
         return spark.sql(query if is_query else f"SELECT * FROM {query}")
     options = dict(properties or {})
@@ -46,16 +49,5 @@ def read_sql(
         .load()
         .first()
     )
-    if bounds is None or bounds["lo"] is None:
-        return reader.option("dbtable", source).load()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo == hi:
-        return reader.option("dbtable", source).load()
-    return (
-        reader.option("dbtable", source)
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(lo))
-        .option("upperBound", str(hi))
-        .option("numPartitions", str(num_partitions))
-        .load()
-    )
+    ranges = split_ranges(partition_column, bounds["lo"], bounds["hi"], num_partitions)
+    return spark.read.jdbc(url, source, predicates=[r.condition for r in ranges], properties={**options, "fetchsize": str(fetch_size)})

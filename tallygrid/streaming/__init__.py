@@ -8,7 +8,12 @@ minutes, and a trigger missed while a batch runs is skipped, not caught up.
 """
 
 from tallygrid.streaming.ingest import ingest_changes, ingest_files
-from tallygrid.streaming.refresh import refresh_enrolment_counts, refresh_enrolment_report, refresh_occupancy_report
+from tallygrid.streaming.refresh import (
+    measure_change_lateness,
+    refresh_enrolment_counts,
+    refresh_enrolment_report,
+    refresh_occupancy_report,
+)
 from tallygrid.streaming.state import maintain_slot_state
 from tallygrid.streaming.runner import AVAILABLE_NOW, EVERY_FIVE_MINUTES, run
 
@@ -18,6 +23,7 @@ __all__ = [
     "ingest_changes",
     "ingest_files",
     "maintain_slot_state",
+    "measure_change_lateness",
     "refresh_enrolment_counts",
     "refresh_enrolment_report",
     "refresh_occupancy_report",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallygrid.operators.crosstab import GridConflictError
-from tallygrid.plans import bookings, enrolments, occupancy, reminders, schedule
+from tallygrid.plans import attendees, bookings, enrolments, occupancy, reminders, schedule
 from tests.conftest import assert_same
 
 CASES = [
@@ -36,6 +36,13 @@ CASES = [
     (bookings.booking_change_dedup, bookings.BOOKING_CHANGE_DEDUP_SQL),
     (bookings.slot_state_latest, bookings.SLOT_STATE_LATEST_SQL),
     (bookings.slot_state_as_of, bookings.SLOT_STATE_AS_OF_SQL),
+    (bookings.slot_state_history, bookings.SLOT_STATE_HISTORY_SQL),
+    (bookings.slot_source_differences, bookings.SLOT_SOURCE_DIFFERENCES_SQL),
+    (attendees.attendee_agenda, attendees.ATTENDEE_AGENDA_SQL),
+    (attendees.attendee_clashes, attendees.ATTENDEE_CLASHES_SQL),
+    (enrolments.enrolment_extract_ranges, enrolments.ENROLMENT_EXTRACT_RANGES_SQL),
+    (occupancy.occupancy_report_rows_upload, occupancy.OCCUPANCY_REPORT_ROWS_UPLOAD_SQL),
+    (occupancy.occupancy_sheet_updates, occupancy.OCCUPANCY_SHEET_UPDATES_SQL),
     (reminders.reminder_payloads, reminders.REMINDER_PAYLOADS_SQL),
     (reminders.reminder_variant_counts, reminders.REMINDER_VARIANT_COUNTS_SQL),
     (reminders.reminder_seminar_mismatches, reminders.REMINDER_SEMINAR_MISMATCHES_SQL),
@@ -47,6 +54,8 @@ FAILS_ON_NULL_NAMES = {
     "occupancy_report",
     "occupancy_grid_as_of",
     "occupancy_overlay",
+    "occupancy_report_rows_upload",
+    "occupancy_sheet_updates",
     "grid_append",
 }
 

@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.changelog import dedup_changes, latest_state
 from tallygrid.operators.crosstab import count_pairs, product
+from tallygrid.config import ROWS_PER_RANGE_KEY
 from tallygrid.operators.numbering import number_rows
 from tallygrid.plans.enrolments import counts_of
 from tallygrid.schemas import BOOKING_CHANGES, ENROLMENTS, SEMINAR_NUMBERS, SEMINARS
 
 
-def test_number_rows_single_task_and_distributed_agree(spark):
+def test_rows_are_numbered_across_ranges(spark):
     rng = random.Random(7)
     data = [(rng.choice(["b", "a", "c", None]), rng.randint(0, 50)) for _ in range(3000)]
     df = spark.createDataFrame(data, "k string, v int").repartition(5)
     order = [F.col("k").asc_nulls_last(), F.col("v")]
     expected = sorted(data, key=lambda r: (r[0] is None, r[0] or "", r[1]))
-    for bound in (10_000, 0):
-        numbered, n = number_rows(df, order, rows=None, max_single_task_rows=bound)
+    for size in ("1000000", "70"):
+        spark.conf.set(ROWS_PER_RANGE_KEY, size)
+        numbered, n = number_rows(df, order)
+        spark.conf.unset(ROWS_PER_RANGE_KEY)
         got = sorted(((r["pos"], r["k"], r["v"]) for r in numbered.collect()))
         assert n == len(data)
         assert [p for p, _, _ in got] == list(range(1, len(data) + 1))

@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from tallygrid.config import SINGLE_TASK_ROWS_KEY
+from tallygrid.config import ROWS_PER_RANGE_KEY
+from tallygrid.operators.numbering import RANGE, in_ranges
 from tallygrid.plans import bookings, enrolments, occupancy, reminders
 
 JOBS = [
@@ -49,19 +50,12 @@ def test_enrolment_rows_are_never_shuffled(spark, small):
     assert "SortMergeJoin" not in text
 
 
-SORTED_JOBS = [
-    occupancy.occupancy_rows_ordered,
-    occupancy.counselor_axis_positions,
-    occupancy.occupancy_time_axis,
-    enrolments.enrolment_counts_ordered,
-]
-
-
-@pytest.mark.parametrize("job", SORTED_JOBS, ids=[j.__name__ for j in SORTED_JOBS])
-def test_no_single_partition_window_beyond_the_bound(spark, small, job):
-    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
+def test_ordering_leaves_no_task_with_most_rows(spark):
+    spark.conf.set(ROWS_PER_RANGE_KEY, "100")
     try:
-        text = plan_text(job(spark, small))
+        busy = spark.range(3000).selectExpr("if(id % 3 > 0, 7, id) AS slot", "id AS change")
+        ranges = in_ranges(busy, ["slot", "change"])[0].groupBy(RANGE).count().collect()
     finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_KEY)
-    assert "SinglePartition" not in text
+        spark.conf.unset(ROWS_PER_RANGE_KEY)
+    assert len(ranges) > 20
+    assert max(r["count"] for r in ranges) < 400

@@ -1,16 +1,15 @@
 """Whole jobs through their large-data paths, forced on the small tables.
 
-With both bounds at zero no side is broadcast by the size checks and every
-numbering is distributed over range partitions with checkpointed offsets;
-the results must not change.
+No side is broadcast by the size checks, and rows are put in order in many small
+ranges instead of one; the results must not change.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from tallygrid.config import BROADCAST_ROWS_KEY, SINGLE_TASK_ROWS_KEY
-from tallygrid.plans import enrolments, occupancy
+from tallygrid.config import BROADCAST_BYTES_KEY, ROWS_PER_RANGE_KEY
+from tallygrid.plans import bookings, enrolments, occupancy
 from tests.conftest import assert_same
 
 CASES = [
@@ -24,17 +23,18 @@ CASES = [
     (occupancy.counselor_axis_positions, occupancy.COUNSELOR_AXIS_POSITIONS_SQL),
     (occupancy.occupancy_report, occupancy.OCCUPANCY_REPORT_SQL),
     (occupancy.occupancy_overlay, occupancy.OCCUPANCY_OVERLAY_SQL),
+    (bookings.slot_state_history, bookings.SLOT_STATE_HISTORY_SQL),
     (occupancy.counseling_orphans, occupancy.COUNSELING_ORPHANS_SQL),
 ]
 
 
 @pytest.fixture()
 def no_shortcuts(spark):
-    spark.conf.set(BROADCAST_ROWS_KEY, "0")
-    spark.conf.set(SINGLE_TASK_ROWS_KEY, "0")
+    spark.conf.set(BROADCAST_BYTES_KEY, "0")
+    spark.conf.set(ROWS_PER_RANGE_KEY, "1000")
     yield spark
-    spark.conf.unset(BROADCAST_ROWS_KEY)
-    spark.conf.unset(SINGLE_TASK_ROWS_KEY)
+    spark.conf.unset(BROADCAST_BYTES_KEY)
+    spark.conf.unset(ROWS_PER_RANGE_KEY)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

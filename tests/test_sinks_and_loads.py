@@ -15,12 +15,13 @@ from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.crosstab import GridConflictError
 from tallygrid.operators.grid import to_grid
 from tallygrid.plans.enrolments import enrolment_report
-from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, send_campaign
+from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, seminar_reminders, send_campaign
 from tallygrid.plans.schedule import load_schedule
 from tallygrid.schemas import CELLS, ENROLMENTS, MESSAGES, SCHEDULE, SEMINAR_NUMBERS, SEMINARS, USERS
 from tallygrid.sinks import outbox, tables
 from tallygrid.sinks.database import swap_statement
 from tallygrid.sinks.outbox import deliver_outbox, message_ids, read_outbox, write_outbox
+from tallygrid.sinks.sheets import read_sheet, update_sheet
 from tallygrid.sinks.tables import (
     MovedVersionError,
     append_grid,
@@ -28,10 +29,13 @@ from tallygrid.sinks.tables import (
     export_rows,
     overlay_grid,
     read_current,
+    read_export,
+    replace_export,
     replace_grid,
     replace_table,
 )
 from tallygrid.sources.database import read_sql
+from tallygrid.sources.ranges import ranges_of, split_ranges
 from tallygrid.sources.sheets import MissingHeaderError, map_headers, read_sheet_export
 
 # A made-up schedule sheet export: headers in another order, an extra column,
@@ -324,3 +328,98 @@ def test_an_update_of_a_sheet_that_moved_is_refused(spark, scratch, monkeypatch)
     assert {(r.col_no, r.value) for r in read_current(spark, sheet, CELLS).collect()} == {(1, "other"), (2, "b")}
     overlay_grid(cells([(1, 1, "mine")]), sheet)
     assert {(r.col_no, r.value) for r in read_current(spark, sheet, CELLS).collect()} == {(1, "mine"), (2, "b")}
+
+
+def test_a_sender_that_fails_halfway_repeats_no_accepted_message(spark, scratch):
+    box, log, sent_dir = (os.path.join(scratch, x) for x in ("outbox", "log", "sent"))
+    os.makedirs(sent_dir)
+    buttons = MESSAGES["buttons"].dataType.simpleString()
+    rows = spark.range(40).selectExpr("id AS recipient", "'v' AS variant", "'text' AS text", f"CAST(NULL AS {buttons}) AS buttons")
+    write_outbox(message_ids(rows.coalesce(1), "c"), box, "c")
+
+    def send(messages):
+        for n, message in enumerate(messages):
+            if n == 5:
+                raise ConnectionError("made-up failure of the messaging service")
+            with open(os.path.join(sent_dir, message["message_id"]), "a", encoding="utf-8") as handle:
+                handle.write("x")
+            yield message["message_id"]
+
+    delivered = 0
+    while delivered < 40:
+        now = deliver_outbox(spark, box, log, send, "c")
+        assert now > 0
+        delivered += now
+        assert outbox.pending_messages(spark, box, log, "c").count() == 40 - delivered
+    assert [open(os.path.join(sent_dir, f), encoding="utf-8").read() for f in os.listdir(sent_dir)] == ["x"] * 40
+
+
+def test_reminders_are_delivered_once(spark, small, scratch):
+    first = seminar_reminders(spark, small, target=scratch).count()
+    assert outbox.pending_messages(spark, f"{scratch}/outbox", f"{scratch}/deliveries").count() == 0
+    assert seminar_reminders(spark, small, target=scratch).count() == first
+    assert outbox.read_delivery_log(spark, f"{scratch}/deliveries").count() == first
+
+
+def test_ranges_read_every_row_once(spark):
+    day = dt.datetime(2026, 7, 17)
+    cases = [
+        ("v long", [(5,), (5,), (None,), (9,), (-4,), (2**62,)]),
+        ("v long", [(7,), (None,)]),
+        ("v long", [(None,), (None,)]),
+        ("v timestamp_ntz", [(day,), (None,), (day + dt.timedelta(microseconds=3),), (day + dt.timedelta(days=3),)]),
+        ("v date", [(day.date(),), (None,), (dt.date(2026, 8, 1),)]),
+    ]
+    for schema, rows in cases:
+        df = spark.createDataFrame(rows, schema)
+        ranges = ranges_of(df, "v", 8)
+        read = [[r[0] for r in df.where(part.condition).collect()] for part in ranges]
+        assert sorted(map(str, sum(read, []))) == sorted(str(r[0]) for r in rows)
+        assert read[0].count(None) == sum(r[0] is None for r in rows)
+        for part, values in zip(ranges, read, strict=True):
+            assert all(part.first <= v <= part.last for v in values if v is not None)
+    assert [r.condition for r in split_ranges("id", 0, 9, 2)] == ["(id < 5 OR id IS NULL)", "id >= 5"]
+
+
+def test_a_table_whose_name_begins_like_a_query_is_a_table(spark):
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("withdrawals")
+    assert read_sql(spark, None, "withdrawals").count() == 1
+
+
+def test_export_keeps_order_and_odd_names_and_replaces_the_earlier_one(spark, scratch):
+    names = ["a, b", 'say "hi"', "two\nlines", "carriage\rreturn", " blanks ", "\u0416", "'", "#no comment", "\\", ""]
+    names += [f"n{i:04d}" for i in range(300)]
+    long = spark.createDataFrame([(n, c, c == "x") for n in names for c in ("x", "y")] , "name string, time string, v boolean")
+    cells, (rows, width) = to_grid(long, "name", "time", "v")
+    export = os.path.join(scratch, "export")
+    replace_export(cells.repartition(5), export, width)
+    got = [r["cells"] for r in read_export(spark, export).orderBy("row_no").collect()]
+    assert got == [["✝️", "x", "y"]] + [[n, "true", "false"] for n in sorted(names)]
+    assert [r[0] for r in read_export(spark, export).select("row_no").orderBy("row_no").collect()] == list(range(1, rows + 1))
+    broken = cells.withColumn("value", F.when(F.col("row_no") == 9, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_export(broken, export, width)
+    assert read_export(spark, export).count() == rows
+    replace_export(spark.createDataFrame([(1, 1, "only"), (1, 2, None)], CELLS), export)
+    assert [tuple(r) for r in read_export(spark, export).collect()] == [(1, ["only", ""])]
+
+
+def test_a_sheet_update_writes_only_the_blocks_it_touches(spark, scratch):
+    sheet, plain = os.path.join(scratch, "sheet"), os.path.join(scratch, "plain")
+    grid = spark.range(1, 5001).selectExpr("id AS row_no", "explode(array(1, 2)) AS col_no", "concat(id, '-', col_no) AS value")
+    changes = [(4500, 2, "new"), (4501, 1, None)]
+    for number, edits in enumerate([[], changes, []]):
+        at = {(r, c): v for r, c, v in edits}
+        value = F.col("value")
+        for (r, c), v in at.items():
+            value = F.when((F.col("row_no") == r) & (F.col("col_no") == c), F.lit(v)).otherwise(value)
+        new = grid.withColumn("value", value)
+        changed = update_sheet(new, sheet)
+        overlay_grid(new, plain)
+        assert changed.count() == [10_000, 2, 2][number]
+        assert sorted(map(str, read_sheet(spark, sheet).collect())) == sorted(map(str, read_current(spark, plain, CELLS).collect()))
+    written = spark.read.parquet(f"{sheet}/blocks").groupBy("version").count().orderBy("version").collect()
+    assert [r["count"] for r in written] == [10_000, 2000, 2000]
+    small = spark.createDataFrame([(1, 1, "corner")], CELLS)
+    assert [tuple(r) for r in update_sheet(small, sheet).collect()] == [(1, 1, "corner")]
+    assert read_sheet(spark, sheet).count() == 10_000
