@@ -3,28 +3,31 @@
 Every byte that lies in a 50-byte string which also starts in a document with a
 smaller id is removed. Texts are UTF-8 bytes and matches never cross documents.
 
-Documents are dealt by id into shards of bounded size. The shards find their common
-strings in two exchanges of sorted keys, which are cut by binary search into key
-ranges. Each range is merged by a task of its own:
+Documents are dealt by id into shards of bounded size, which find their common
+strings in two exchanges:
 
 1. Every 50-byte string has an anchor, the smallest hash among its 20-byte
    substrings. Equal strings have equal anchors, and neighbouring strings mostly
    share theirs, so a shard offers about one key per 16 bytes. Strings whose anchor
    occurs in one document only can't repeat and are left out from here on.
-2. Over the remaining stretches each shard builds suffix arrays, one for every run of
-   texts of bounded size. Neighbours in them that share 50 bytes are one string. Each
-   distinct string of the shard is offered with the smallest id that has it, and the
-   ranges return those that occur elsewhere.
-
-A passage in very many documents is one key per shard, however often it occurs.
-Exact copies of a text are found by their digest first and take no part in either
-exchange. Strings are compared between shards by 64-bit hashes.
+2. Neighbouring strings with one anchor form a stretch of text of at most 80 bytes. Each
+   distinct stretch of a shard travels as one row, with the smallest id that has it, to
+   the task that owns its anchor. There, stretches from all shards are put into suffix
+   arrays of bounded size. Neighbours in an array that share 50 bytes are one string, and the
+   sorted strings of several arrays are merged by binary search. So the texts themselves
+   decide what is equal. Shards learn which of their strings an earlier document has.
+
+A passage in very many documents is one row per shard, however often it occurs. An anchor
+that stands in very many different surroundings would bring them all to one task; its strings
+travel one by one instead, dealt by their own hashes. Exact copies of a text are found by
+their digest first and take no part in either exchange.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,199 +46,318 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 20
 SHARD_BYTES = 8 << 20
 
+# Shards whose anchors one task compares.
+SHARDS_PER_RANGE = 4
+
+# Text that one suffix array covers.
+ARRAY_BYTES = 2 << 20
+
+# An anchor is crowded if one shard has it in more places than the first number, or if more
+# shards than the second have it. So at most their product of stretches share a task by anchor.
+CROWD_PLACES, CROWD_SHARDS = 100, 1000
+
 # Rows without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
 
-MESSAGE_SCHEMA = "part int, shard int, keys binary, ids binary"
-_MESSAGE = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary())])
+# Strings that have one place of their anchor in common.
+_SPAN = MIN_BYTES - ANCHOR_BYTES + 1
+
+_KEYS = "part int, shard int, keys binary"
+_KEYS_SCHEMA = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary())])
+_STRETCH = "part int, shard int, item int, stretch binary, least long, several boolean"
+_STRETCH_SCHEMA = pa.schema(
+    [("part", pa.int32()), ("shard", pa.int32()), ("item", pa.int32()), ("stretch", pa.binary()), ("least", pa.int64()), ("several", pa.bool_())]
+)
+_OWNED = "shard int, item int, first int, last int, owner long"
+_SEVERAL, _CROWDED = np.uint64(1), np.uint64(2)
+
+
+class Ranges(NamedTuple):
+    """Anchors cut to 32 bits within each of a power of two of ranges; the lowest two are marks."""
+
+    bits: int
+
+    @property
+    def shift(self) -> np.uint64:
+        return np.uint64(32 - self.bits)
+
+    def cut(self, anchors: np.ndarray) -> np.ndarray:
+        return (anchors >> self.shift) & ~np.uint64(3)
 
 
 def _anchors(data: np.ndarray) -> np.ndarray:
     """For each 50-byte string its anchor: the smallest hash of a 20-byte substring."""
     low = text.window_hashes(data, ANCHOR_BYTES)
-    width, span = 1, MIN_BYTES - ANCHOR_BYTES + 1
-    while width * 2 <= span:
+    width = 1
+    while width * 2 <= _SPAN:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
-    rest = span - width
+    rest = _SPAN - width
     return text.mix(np.minimum(low[:-rest], low[rest:]) if rest else low)
 
 
-def _starts(bounds: np.ndarray, n: int) -> np.ndarray:
-    """Which of the ``n - 49`` strings lie within one text."""
+def _starts(bounds: np.ndarray, n: int, skipped: np.ndarray) -> np.ndarray:
+    """Which of the ``n - 49`` strings lie within one text that is not ``skipped``."""
     inside = np.ones(max(0, n - MIN_BYTES + 1), bool)
     for end in bounds[1:-1]:
         inside[max(0, end - MIN_BYTES + 1) : end] = False
+    for i in np.flatnonzero(skipped):
+        inside[bounds[i] : bounds[i + 1]] = False
     return inside
 
 
-def _keys(messages: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(b for b in messages["keys"].to_pylist() if b), np.uint64)
+class Slice(NamedTuple):
+    """A few megabytes of a shard: its rows, their ids, bytes and bounds, and the strings to compare."""
 
+    rows: pa.Table
+    ids: np.ndarray
+    data: np.ndarray
+    bounds: np.ndarray
+    copies: np.ndarray
+    inside: np.ndarray
 
-def _dealt(shard: int, keys: np.ndarray, ids: np.ndarray, parts: int) -> pa.Table:
-    """Sorted keys cut into equal key ranges, one message for each range."""
-    edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
-    bounds = np.r_[0, np.searchsorted(keys, edges), len(keys)]
-    some = np.flatnonzero(np.diff(bounds))
-    blobs = text.binaries(keys, bounds).take(pa.array(some))
-    named = pa.array([text.byte_planes(ids[bounds[i] : bounds[i + 1]]) if len(ids) else None for i in some], pa.binary())
-    return pa.table([pa.array(some.astype(np.int32)), pa.array(np.full(len(some), shard, np.int32)), blobs, named], schema=_MESSAGE)
+    def owners(self, at: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.bounds, at, "right") - 1]
 
 
-def _slices(texts: pa.Table, copies: set[int]):
-    """Ids, bytes and bounds of the shard's texts, a few megabytes at a time, exact copies left out."""
-    for rows in text.text_slices(texts):
+def _slices(texts: pa.Table, messages: pa.Table) -> Iterator[Slice]:
+    """The shard's texts in an order that is the same in every exchange."""
+    copies = set(messages["copy_id"].drop_null().to_pylist())
+    for rows in text.text_slices(texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])):
         ids = rows["doc_id"].fill_null(NO_ID).to_numpy()
-        own = np.array([i not in copies for i in ids.tolist()], bool)
-        rows = rows.filter(pa.array(own))
+        skipped = np.array([i in copies for i in ids.tolist()], bool)
         data, bounds = text.byte_view(rows["text"])
-        if len(data) >= MIN_BYTES:
-            yield ids[own], data, bounds
-
+        yield Slice(rows, ids, data, bounds, skipped, _starts(bounds, len(data), skipped))
 
-def _copies(messages: pa.Table) -> set[int]:
-    return set(messages["copy_id"].drop_null().to_pylist())
 
-
-def _offer_anchors(parts: int) -> Callable:
+def _offer_anchors(ranges: Ranges) -> Callable:
     def offer(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
-        """Each anchor of the shard once; its lowest bit says that several documents have it."""
+        """Each anchor of the shard once, marked if several documents or very many places have it."""
         found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for ids, data, bounds in _slices(texts, _copies(messages)):
-            anchors, inside = _anchors(data), _starts(bounds, len(data))
-            at = np.flatnonzero(inside & np.r_[True, (anchors[1:] != anchors[:-1]) | ~inside[:-1]])
-            found.append(anchors[at] & ~np.uint64(1))
-            owners.append(ids[np.searchsorted(bounds, at, "right") - 1])
+        for part in _slices(texts, messages):
+            if part.inside.any():
+                anchors = ranges.cut(_anchors(part.data))
+                at = np.flatnonzero(part.inside & np.r_[True, (anchors[1:] != anchors[:-1]) | ~part.inside[:-1]])
+                found.append(anchors[at])
+                owners.append(part.owners(at))
         keys, owner = np.concatenate(found), np.concatenate(owners)
+        if not len(keys):
+            return _KEYS_SCHEMA.empty_table()
         order = np.argsort(keys)
         keys, owner = keys[order], owner[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-        several = (np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)) if len(first) else np.empty(0, bool)
-        return _dealt(key[0].as_py(), keys[first] | several, np.empty(0, np.int64), parts)
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first)
+        crowded = np.diff(np.r_[first, len(keys)]) > CROWD_PLACES
+        keys = keys[first] | several * _SEVERAL | crowded * _CROWDED
+        edges = np.arange(1, 1 << ranges.bits, dtype=np.uint64) << np.uint64(32)
+        bounds = np.r_[0, np.searchsorted(keys, edges), len(keys)]
+        some = np.flatnonzero(np.diff(bounds))
+        blobs = text.binaries(keys.astype(np.uint32), bounds).take(pa.array(some))
+        return pa.table([pa.array(some.astype(np.int32)), pa.array(np.full(len(some), key[0].as_py(), np.int32)), blobs], schema=_KEYS_SCHEMA)
 
     return offer
 
 
 def _share_anchors(messages: pa.Table) -> pa.Table:
-    """Return to each shard those of its anchors that occur in several documents."""
-    offered = [np.frombuffer(b, np.uint64) for b in messages["keys"].to_pylist()]
+    """Return to each shard those of its anchors that occur in several documents, with the mark of crowded ones."""
+    offered = [np.frombuffer(b, np.uint32) for b in messages["keys"].to_pylist()]
     every = np.sort(np.concatenate(offered))
-    plain = every & ~np.uint64(1)
-    twice = np.r_[plain[1:] == plain[:-1], False] | ((every & np.uint64(1)) > 0)
-    common = np.unique(plain[twice])
+    plain = every & ~np.uint32(3)
+    first = np.flatnonzero(np.r_[True, plain[1:] != plain[:-1]])
+    marks = np.bitwise_or.reduceat(every, first) & np.uint32(3)
+    shards = np.diff(np.r_[first, len(every)])
+    crowded = ((marks & np.uint32(2)) > 0) | (shards > CROWD_SHARDS)
+    common = (shards > 1) | ((marks & np.uint32(1)) > 0)
+    keys, crowded = plain[first][common], crowded[common]
     answers = []
-    for keys in offered:
-        keys = keys & ~np.uint64(1)
-        place = np.searchsorted(common, keys)
-        answers.append(keys[common[np.minimum(place, len(common) - 1)] == keys].tobytes() if len(common) else b"")
-    return pa.table([messages["part"], messages["shard"], pa.array(answers, pa.binary()), pa.nulls(len(answers), pa.binary())], schema=_MESSAGE)
-
-
-def _distinct_strings(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Key, smallest and largest id of each distinct 50-byte string that begins at ``starts``."""
-    covered = np.zeros(len(data) + 1, np.int32)
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, starts + MIN_BYTES, -1)
-    taken = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
-    stretch = data[taken]
-    at = np.searchsorted(taken, starts)
-    wanted, owners = np.zeros(len(stretch), bool), np.zeros(len(stretch), np.int64)
-    wanted[at], owners[at] = True, ids[np.searchsorted(bounds, starts, "right") - 1]
-    order = suffix_array(stretch, MIN_BYTES)
-    group = np.cumsum(common_prefixes(stretch, order, MIN_BYTES) < MIN_BYTES)
-    begins = wanted[order]
-    order, group = order[begins], group[begins]
-    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-    owner = owners[order]
-    keys = text.window_hashes(stretch, MIN_BYTES)[order[first]]
-    return keys, np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
-
-
-def _offer_strings(parts: int) -> Callable:
+    for own in offered:
+        own = own & ~np.uint32(3)
+        place = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
+        known = np.flatnonzero(keys[place] == own) if len(keys) else np.empty(0, np.int64)
+        answers.append((own[known] | crowded[place[known]] * np.uint32(2)).tobytes())
+    return pa.table([messages["part"], messages["shard"], pa.array(answers, pa.binary())], schema=_KEYS_SCHEMA)
+
+
+class Stretches(NamedTuple):
+    """Stretches of a slice: where each begins, how many strings it holds, and its routing hash."""
+
+    begin: np.ndarray
+    strings: np.ndarray
+    route: np.ndarray
+
+
+def _stretches(part: Slice, shared: np.ndarray, ranges: Ranges) -> Stretches:
+    """Neighbouring strings of a slice whose one anchor is shared; strings of crowded anchors stand alone."""
+    anchors = _anchors(part.data) if part.inside.any() else np.empty(0, np.uint64)
+    # Shifted back up, the keys are spread evenly over 64 bits again.
+    keys = ranges.cut(anchors) << ranges.shift
+    wanted = (shared & ~np.uint64(3)) << ranges.shift
+    starts = np.flatnonzero(part.inside & text.member(keys, wanted)) if len(keys) else np.empty(0, np.int64)
+    if not len(starts):
+        return Stretches(starts, starts, np.empty(0, np.uint64))
+    route = keys[starts]
+    alone = (shared[np.searchsorted(wanted, route)] & _CROWDED) > 0
+    new = np.r_[True, (starts[1:] != starts[:-1] + 1) | (route[1:] != route[:-1])] | alone
+    run = np.flatnonzero(new)
+    new |= (np.arange(len(starts)) - run[np.cumsum(new) - 1]) % _SPAN == 0
+    first = np.flatnonzero(new)
+    if alone.any():
+        route = np.where(alone, text.window_hashes(part.data, MIN_BYTES)[starts], route)
+    return Stretches(starts[first], np.diff(np.r_[first, len(starts)]), text.mix(route[first]))
+
+
+def _bytes_of(part: Slice, found: Stretches) -> pa.Array:
+    lengths = found.strings + MIN_BYTES - 1
+    bounds = np.r_[0, np.cumsum(lengths)]
+    at = np.arange(bounds[-1]) + np.repeat(found.begin - bounds[:-1], lengths)
+    return text.binaries(part.data[at], bounds)
+
+
+def _distinct_stretches(parts: list[Slice], messages: pa.Table, ranges: Ranges) -> tuple[list[Stretches], pa.DictionaryArray]:
+    """The shard's stretches, slice by slice, and which of its distinct stretches each one is."""
+    shared = [
+        (np.uint64(part) << np.uint64(32)) | np.frombuffer(keys, np.uint32).astype(np.uint64)
+        for part, keys in sorted(zip(messages["part"].to_pylist(), messages["keys"].to_pylist(), strict=True), key=lambda m: m[0] if m[1] else -1)
+        if keys
+    ]
+    keys = np.concatenate([np.empty(0, np.uint64), *shared])
+    found = [_stretches(part, keys, ranges) for part in parts]
+    texts = pa.chunked_array([_bytes_of(part, own) for part, own in zip(parts, found, strict=True)], pa.binary())
+    return found, texts.combine_chunks().dictionary_encode()
+
+
+def _offer_stretches(ranges: Ranges, tasks: int) -> Callable:
     def offer(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
-        """Each distinct string of the shard that may repeat, with its smallest id."""
-        shared = np.sort(_keys(messages))
-        found = []
-        for ids, data, bounds in _slices(texts, _copies(messages)):
-            anchors = _anchors(data) & ~np.uint64(1)
-            starts = np.flatnonzero(_starts(bounds, len(data)) & text.member(anchors, shared))
-            if len(starts):
-                found.append(_distinct_strings(data, bounds, ids, starts))
-        if not found:
-            return _MESSAGE.empty_table()
-        keys = np.concatenate([keys for keys, _, _ in found]) & ~np.uint64(1)
-        order = np.argsort(keys)
-        keys = keys[order]
-        least = np.concatenate([least for _, least, _ in found])[order]
-        most = np.concatenate([most for _, _, most in found])[order]
-        del found, order
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        least, most = np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)
-        return _dealt(key[0].as_py(), keys[first] | (most > least), least, parts)
+        """Each distinct stretch of the shard that may repeat, with its smallest id."""
+        parts = list(_slices(texts, messages))
+        found, items = _distinct_stretches(parts, messages, ranges)
+        n, item = len(items.dictionary), np.asarray(items.indices)
+        if not n:
+            return _STRETCH_SCHEMA.empty_table()
+        owner = np.concatenate([part.owners(own.begin) for part, own in zip(parts, found, strict=True)])
+        least, most, route = np.full(n, NO_ID), np.full(n, np.iinfo(np.int64).min), np.empty(n, np.uint64)
+        np.minimum.at(least, item, owner)
+        np.maximum.at(most, item, owner)
+        route[item] = np.concatenate([own.route for own in found])
+        to = (route % np.uint64(tasks)).astype(np.int32)
+        shard = np.full(n, key[0].as_py(), np.int32)
+        return pa.table([pa.array(to), pa.array(shard), pa.array(np.arange(n, dtype=np.int32)), items.dictionary, pa.array(least), pa.array(most > least)], schema=_STRETCH_SCHEMA)
 
     return offer
 
 
-def _first_owners(messages: pa.Table) -> pa.Table:
-    """Return to each shard those of its strings that a document other than their first one has too."""
-    offered = [np.frombuffer(b, np.uint64) for b in messages["keys"].to_pylist()]
-    owners = [text.from_planes(b) for b in messages["ids"].to_pylist()]
-    keys, owner = np.concatenate(offered) & ~np.uint64(1), np.concatenate(owners)
-    order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    keys, owner = keys[first], np.minimum.reduceat(owner, first)
-    key_blobs, id_blobs = [], []
-    for own, least in zip(offered, owners, strict=True):
-        overall = owner[np.searchsorted(keys, own & ~np.uint64(1))]
-        repeats = (overall < least) | ((own & np.uint64(1)) > 0)
-        key_blobs.append((own[repeats] & ~np.uint64(1)).tobytes())
-        id_blobs.append(text.byte_planes(overall[repeats]))
-    return pa.table([messages["part"], messages["shard"], pa.array(key_blobs, pa.binary()), pa.array(id_blobs, pa.binary())], schema=_MESSAGE)
-
-
-def _remove(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
-    """Cut the repeated strings out of the shard's texts."""
-    copies = _copies(messages)
-    keys, owner = _keys(messages), np.concatenate([np.empty(0, np.int64), *(text.from_planes(b) for b in messages["ids"].to_pylist() if b)])
-    order = np.argsort(keys)
-    keys, owner = keys[order], owner[order]
-    parts = []
-    for rows in text.text_slices(texts):
-        ids = rows["doc_id"].fill_null(NO_ID).to_numpy()
-        data, bounds = text.byte_view(rows["text"])
-        gone = np.zeros(len(data) + 1, np.int32)
-        if len(data) >= MIN_BYTES and len(keys):
-            strings = text.window_hashes(data, MIN_BYTES) & ~np.uint64(1)
-            at = np.flatnonzero(_starts(bounds, len(data)) & text.member(strings, keys))
-            at = at[owner[np.searchsorted(keys, strings[at])] < ids[np.searchsorted(bounds, at, "right") - 1]]
-            np.add.at(gone, at, 1)
-            np.add.at(gone, at + MIN_BYTES, -1)
-        removed = np.cumsum(gone[:-1]) > 0
-        for i in np.flatnonzero([d in copies for d in ids.tolist()]):
-            if bounds[i + 1] - bounds[i] >= MIN_BYTES:
-                removed[bounds[i] : bounds[i + 1]] = True
-        left = np.r_[0, np.cumsum(~removed)]
-        kept = pc.if_else(pc.is_null(rows["text"]), pa.scalar(None, pa.binary()), text.binaries(data[~removed], left[bounds]))
-        # A run that goes on over the end of a text counts for both texts.
-        opens = removed.copy()
-        opens[1:] &= ~removed[:-1]
-        inner = bounds[:-1][bounds[:-1] < len(data)]
-        opens[inner] = removed[inner]
-        closes = removed.copy()
-        closes[:-1] &= ~removed[1:]
-        last = bounds[1:][bounds[1:] > 0] - 1
-        closes[last] = removed[last]
-        start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        of = np.searchsorted(bounds, start, "right") - 1
-        spans = pa.StructArray.from_arrays([pa.array(start - bounds[of]), pa.array(end - bounds[of])], ["start", "end"])
-        offsets = np.r_[0, np.cumsum(np.bincount(of, minlength=len(rows)))].astype(np.int32)
-        parts.append(pa.table([rows["row"], pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(offsets), spans), kept], ["row", "n_bytes", "removed", "kept"]))
-    return pa.concat_tables(parts)
-
-
-def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+class Strings(NamedTuple):
+    """The strings of one suffix array: where each begins, its number among the distinct ones, and these in order."""
+
+    at: np.ndarray
+    number: np.ndarray
+    distinct: np.ndarray
+    owner: np.ndarray
+
+
+def _sorted_strings(data: np.ndarray, bounds: np.ndarray, least: np.ndarray) -> Strings:
+    """All 50-byte strings of the stretches between ``bounds``, grouped by a suffix array."""
+    order = suffix_array(data, MIN_BYTES)
+    group = np.cumsum(common_prefixes(data, order, MIN_BYTES) < MIN_BYTES)
+    stretch = np.searchsorted(bounds, order, "right") - 1
+    whole = order + MIN_BYTES <= bounds[stretch + 1]
+    order, group, stretch = order[whole], group[whole], stretch[whole]
+    new = np.r_[True, group[1:] != group[:-1]]
+    first = np.flatnonzero(new)
+    windows = np.lib.stride_tricks.sliding_window_view(data, MIN_BYTES)[order[first]]
+    return Strings(order, np.cumsum(new) - 1, np.ascontiguousarray(windows).view(f"V{MIN_BYTES}").ravel().view(f"S{MIN_BYTES}"), np.minimum.reduceat(least[stretch], first))
+
+
+def merged_owners(arrays: list[Strings]) -> list[np.ndarray]:
+    """For the distinct strings of each array the smallest id that any of the arrays has for them."""
+    known, owner = arrays[0].distinct, arrays[0].owner.copy()
+    for other in arrays[1:]:
+        place = np.searchsorted(known, other.distinct)
+        same = known[np.minimum(place, len(known) - 1)] == other.distinct
+        owner[place[same]] = np.minimum(owner[place[same]], other.owner[same])
+        known, owner = np.insert(known, place[~same], other.distinct[~same]), np.insert(owner, place[~same], other.owner[~same])
+    return [owner[np.searchsorted(known, own.distinct)] for own in arrays]
+
+
+def _first_owners(array_bytes: int) -> Callable:
+    def compare(offers: pa.Table) -> pa.Table:
+        """Tell each shard which strings of its stretches a document other than their first one has too."""
+        parts = list(text.text_slices(offers, "stretch", array_bytes))
+        arrays, views = [], []
+        for rows in parts:
+            data, bounds = text.byte_view(rows["stretch"])
+            views.append(bounds)
+            arrays.append(_sorted_strings(data, bounds, np.asarray(rows["least"])))
+        answers = []
+        for rows, bounds, own, owners in zip(parts, views, arrays, merged_owners(arrays), strict=True):
+            overall = np.full(bounds[-1] + 1, NO_ID)
+            overall[own.at] = owners[own.number]
+            at = np.sort(own.at)
+            stretch = np.searchsorted(bounds, at, "right") - 1
+            repeats = (overall[at] < np.asarray(rows["least"])[stretch]) | np.asarray(rows["several"])[stretch]
+            at, stretch = at[repeats], stretch[repeats]
+            new = np.r_[True, (at[1:] != at[:-1] + 1) | (stretch[1:] != stretch[:-1]) | (overall[at[1:]] != overall[at[:-1]])][: len(at)]
+            first = np.flatnonzero(new)
+            last = np.r_[first[1:], len(at)][: len(first)] - 1
+            of = pa.array(stretch[first])
+            begin = bounds[stretch[first]]
+            columns = [rows["shard"].take(of), rows["item"].take(of), pa.array((at[first] - begin).astype(np.int32)), pa.array((at[last] - begin).astype(np.int32)), pa.array(overall[at[first]])]
+            answers.append(pa.table(columns, ["shard", "item", "first", "last", "owner"]))
+        return pa.concat_tables(answers)
+
+    return compare
+
+
+def _remove(ranges: Ranges) -> Callable:
+    def remove(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
+        """Cut the repeated strings out of the shard's texts."""
+        parts = list(_slices(texts, messages))
+        found, items = _distinct_stretches(parts, messages, ranges)
+        owned = messages.filter(pc.is_valid(messages["item"])).sort_by("item")
+        item, first, last, owner = (np.asarray(owned[c]) for c in ("item", "first", "last", "owner"))
+        results, done = [], 0
+        for part, own in zip(parts, found, strict=True):
+            mine = np.asarray(items.indices[done : done + len(own.begin)])
+            done += len(own.begin)
+            low, high = np.searchsorted(item, mine), np.searchsorted(item, mine, "right")
+            times = high - low
+            answer = np.arange(times.sum()) + np.repeat(low - np.r_[0, np.cumsum(times)[:-1]], times) if len(mine) else np.empty(0, np.int64)
+            begin = np.repeat(own.begin, times)
+            earlier = owner[answer] < part.owners(begin)
+            begin, answer = begin[earlier], answer[earlier]
+            gone = np.zeros(len(part.data) + 1, np.int32)
+            np.add.at(gone, begin + first[answer], 1)
+            np.add.at(gone, begin + last[answer] + MIN_BYTES, -1)
+            results.append(_cut(part, np.cumsum(gone[:-1]) > 0))
+        return pa.concat_tables(results)
+
+    return remove
+
+
+def _cut(part: Slice, removed: np.ndarray) -> pa.Table:
+    rows, data, bounds = part.rows, part.data, part.bounds
+    for i in np.flatnonzero(part.copies):
+        if bounds[i + 1] - bounds[i] >= MIN_BYTES:
+            removed[bounds[i] : bounds[i + 1]] = True
+    left = np.r_[0, np.cumsum(~removed)]
+    kept = pc.if_else(pc.is_null(rows["text"]), pa.scalar(None, pa.binary()), text.binaries(data[~removed], left[bounds]))
+    # A run that goes on over the end of a text counts for both texts.
+    opens = removed.copy()
+    opens[1:] &= ~removed[:-1]
+    inner = bounds[:-1][bounds[:-1] < len(data)]
+    opens[inner] = removed[inner]
+    closes = removed.copy()
+    closes[:-1] &= ~removed[1:]
+    last = bounds[1:][bounds[1:] > 0] - 1
+    closes[last] = removed[last]
+    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    of = np.searchsorted(bounds, start, "right") - 1
+    spans = pa.StructArray.from_arrays([pa.array(start - bounds[of]), pa.array(end - bounds[of])], ["start", "end"])
+    offsets = np.r_[0, np.cumsum(np.bincount(of, minlength=len(rows)))].astype(np.int32)
+    return pa.table([rows["row"], pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(offsets), spans), kept], ["row", "n_bytes", "removed", "kept"])
+
+
+def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """``row, n_bytes, removed, kept`` for every row of ``docs(doc_id, text)``.
 
     ``row`` holds all columns but the text. ``removed`` lists the cut runs as ``(start, end)``
@@ -262,21 +384,23 @@ def remove_repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
         .where("copy"),
         "exact_copies",
     )
-    marked = copies.select(shard.alias("shard"), F.col("doc_id").alias("copy_id"), nothing.cast("binary").alias("keys"), nothing.cast("binary").alias("ids"))
+    ranges = Ranges(max(1, math.ceil(shards / SHARDS_PER_RANGE) - 1).bit_length())
     by_shard = texts.withColumn("shard", shard)
+    columns = {"copy_id": "long", "part": "int", "keys": "binary", "item": "int", "first": "int", "last": "int", "owner": "long"}
 
-    def with_copies(messages: DataFrame) -> DataFrame:
-        return marked.union(messages.select("shard", nothing.cast("long"), "keys", "ids"))
+    def message(rows: DataFrame) -> DataFrame:
+        return rows.select("shard", *[(F.col(c) if c in rows.columns else nothing).cast(kind).alias(c) for c, kind in columns.items()])
 
     def on_shards(messages: DataFrame, work: Callable, schema: str | StructType) -> DataFrame:
         return by_shard.groupBy("shard").cogroup(messages.groupBy("shard")).applyInArrow(work, schema)
 
-    anchors = on_shards(marked, _offer_anchors(shards), MESSAGE_SCHEMA)
-    shared = anchors.groupBy("part").applyInArrow(_share_anchors, MESSAGE_SCHEMA)
-    strings = on_shards(with_copies(shared), _offer_strings(shards), MESSAGE_SCHEMA)
-    repeated = strings.groupBy("part").applyInArrow(_first_owners, MESSAGE_SCHEMA)
+    marked = message(copies.select(shard.alias("shard"), F.col("doc_id").alias("copy_id")))
+    anchors = on_shards(marked, _offer_anchors(ranges), _KEYS)
+    shared = marked.union(message(anchors.groupBy("part").applyInArrow(_share_anchors, _KEYS)))
+    stretches = on_shards(shared, _offer_stretches(ranges, shards), _STRETCH)
+    owned = stretches.groupBy("part").applyInArrow(_first_owners(array_bytes), _OWNED)
     found = StructType.fromDDL("n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
-    return on_shards(with_copies(repeated), _remove, StructType([texts.schema["row"], *found.fields]))
+    return on_shards(shared.union(message(owned)), _remove(ranges), StructType([texts.schema["row"], *found.fields]))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
