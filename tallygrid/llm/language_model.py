@@ -9,7 +9,8 @@ final estimates then count all training texts.
 
 Documents are dealt by id into shards of bounded size. Each shard sends its distinct
 words and word pairs, with their counts, to tasks that own a range of the keys; these
-add up the counts of all shards and answer. So the model is never held in one place,
+add up the counts of all shards and answer. Shards send nothing to ranges in which they have
+no key, so there are never more messages than distinct keys. The model is never held in one place,
 and a word that makes up a third of all text is one key per shard.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import text
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 
 # One training text in this many is held back to learn the mixture weights.
 TUNING_SHARE = 10
@@ -54,12 +55,12 @@ _SCORE_SCHEMA = pa.schema(
     + [(name, pa.float64()) for name in ("base_score", "score")]
 )
 
-# Tokens that are scored at a time.
-_BLOCK_TOKENS = 1 << 18
+# The counts that a key may have: in all training texts, and without those held back.
+FINAL, KEPT = 0, 1
 
 
 class Tokens(NamedTuple):
-    """All tokens of a shard in text order; every text is closed by an end token."""
+    """The tokens of a slice of a shard in text order; every text is closed by an end token."""
 
     text: np.ndarray
     word: np.ndarray
@@ -67,21 +68,37 @@ class Tokens(NamedTuple):
     pair: np.ndarray
 
 
-def _tokens(texts: pa.Table) -> Tokens:
-    owners, keys, done = [], [], 0
+def _tokens(texts: pa.Table) -> list[Tokens]:
+    slices, done = [], 0
     for rows in text.text_slices(texts):
         found = text.words(*text.byte_view(rows["text"]))
         every = np.arange(len(rows))
         ends = np.searchsorted(found.text, every, "right")
-        owners.append(np.insert(found.text, ends, every) + done)
-        keys.append(np.insert(found.key, ends, _END))
+        owner, word = np.insert(found.text, ends, every) + done, np.insert(found.key, ends, _END)
+        # The end of one text stands before the next one's first word: both are as frequent as texts.
+        context = np.r_[_START, word[:-1]]
+        context[context == _END] = _START
+        slices.append(Tokens(owner, word, context, text.mix(context * _LEFT + word * _RIGHT)))
         done += len(rows)
-    owner = np.concatenate(owners) if owners else np.empty(0, np.int64)
-    word = np.concatenate(keys) if keys else np.empty(0, np.uint64)
-    # The end of one text stands before the next one's first word: both are as frequent as texts.
-    context = np.r_[_START, word[:-1]]
-    context[context == _END] = _START
-    return Tokens(owner, word, context, text.mix(context * _LEFT + word * _RIGHT))
+    return slices
+
+
+def _distinct(keys: list[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, keys)]))
+
+
+def _tally(keys: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all slices, and for each the sums of the two columns of weights."""
+    found, sums = [], []
+    for own, weight in zip(keys, weights, strict=True):
+        distinct, inverse = np.unique(own, return_inverse=True)
+        found.append(distinct)
+        sums.append(np.stack([np.bincount(inverse, w, len(distinct)) for w in weight], 1).astype(np.int32))
+    every, counts = np.concatenate(found), np.concatenate(sums)
+    order = np.argsort(every)
+    every = every[order]
+    first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]])
+    return every[first], np.add.reduceat(counts[order], first, dtype=np.int64)
 
 
 def _edges(parts: int) -> np.ndarray:
@@ -96,15 +113,15 @@ def _count_keys(parts: int) -> Callable:
 
     def count(key: tuple, texts: pa.Table) -> pa.Table:
         tokens = _tokens(texts)
+        if not tokens:
+            return _MESSAGE_SCHEMA.empty_table()
         training, tuning = np.asarray(texts["training"], bool), np.asarray(texts["tuning"], bool)
-        final = training[tokens.text].astype(np.float64)
-        kept = (training & ~tuning)[tokens.text].astype(np.float64)
+        weights = [(training[own.text], (training & ~tuning)[own.text]) for own in tokens]
         columns = {}
-        for name, keys in (("word", tokens.word), ("pair", tokens.pair)):
-            distinct, inverse = np.unique(keys, return_inverse=True)
-            bounds = np.r_[np.searchsorted(distinct, edges), len(distinct)]
-            counts = [np.bincount(inverse, w, len(distinct)).astype(np.int64) for w in (final, kept)]
-            columns[name] = distinct, bounds, counts
+        for name, keys in (("word", [own.word for own in tokens]), ("pair", [own.pair for own in tokens])):
+            distinct, counts = _tally(keys, weights)
+            columns[name] = distinct, np.r_[np.searchsorted(distinct, edges), len(distinct)], counts
+        del tokens, weights
         rows = []
         for part in range(parts):
             row = {"part": part, "shard": key[0].as_py(), "totals": None}
@@ -113,7 +130,7 @@ def _count_keys(parts: int) -> Callable:
                 own = distinct[a:b]
                 # Steps between the sorted pairs are short numbers, which compress.
                 row[f"{name}s"] = own.tobytes() if name == "word" else text.byte_planes(np.diff((own - edges[part]) >> shift, prepend=np.uint64(0)))
-                row[f"{name}_counts"] = text.byte_planes(np.concatenate([c[a:b] for c in counts]))
+                row[f"{name}_counts"] = text.byte_planes(counts[a:b].T.ravel())
             if row["words"] or row["pairs"]:
                 rows.append(row)
         return pa.Table.from_pylist(rows, schema=_MESSAGE_SCHEMA)
@@ -121,25 +138,38 @@ def _count_keys(parts: int) -> Callable:
     return count
 
 
-def _add_counts(messages: pa.Table) -> pa.Table:
-    """Add up the counts that all shards have of a key range; answer each in its own order."""
-    answers, totals = {}, []
-    for name in ("word", "pair"):
-        offered = [np.frombuffer(b, np.uint64) if name == "word" else np.cumsum(text.from_planes(b)) for b in messages[f"{name}s"].to_pylist()]
-        counts = [text.from_planes(b).reshape(2, -1) for b in messages[f"{name}_counts"].to_pylist()]
-        distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
-        summed = [np.bincount(inverse, np.concatenate([c[i] for c in counts]), len(distinct)).astype(np.int64) for i in (0, 1)]
-        ends = np.cumsum([len(o) for o in offered])
-        answers[name] = [text.byte_planes(np.concatenate([s[inverse[e - len(o) : e]] for s in summed])) for o, e in zip(offered, ends, strict=True)]
-        if name == "word":
-            totals = [summed[0].sum(), np.count_nonzero(summed[0]), summed[1].sum(), np.count_nonzero(summed[1])]
-    # The range's totals travel once, with its first answer.
-    first = [np.array(totals, np.int64).tobytes(), *[None] * (len(messages) - 1)]
-    none = pa.nulls(len(messages), pa.binary())
-    return pa.table(
-        [messages["part"], messages["shard"], none, none, pa.array(answers["word"], pa.binary()), pa.array(answers["pair"], pa.binary()), pa.array(first, pa.binary())],
-        schema=_MESSAGE_SCHEMA,
-    )
+def _offered(messages: pa.Table, name: str) -> list[np.ndarray]:
+    blobs = messages[f"{name}s"].to_pylist()
+    return [np.frombuffer(b, np.uint64) if name == "word" else np.cumsum(text.from_planes(b)) for b in blobs]
+
+
+def _add_counts(which: int) -> Callable:
+    def add(messages: pa.Table) -> pa.Table:
+        """Add up one of the two counts that all shards have of a key range; answer each in its own order."""
+        answers = {}
+        for name in ("word", "pair"):
+            offered = _offered(messages, name)
+            counts = np.concatenate([text.from_planes(b).reshape(2, -1)[which] for b in messages[f"{name}_counts"].to_pylist()])
+            distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
+            summed = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+            ends = np.cumsum([len(o) for o in offered])
+            answers[name] = [text.byte_planes(summed[inverse[e - len(o) : e]]) for o, e in zip(offered, ends, strict=True)]
+        none = pa.nulls(len(messages), pa.binary())
+        return pa.table(
+            [messages["part"], messages["shard"], none, none, pa.array(answers["word"], pa.binary()), pa.array(answers["pair"], pa.binary()), none],
+            schema=_MESSAGE_SCHEMA,
+        )
+
+    return add
+
+
+def _range_totals(messages: pa.Table) -> pa.Table:
+    """Number of tokens and of distinct words of a key range, by either count."""
+    counts = np.concatenate([text.from_planes(b).reshape(2, -1) for b in messages["word_counts"].to_pylist()], 1)
+    distinct, inverse = np.unique(np.concatenate(_offered(messages, "word")), return_inverse=True)
+    summed = [np.bincount(inverse, c, len(distinct)) for c in counts]
+    totals = np.array([x for c in summed for x in (c.sum(), np.count_nonzero(c))], np.int64)
+    return pa.table({"totals": pa.array([totals.tobytes()], pa.binary())})
 
 
 class Counts(NamedTuple):
@@ -153,15 +183,14 @@ class Counts(NamedTuple):
     known: int
 
 
-def _answered(tokens: Tokens, messages: pa.Table, kept: bool) -> Counts:
-    """The answers in the order of the keys; ``kept`` leaves out the texts held back."""
+def _answered(tokens: list[Tokens], messages: pa.Table, which: int) -> Counts:
+    """The answers in the order of the shard's keys."""
     totals = np.frombuffer(next(b for b in messages["totals"].to_pylist() if b), np.int64)
     messages = messages.filter(pc.is_valid(messages["word_counts"])).sort_by("part")
     found = []
-    for name, keys in (("word", tokens.word), ("pair", tokens.pair)):
-        counts = [text.from_planes(b.as_py()).reshape(2, -1)[int(kept)] for b in messages[f"{name}_counts"]]
-        found += [np.unique(keys), np.concatenate([np.empty(0, np.int64), *counts])]
-    return Counts(*found, *(totals[2:] if kept else totals[:2]).tolist())
+    for name, keys in (("word", [own.word for own in tokens]), ("pair", [own.pair for own in tokens])):
+        found += [_distinct(keys), np.concatenate([np.empty(0, np.int64), *(text.from_planes(b.as_py()) for b in messages[f"{name}_counts"])])]
+    return Counts(*found, *totals[2 * which : 2 * which + 2].tolist())
 
 
 class Estimates(NamedTuple):
@@ -172,7 +201,7 @@ class Estimates(NamedTuple):
     count: np.ndarray
 
 
-def _estimates(tokens: Tokens, counts: Counts, at: np.ndarray | slice) -> Estimates:
+def _estimates(tokens: Tokens, counts: Counts, at: np.ndarray | slice = slice(None)) -> Estimates:
     count = counts.word_counts[np.searchsorted(counts.words, tokens.word[at])]
     before = tokens.context[at]
     context = counts.word_counts[np.searchsorted(counts.words, np.where(before == _START, _END, before))]
@@ -184,15 +213,17 @@ def _estimates(tokens: Tokens, counts: Counts, at: np.ndarray | slice) -> Estima
 
 def _tuning_cells(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
     """How often each combination of bucket and estimate ratios occurs in the texts held back."""
-    tokens = _tokens(texts)
-    at = np.flatnonzero((np.asarray(texts["tuning"], bool) & np.asarray(texts["training"], bool))[tokens.text])
-    if not len(at):
-        return pa.table({"cell": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    found = _estimates(tokens, _answered(tokens, messages, True), at)
-    ratio = found.parts[:, :2] / found.parts[:, 2:]
-    with np.errstate(divide="ignore"):
-        steps = np.where(ratio > 0, np.clip(np.rint(_STEPS * np.log2(ratio)) + _MIDDLE, 1, 255), 0).astype(np.int64)
-    cells, n = np.unique((found.bucket << 16) | (steps[:, 0] << 8) | steps[:, 1], return_counts=True)
+    held_back = np.asarray(texts["tuning"], bool) & np.asarray(texts["training"], bool)
+    tokens = _tokens(texts) if held_back.any() else []
+    counts = _answered(tokens, messages, KEPT) if tokens else None
+    found = [np.empty(0, np.int64)]
+    for own in tokens:
+        estimates = _estimates(own, counts, np.flatnonzero(held_back[own.text]))
+        ratio = estimates.parts[:, :2] / estimates.parts[:, 2:]
+        with np.errstate(divide="ignore"):
+            steps = np.where(ratio > 0, np.clip(np.rint(_STEPS * np.log2(ratio)) + _MIDDLE, 1, 255), 0).astype(np.int64)
+        found.append((estimates.bucket << 16) | (steps[:, 0] << 8) | steps[:, 1])
+    cells, n = np.unique(np.concatenate(found), return_counts=True)
     return pa.table({"cell": cells, "n": n})
 
 
@@ -224,18 +255,17 @@ def _score(key: tuple, texts: pa.Table, messages: pa.Table) -> pa.Table:
     if not n:
         return _SCORE_SCHEMA.empty_table()
     tokens = _tokens(texts)
-    counts = _answered(tokens, messages, False)
+    counts = _answered(tokens, messages, FINAL)
     learned = next((b for b in messages["words"].to_pylist() if b), None)
     weights = mixture_weights(*np.empty((2, 0), np.int64)) if learned is None else np.frombuffer(learned).reshape(-1, 3)
-    sums = np.zeros((3, n))
-    for first in range(0, len(tokens.word), _BLOCK_TOKENS):
-        own = slice(first, first + _BLOCK_TOKENS)
-        found = _estimates(tokens, counts, own)
+    sums = np.zeros((4, n))
+    for own in tokens:
+        found = _estimates(own, counts)
         mixed = (found.parts * weights[found.bucket]).sum(1)
         base = (found.count + 1) / (counts.size + counts.known + 1)
-        for row, value in zip(sums, (found.count > 0, np.log10(base), np.log10(mixed)), strict=True):
-            row += np.bincount(tokens.text[own], value, n)
-    sizes = np.bincount(tokens.text, minlength=n)
+        for row, value in zip(sums, (found.count > 0, np.log10(base), np.log10(mixed), None), strict=True):
+            row += np.bincount(own.text, value, n)
+    sizes = sums[3].astype(np.int64)
     return pa.Table.from_arrays(
         [texts["doc_id"], *map(pa.array, (sizes, sums[0].astype(np.int64), np.full(n, counts.size), sums[1], sums[2]))], schema=_SCORE_SCHEMA
     )
@@ -262,22 +292,24 @@ def score_texts(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         training.alias("training"),
         (F.pmod(F.xxhash64("doc_id", F.lit("tuning")), F.lit(TUNING_SHARE)) == 0).alias("tuning"),
     )
-    answers = texts.groupBy("shard").applyInArrow(_count_keys(shards), _MESSAGE).groupBy("part").applyInArrow(_add_counts, _MESSAGE)
+    offers = texts.groupBy("shard").applyInArrow(_count_keys(shards), _MESSAGE).groupBy("part")
     nothing = F.lit(None).cast("binary")
 
     def to_all(row: DataFrame, words, totals) -> DataFrame:
         shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         return row.select(F.lit(-1).alias("part"), shard.alias("shard"), words.alias("words"), nothing.alias("pairs"), nothing.alias("word_counts"), nothing.alias("pair_counts"), totals.alias("totals"))
 
-    counted = answers.select("part", "shard", "words", "pairs", "word_counts", "pair_counts", nothing.alias("totals"))
-    summed = answers.where("totals is not null").groupBy(F.lit(0).alias("one")).applyInArrow(_sum_totals, "totals binary")
-    known = counted.union(to_all(summed, nothing, F.col("totals")))
-    cells = (
-        texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_tuning_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    )
+    summed = offers.applyInArrow(_range_totals, "totals binary").groupBy(F.lit(0).alias("one")).applyInArrow(_sum_totals, "totals binary")
+    totals = to_all(summed, nothing, F.col("totals"))
+
+    def on_shards(messages: DataFrame, work: Callable, schema: str) -> DataFrame:
+        return texts.groupBy("shard").cogroup(messages.groupBy("shard")).applyInArrow(work, schema)
+
+    kept = offers.applyInArrow(_add_counts(KEPT), _MESSAGE).union(totals)
+    cells = on_shards(kept, _tuning_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     weights = cells.groupBy(F.lit(0).alias("one")).applyInArrow(_learn_weights, "weights binary")
-    ready = known.union(to_all(weights, F.col("weights"), nothing))
-    return texts.groupBy("shard").cogroup(ready.groupBy("shard")).applyInArrow(_score, _SCORES)
+    final = offers.applyInArrow(_add_counts(FINAL), _MESSAGE).union(totals)
+    return on_shards(final.union(to_all(weights, F.col("weights"), nothing)), _score, _SCORES)
 
 
 def _sum_totals(messages: pa.Table) -> pa.Table:
