@@ -202,7 +202,7 @@ def _stretches(part: Slice, shared: np.ndarray, ranges: Ranges) -> Stretches:
     new |= (np.arange(len(starts)) - run[np.cumsum(new) - 1]) % _SPAN == 0
     first = np.flatnonzero(new)
     if alone.any():
-        route = np.where(alone, text.window_hashes(part.data, MIN_BYTES)[starts], route)
+        route[alone] = text.hashes_at(part.data, starts[alone], MIN_BYTES)
     return Stretches(starts[first], np.diff(np.r_[first, len(starts)]), text.mix(route[first]))
 
 
@@ -279,31 +279,44 @@ def merged_owners(arrays: list[Strings]) -> list[np.ndarray]:
     return [owner[np.searchsorted(known, own.distinct)] for own in arrays]
 
 
+def _owned_runs(stretches: pa.Table, array_bytes: int) -> tuple[np.ndarray, ...]:
+    """For distinct stretches the smallest id of each of their strings, as ``(stretch, first, last, owner)`` runs."""
+    parts = list(text.text_slices(stretches, "stretch", array_bytes))
+    views = [text.byte_view(rows["stretch"]) for rows in parts]
+    arrays = [_sorted_strings(*view, np.asarray(rows["least"])) for rows, view in zip(parts, views, strict=True)]
+    runs, done = [], 0
+    for (_, bounds), own, owners in zip(views, arrays, merged_owners(arrays), strict=True):
+        overall = np.empty(bounds[-1], np.int64)
+        overall[own.at] = owners[own.number]
+        at = np.sort(own.at)
+        stretch = np.searchsorted(bounds, at, "right") - 1
+        first = np.flatnonzero(np.r_[True, (stretch[1:] != stretch[:-1]) | (overall[at[1:]] != overall[at[:-1]])])
+        last = np.r_[first[1:], len(at)] - 1
+        begin = bounds[stretch[first]]
+        runs.append((stretch[first] + done, at[first] - begin, at[last] - begin, overall[at[first]]))
+        done += len(bounds) - 1
+    return tuple(np.concatenate(column) for column in zip(*runs, strict=True))
+
+
 def _first_owners(array_bytes: int) -> Callable:
     def compare(offers: pa.Table) -> pa.Table:
         """Tell each shard which strings of its stretches a document other than their first one has too."""
-        parts = list(text.text_slices(offers, "stretch", array_bytes))
-        arrays, views = [], []
-        for rows in parts:
-            data, bounds = text.byte_view(rows["stretch"])
-            views.append(bounds)
-            arrays.append(_sorted_strings(data, bounds, np.asarray(rows["least"])))
-        answers = []
-        for rows, bounds, own, owners in zip(parts, views, arrays, merged_owners(arrays), strict=True):
-            overall = np.full(bounds[-1] + 1, NO_ID)
-            overall[own.at] = owners[own.number]
-            at = np.sort(own.at)
-            stretch = np.searchsorted(bounds, at, "right") - 1
-            repeats = (overall[at] < np.asarray(rows["least"])[stretch]) | np.asarray(rows["several"])[stretch]
-            at, stretch = at[repeats], stretch[repeats]
-            new = np.r_[True, (at[1:] != at[:-1] + 1) | (stretch[1:] != stretch[:-1]) | (overall[at[1:]] != overall[at[:-1]])][: len(at)]
-            first = np.flatnonzero(new)
-            last = np.r_[first[1:], len(at)][: len(first)] - 1
-            of = pa.array(stretch[first])
-            begin = bounds[stretch[first]]
-            columns = [rows["shard"].take(of), rows["item"].take(of), pa.array((at[first] - begin).astype(np.int32)), pa.array((at[last] - begin).astype(np.int32)), pa.array(overall[at[first]])]
-            answers.append(pa.table(columns, ["shard", "item", "first", "last", "owner"]))
-        return pa.concat_tables(answers)
+        # What several shards offer alike is compared once.
+        texts = offers["stretch"].combine_chunks().dictionary_encode()
+        kind, least = np.asarray(texts.indices), np.asarray(offers["least"])
+        overall = np.full(len(texts.dictionary), NO_ID)
+        np.minimum.at(overall, kind, least)
+        stretch, first, last, owner = _owned_runs(pa.table({"stretch": texts.dictionary, "least": overall}), array_bytes)
+        low, high = np.searchsorted(stretch, kind), np.searchsorted(stretch, kind, "right")
+        times = high - low
+        row = np.repeat(np.arange(len(kind)), times)
+        run = np.arange(len(row)) + np.repeat(low - np.r_[0, np.cumsum(times)[:-1]], times)
+        repeats = (owner[run] < least[row]) | np.asarray(offers["several"])[row]
+        run, of = run[repeats], pa.array(row[repeats])
+        return pa.table(
+            [offers["shard"].take(of), offers["item"].take(of), pa.array(first[run].astype(np.int32)), pa.array(last[run].astype(np.int32)), pa.array(owner[run])],
+            ["shard", "item", "first", "last", "owner"],
+        )
 
     return compare
 

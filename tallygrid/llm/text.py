@@ -78,6 +78,12 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((total[width:] - total[:n]) * _powers_of(_INVERSE, n))
 
 
+def hashes_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The values of ``window_hashes`` for a few starts only."""
+    total = _running_hash(data, _BYTE_CODE)
+    return mix((total[starts + width] - total[starts]) * _powers_of(_INVERSE, len(data))[starts])
+
+
 def member(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Which of the well-mixed hashes ``values`` occur in the sorted array ``wanted``."""
     found = np.zeros(len(values), bool)

@@ -300,3 +300,25 @@ def test_empty_tables(spark):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert hashlib.sha256(b"").hexdigest()[:6] == "e3b0c4"
+
+
+def test_passages_in_changing_surroundings_and_small_arrays(spark):
+    """A line in 400 texts, each time between other words, is an anchor that one task could not hold at scale."""
+    rng = random.Random(8)
+
+    def noise(n: int) -> str:
+        return "".join(rng.choice("abcdefgh ж") for _ in range(n))
+
+    line = "Subscribe to our made-up newsletter now"
+    rows = [(i, noise(rng.randint(0, 90)) + line + noise(rng.randint(0, 90)) + (line * 3 if i % 40 == 0 else "")) for i in range(400)]
+    first: dict[bytes, int] = {}
+    for i, value in rows:
+        data = value.encode()
+        for at in range(len(data) - 49):
+            first.setdefault(data[at : at + 50], i)
+    cut = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 1 << 20, 3000)
+    got = {r["row"]["doc_id"]: bytes(r["kept"]) for r in cut.collect()}
+    for i, value in rows:
+        data = value.encode()
+        gone = {x for at in range(len(data) - 49) if first[data[at : at + 50]] < i for x in range(at, at + 50)}
+        assert got[i] == bytes(b for x, b in enumerate(data) if x not in gone)
