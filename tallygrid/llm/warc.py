@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
 from tallygrid.llm.storage import stored
+from tallygrid.operators.sizing import bounded_broadcast
 
 # Payloads of at least this many bytes are stored once.
 MIN_REVISIT_BYTES = 0
@@ -35,6 +36,9 @@ MIN_REVISIT_BYTES = 0
 # Normalised archives hold about this many compressed bytes, unless one record is larger.
 ARCHIVE_BYTES = 16 << 20
 
+# How hard members are compressed, from 1 to 9.
+LEVEL = 4
+
 # Records that tasks hand on at a time.
 _BATCH_BYTES = 4 << 20
 
@@ -63,8 +67,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     """
     body = F.coalesce(pages["html"], F.lit("")).cast("binary")
     rows = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"], pages["html"], F.octet_length(body).cast("long").alias("size"), F.sha1(body).alias("digest"))
-    first = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(first.where("n > 1").drop("n"), ["digest", "size"], "left")
+    equal = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    # Few payloads repeat in most crawls; then the pages themselves need not be shuffled.
+    first = bounded_broadcast(stored(equal.where("n > 1").drop("n"), "equal_payloads"))
+    rows = rows.join(first, ["digest", "size"], "left")
     revisit = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
 
     def line(name: str, value: Column) -> Column:
@@ -86,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.coalesce("html", F.lit(""))),
     )
-    rows.select(record.alias("value")).write.option("lineSep", _END.decode()).option("compression", "gzip").text(path)
+    rows.select(record.alias("value")).write.option("lineSep", _END.decode()).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -118,10 +124,10 @@ class _Splitter:
 
 
 def _member(record: bytes) -> bytes:
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     member = packer.compress(record) + packer.flush()
     if member[-1]:
-        empty = zlib.compressobj(6, zlib.DEFLATED, 31)
+        empty = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
         member += empty.flush()
     return member
 
