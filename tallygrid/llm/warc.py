@@ -42,9 +42,12 @@ LEVEL = 4
 # Records that tasks hand on at a time.
 _BATCH_BYTES = 4 << 20
 
+# Compressed bytes that are inflated at a time.
+_CHUNK = 1 << 16
+
 _VERSION, _END = b"WARC/1.1\r\n", b"\r\n\r\n"
-_MEMBER = "source string, archive int, number long, offset long, length long, member binary"
-_MEMBERS = pa.schema([("source", pa.string()), ("archive", pa.int32()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("member", pa.binary())])
+_MEMBER = "source string, archive int, number long, offset long, length long, record string, member binary"
+_MEMBERS = pa.schema([("source", pa.string()), ("archive", pa.int32()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("record", pa.string()), ("member", pa.binary())])
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 _RECORDS = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
@@ -95,6 +98,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     rows.select(record.alias("value")).write.option("lineSep", _END.decode()).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(zip(*rows, strict=True), schema, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in columns], schema=schema)
+
+
 def _fields(head: bytes) -> dict[str, str]:
     lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -151,15 +159,15 @@ def _members(archive_bytes: int):
                     member = _member(record)
                     if offset and offset + len(member) > archive_bytes:
                         archive, offset = archive + 1, 0
-                    rows.append((source, archive, number, offset, len(member), member[:-1]))
+                    rows.append((source, archive, number, offset, len(member), _fields(record[: record.find(_END)]).get("warc-record-id"), member[:-1]))
                     number, offset, held = number + 1, offset + len(member), held + len(member)
                     if held > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _MEMBERS, strict=True)], schema=_MEMBERS)
+                        yield _batch(rows, _MEMBERS)
                         rows, held = [], 0
                 first = last
         splitter.close()
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _MEMBERS, strict=True)], schema=_MEMBERS)
+            yield _batch(rows, _MEMBERS)
 
     return split
 
@@ -167,14 +175,14 @@ def _members(archive_bytes: int):
 def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Rewrite the WARC files below ``source`` with one gzip member per record, and index them.
 
-    ``target/records`` holds the archives and ``target/index`` one row per record: the
+    ``target/records`` holds the archives and ``target/index`` one row per record: its id, the
     archive, and where in it the record's member begins and how long it is. A file that ends
     within a record fails the job. A file is inflated by one task, which holds one record at a time.
     """
     lines = spark.read.option("lineSep", "\n").text(source).select("value", F.col("_metadata.file_path").alias("source"))
     members = stored(lines.mapInArrow(_members(archive_bytes), _MEMBER), "warc_members")
     named = members.withColumn("archive", F.concat(F.md5(F.col("source").cast("binary")), F.lit("-"), F.col("archive")))
-    named.select("archive", "number", "offset", "length").write.parquet(f"{target}/index")
+    named.select("archive", "number", "offset", "length", "record").write.parquet(f"{target}/index")
     (
         named.select("archive", "number", F.col("member").cast("string").alias("value"))
         .repartition("archive")
@@ -190,37 +198,65 @@ def _page(urn: str | None) -> int | None:
     return int(urn[len("<urn:page:") : -1]) if urn else None
 
 
+def _each_member(data: memoryview, places: list[dict] | None) -> Iterator[bytes]:
+    """Inflate the members at ``places``, or all members one after the other."""
+    if places is not None:
+        for place in places:
+            yield zlib.decompressobj(31).decompress(data[place["offset"] : place["offset"] + place["length"]])
+        return
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError("an archive ends within a record")
+            parts.append(member.decompress(data[at : at + _CHUNK]))
+            at = min(at + _CHUNK, len(data)) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def _record(member: bytes) -> tuple:
+    head, _, rest = member.partition(_END)
+    fields, payload = _fields(head), rest[: -len(_END)]
+    kind, digest, size = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["x-payload-length"])
+    if kind == "response" and (len(payload) != size or b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+        raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
+    return _page(fields.get("warc-record-id")), fields.get("warc-target-uri"), size, digest, kind, _page(fields.get("warc-refers-to")), payload
+
+
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content, places in zip(batch["content"], batch["places"].to_pylist(), strict=True):
-            data, rows, held = memoryview(content.as_buffer()), [], 0
-            for place in places:
-                record = zlib.decompressobj(31).decompress(data[place["offset"] : place["offset"] + place["length"]])
-                head, _, payload = record.partition(_END)
-                fields, payload = _fields(head), payload[: -len(_END)]
-                kind, digest, size = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["x-payload-length"])
-                if kind == "response" and (len(payload) != size or b32encode(hashlib.sha1(payload).digest()).decode() != digest):
-                    raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
-                rows.append((_page(fields.get("warc-record-id")), fields.get("warc-target-uri"), size, digest, kind, _page(fields.get("warc-refers-to")), payload))
-                held += len(payload)
-                if held > _BATCH_BYTES or place is places[-1]:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _RECORDS, strict=True)], schema=_RECORDS)
+            rows, held = [], 0
+            for member in filter(None, _each_member(memoryview(content.as_buffer()), places)):
+                rows.append(_record(member))
+                held += len(member)
+                if held > _BATCH_BYTES:
+                    yield _batch(rows, _RECORDS)
                     rows, held = [], 0
+            if rows:
+                yield _batch(rows, _RECORDS)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of normalised archives at ``path``, found by their index.
+def read_archives(spark: SparkSession, path: str, page_ids: list[int] | None = None) -> DataFrame:
+    """The records of normalised archives at ``path``: all of them, or those of a few pages.
 
     Returns ``page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload``.
     Size and digest are those of the full payload, which a revisit itself does not hold. A
-    payload that does not match its digest fails the read.
+    payload that does not match its digest fails the read. With ``page_ids`` the index tells which
+    archives to open and which of their members to inflate.
     """
-    index = spark.read.schema("archive string, number long, offset long, length long").parquet(f"{path}/index")
+    index = spark.read.schema("archive string, number long, offset long, length long, record string").parquet(f"{path}/index")
     if index.isEmpty():
         return spark.createDataFrame([], _RECORD)
-    places = index.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
     files = spark.read.format("binaryFile").load(f"{path}/records").select("archive", "content")
-    return files.join(places, "archive").select("content", "places").mapInArrow(_inflate, _RECORD)
+    if page_ids is None:
+        places = F.lit(None).cast("array<struct<offset: long, length: long>>")
+        return files.select("content", places.alias("places")).mapInArrow(_inflate, _RECORD)
+    wanted = index.where(F.col("record").isin([f"<urn:page:{i}>" for i in page_ids]))
+    places = wanted.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
+    # One row per archive that holds one of the listed pages, so never more than these.
+    return files.join(F.broadcast(places), "archive").select("content", "places").mapInArrow(_inflate, _RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

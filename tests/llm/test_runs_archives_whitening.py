@@ -101,6 +101,8 @@ def test_pages_survive_archiving(spark, scratch):
         assert (row["record_type"], row["refers_to"]) == (("response", None) if holder == page_id else ("revisit", holder))
         assert bytes(row["payload"]) == (payload if holder == page_id else b"")
         assert row["url"] == (url and url.replace("\r\n", "  "))
+    few = read_archives(spark, f"{scratch}/out", [3, 6, 12345]).collect()
+    assert {r["page_id"]: bytes(r["payload"]) for r in few} == {3: b"same", 6: PAGES[5][2].encode()}
     # Any gzip reader finds the same records in the new archives as in the old ones.
     old = b"".join(gzip.decompress(f.read_bytes()) for f in Path(scratch, "written").glob("part-*"))
     new = b"".join(gzip.decompress(f.read_bytes()) for f in Path(scratch, "out", "records").rglob("part-*"))
