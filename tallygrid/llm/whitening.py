@@ -51,7 +51,15 @@ class Whitening(NamedTuple):
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.asarray(column.flatten(), np.int64).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(len(column), -1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn arrays of whole numbers into their bytes, which each later pass reads much faster."""
+    for batch in batches:
+        if len(batch):
+            rows = np.asarray(batch["x"].flatten(), np.int64).reshape(len(batch), -1)
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array([row.tobytes() for row in rows], pa.binary())], ["vec_id", "x"])
 
 
 def _added(vectors: DataFrame, share: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
@@ -123,7 +131,7 @@ def leading_components(multiply: Callable[[np.ndarray], np.ndarray], width: int,
 
 
 def fit_whitening(vectors: DataFrame, max_components: int = MAX_COMPONENTS) -> Whitening | None:
-    """Components of ``vectors(x)``, whole-number arrays of one length; None without vectors."""
+    """Components of ``vectors(x)``, the bytes of whole numbers, equally many a vector; None without vectors."""
     count = vectors.count()
     if not count:
         return None
@@ -185,9 +193,9 @@ def whitened_vectors(vectors: DataFrame, max_components: int = MAX_COMPONENTS) -
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * _STEPS) + _SHIFT)
     given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable, steps).cast("array<long>").alias("x")).where("x is not null")
-    kept = stored(given, "whole_vectors")
-    lengths = kept.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
-    kept = kept.where(F.size("x") == (lengths["width"] if lengths else 0))
+    lengths = given.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    given = given.where(F.size("x") == (lengths["width"] if lengths else 0))
+    kept = stored(given.mapInArrow(_pack, "vec_id long, x binary"), "whole_vectors")
     fit = fit_whitening(kept, max_components)
     schema = "vec_id long, component int, deviation long, whitened double, explained double"
     if fit is None:
