@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.operators.lineage import written
 from tallygrid.operators.numbering import PLACE, RANGE, in_ranges
 
 
@@ -83,3 +84,32 @@ def state_history(changes: DataFrame, keys: Sequence[str] = ("counselor_id", "ti
         (F.col("_tg_no") + F.coalesce("_tg_before", F.lit(0))).cast("long").alias("change_no"),
         F.coalesce("_tg_next", "_tg_then").alias("held_until"),
     )
+
+
+def peak_overlap(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """How many spans of each ``key`` overlap at most, and the earliest moment at which they do.
+
+    A span holds from ``start`` up to but not including ``end``; empty spans are ignored. Starts
+    and ends that fall together are added up first. A key's moments are then counted hour by
+    hour, each hour going on from the total of those before it, so one key with very many spans
+    is counted by many tasks.
+
+    Output: the key, ``peak`` and ``first_at``.
+    """
+    turns = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("step")), F.struct(F.col(end).alias("at"), F.lit(-1).alias("step"))))
+    steps = (
+        spans.where(F.col(start) < F.col(end))
+        .select(key, turns.alias("_tg_turn"))
+        .groupBy(key, F.col("_tg_turn.at").alias("_tg_at"))
+        .agg(F.sum("_tg_turn.step").alias("_tg_step"))
+        .select("*", F.to_date("_tg_at").alias("_tg_day"), F.hour("_tg_at").alias("_tg_hour"))
+    )
+    steps = written(steps, "overlap_steps")
+    hour = [key, "_tg_day", "_tg_hour"]
+    earlier = F.sum("_tg_sum").over(Window.partitionBy(key).orderBy("_tg_day", "_tg_hour")) - F.col("_tg_sum")
+    before = steps.groupBy(*hour).agg(F.sum("_tg_step").alias("_tg_sum")).select(*hour, earlier.alias("_tg_before"))
+    within = F.sum("_tg_step").over(Window.partitionBy(*hour).orderBy("_tg_at"))
+    levels = steps.select(*hour, "_tg_at", within.alias("_tg_within")).join(before, hour)
+    first = levels.groupBy(key, (F.col("_tg_before") + F.col("_tg_within")).alias("peak")).agg(F.min("_tg_at").alias("first_at"))
+    best = first.groupBy(key).agg(F.max(F.struct("peak", "first_at")).alias("_tg_best"))
+    return best.select(key, "_tg_best.peak", "_tg_best.first_at")

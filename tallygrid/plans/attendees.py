@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.operators.lineage import written
 from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.sources.tables import read_table
 
+# Seminars suggested to a user at most.
+SUGGESTIONS = 3
+
 
 def _seminar_commitments(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (user_id, starts_at, seminar_id, title) of sign-ups for known seminars and slots."""
@@ -68,6 +72,37 @@ def attendee_clashes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seminar_suggestions(spark: SparkSession, folder: str, most: int = SUGGESTIONS) -> DataFrame:
+    """Up to ``most`` further seminars for each user, by what others with the same choices chose.
+
+    A seminar scores, for each seminar of the user's, the number of users who chose both. For
+    users who chose none it scores the number of users who chose it. Ties go to the smaller id.
+    Users with equal choices get equal suggestions, so these are worked out once per set of
+    choices; a set holds each seminar at most once, however often someone signed up.
+    """
+    seminars = read_table(spark, folder, "seminars").select(F.col("id").alias("seminar_id"), "title").distinct()
+    known = bounded_broadcast(seminars.select("seminar_id").distinct())
+    signups = read_table(spark, folder, "enrolments").where("user_id is not null").select("user_id", "seminar_id").distinct()
+    chosen = signups.join(known, "seminar_id", "left_semi").groupBy("user_id").agg(F.sort_array(F.collect_list("seminar_id")).alias("chosen"))
+    chosen = written(chosen, "chosen_seminars")
+    sets = written(chosen.groupBy("chosen").agg(F.count(F.lit(1)).alias("n")), "sets_of_choices")
+
+    pairs = sets.select("chosen", "n", F.explode("chosen").alias("seminar_id")).select("seminar_id", F.explode("chosen").alias("other"), "n")
+    both = written(pairs.groupBy("seminar_id", "other").agg(F.sum("n").alias("both")), "seminar_pairs")
+    scores = sets.select("chosen", F.explode("chosen").alias("other")).join(bounded_broadcast(both), "other")
+    scores = scores.where(~F.array_contains("chosen", F.col("seminar_id"))).groupBy("chosen", "seminar_id").agg(F.sum("both").alias("score"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("rank"), "seminar_id")))
+    best = scores.groupBy("chosen").agg(F.slice(ranked, 1, most).alias("best"))
+    top = both.where("seminar_id = other").orderBy(F.desc("both"), "seminar_id").limit(most).collect()
+    popular = F.array(*[F.struct(F.lit(-r["both"]), F.lit(r["seminar_id"])) for r in top]).cast("array<struct<rank: long, seminar_id: long>>")
+
+    own = chosen.join(best, "chosen", "left").select("user_id", F.lit(True).alias("chose"), "best")
+    users = read_table(spark, folder, "users").select("user_id").join(own, "user_id", "left")
+    listed = users.select("user_id", F.posexplode(F.when(F.col("chose"), F.col("best")).otherwise(popular)).alias("at", "item"))
+    listed = listed.select("user_id", (F.col("at") + 1).alias("place"), F.col("item.seminar_id").alias("seminar_id"), (-F.col("item.rank")).alias("score"))
+    return listed.join(bounded_broadcast(seminars), "seminar_id").select("user_id", "place", "seminar_id", "title", "score")
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what the
 # jobs above return; the tests compare each job with its text.
 
@@ -100,3 +135,25 @@ SELECT user_id, starts_at, coalesce(s.ids, []) AS seminar_ids, coalesce(a.ids, [
 FROM seminar s FULL JOIN appointment a USING (user_id, starts_at)
 WHERE len(coalesce(s.ids, [])) + len(coalesce(a.ids, [])) >= 2
 """
+
+SEMINAR_SUGGESTIONS_SQL = """
+WITH chosen AS (
+    SELECT DISTINCT user_id, seminar_id FROM enrolments
+    WHERE user_id IS NOT NULL AND seminar_id IN (SELECT id FROM seminars)
+),
+pairs AS (
+    SELECT a.seminar_id, b.seminar_id AS other, count(*) AS n FROM chosen a JOIN chosen b USING (user_id) GROUP BY ALL
+),
+scores AS (
+    SELECT c.user_id, p.seminar_id, CAST(sum(p.n) AS BIGINT) AS score
+    FROM chosen c JOIN pairs p ON p.other = c.seminar_id ANTI JOIN chosen o ON o.user_id = c.user_id AND o.seminar_id = p.seminar_id
+    GROUP BY ALL
+    UNION ALL
+    SELECT u.user_id, p.seminar_id, p.n
+    FROM (SELECT DISTINCT user_id FROM users WHERE user_id NOT IN (SELECT user_id FROM chosen)) u JOIN pairs p ON p.seminar_id = p.other
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, seminar_id) AS place FROM scores)
+SELECT u.user_id, CAST(r.place AS INTEGER) AS place, s.id AS seminar_id, s.title, r.score
+FROM users u JOIN ranked r ON u.user_id = r.user_id AND r.place <= 3
+JOIN (SELECT DISTINCT id, title FROM seminars) s ON s.id = r.seminar_id
+"""

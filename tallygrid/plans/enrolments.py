@@ -9,13 +9,14 @@ the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.config import run_folder
 from tallygrid.functions.labels import temporal_label
 from tallygrid.operators.crosstab import count_pairs, dense_counts, dense_counts_from_pairs, product, strict_pivot
 from tallygrid.operators.grid import blocks, to_grid
+from tallygrid.operators.lineage import written
 from tallygrid.operators.numbering import number_rows
 from tallygrid.operators.sizing import bounded_broadcast, measure
 from tallygrid.sinks.tables import replace_grid, replace_table
@@ -314,6 +315,31 @@ def enrolment_extract_ranges(
     return listed.join(counts, "range_no", "left").select("range_no", "from_id", "to_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
 
 
+def enrolment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups for each seminar day by day, with their running total.
+
+    Counts what the sign-up report counts. Every day from the first to the last sign-up is
+    listed for every seminar, then sign-ups without a time under a NULL day, so the last total
+    is the seminar's sum on the report. Late rows count on the day of their own time.
+    """
+    counted = _enrolments(spark, folder).where("user_id is not null")
+    daily = counted.groupBy("seminar_id", "seminar_number", F.to_date("enrolled_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    slots = bounded_broadcast(_slots(spark, folder).select("seminar_number").distinct())
+    seminars = _seminars(spark, folder).select(F.col("id").alias("seminar_id"), "title").distinct()
+    known = bounded_broadcast(seminars.select("seminar_id").distinct())
+    daily = daily.join(slots, "seminar_number", "left_semi").join(known, "seminar_id", "left_semi")
+    daily = written(daily.groupBy("seminar_id", "day").agg(F.sum("n").alias("n")), "daily_sign_ups")
+
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    undated = F.array(F.lit(None).cast("date"))
+    days = undated if first is None else F.concat(F.sequence(F.lit(first), F.lit(last)), undated)
+    frame = seminars.select("seminar_id", "title", F.explode(days).alias("day"))
+    same = frame["seminar_id"].eqNullSafe(daily["seminar_id"]) & frame["day"].eqNullSafe(daily["day"])
+    new = frame.join(daily, same, "left").select(frame["seminar_id"], "title", frame["day"], F.coalesce("n", F.lit(0)).alias("new_signups"))
+    so_far = Window.partitionBy("seminar_id", "title").orderBy(F.col("day").asc_nulls_last())
+    return new.withColumn("total_signups", F.sum("new_signups").over(so_far))
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what the
 # jobs above return; the tests compare each job with its text.
 
@@ -415,3 +441,22 @@ SELECT range_no::INT AS range_no, from_id::BIGINT AS from_id, to_id::BIGINT AS t
         WHERE user_id BETWEEN from_id AND to_id OR (range_no = 1 AND user_id IS NULL)) AS n_rows
 FROM ranges
 """
+
+ENROLMENT_TREND_SQL = """
+WITH counted AS (
+    SELECT seminar_id, CAST(enrolled_at AS DATE) AS day FROM enrolments
+    WHERE user_id IS NOT NULL AND seminar_id IN (SELECT id FROM seminars)
+      AND seminar_number IN (SELECT seminar_number FROM seminar_numbers)
+),
+days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM counted
+    UNION ALL SELECT NULL
+),
+daily AS (
+    SELECT s.id AS seminar_id, s.title, d.day,
+           (SELECT count(*) FROM counted c WHERE c.seminar_id = s.id AND c.day IS NOT DISTINCT FROM d.day) AS new_signups
+    FROM (SELECT DISTINCT id, title FROM seminars) s CROSS JOIN days d
+)
+SELECT *, CAST(sum(new_signups) OVER (PARTITION BY seminar_id, title ORDER BY day NULLS LAST) AS BIGINT) AS total_signups
+FROM daily
+"""

@@ -8,6 +8,7 @@ outbox first and delivered from it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from tallygrid.config import run_folder
 from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.sizing import bounded_broadcast
+from tallygrid.schemas import USERS
 from tallygrid.sinks.outbox import deliver_outbox, log_messages, message_ids, read_outbox, write_outbox
+from tallygrid.sinks.tables import read_current, replace_table
 from tallygrid.sources.tables import read_table
 
 # Message texts and button labels the chat users receive, in Russian as sent:
@@ -32,6 +35,12 @@ STARTS_SOON_BUTTONS = [[SEMINARS_BUTTON], [MENU_BUTTON]]
 
 DEFAULT_CAMPAIGN = "seminar_reminders"
 
+# Reminders name the seminars that begin within this time, as their texts say.
+NOTICE = dt.timedelta(minutes=15)
+
+# Default moment at which users' seminars are refreshed, ten minutes before a slot begins.
+DEFAULT_NOW = dt.datetime(2026, 7, 18, 13, 50)
+
 
 def reminder_rules() -> list[MessageRule]:
     """The campaign's rules, in order.
@@ -120,21 +129,46 @@ def seminar_reminders(
     campaign: str = DEFAULT_CAMPAIGN,
     target: str | None = None,
     send: Callable[[Iterable[Row]], Iterable[str] | None] = log_messages,
+    users_table: str | None = None,
 ) -> DataFrame:
     """Run the reminder campaign: write its messages to the outbox, then deliver them from there.
 
     ``target`` holds the outbox and the delivery log. ``send`` is the messaging client, called on
     executors (see ``sinks.deliver_outbox``); by default messages only go to the executors' logs.
-    A rerun adds no message and tries again only those that were not accepted.
+    A rerun adds no message and tries again only those that were not accepted. ``users_table`` names
+    a users table that ``user_seminar_refresh`` keeps; by default users come from ``folder``.
     Returns the campaign's outbox rows.
     """
     base = target or run_folder(spark, "seminar_reminders")
     outbox, log = f"{base}/outbox", f"{base}/deliveries"
-    send_campaign(_users(spark, folder), outbox, campaign)
+    users = read_current(spark, users_table, USERS) if users_table else _users(spark, folder)
+    send_campaign(users, outbox, campaign)
     deliver_outbox(spark, outbox, log, send, campaign)
     return read_outbox(spark, outbox, campaign).drop("batch_id")
 
 
+def user_seminar_refresh(
+    spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None
+) -> DataFrame:
+    """Set every user's seminar to the one they are signed up for in a slot that begins soon.
+
+    A slot counts if it begins after ``now`` by less than ``NOTICE``. Of several sign-ups the latest
+    wins, those without a time losing to all others, and then the greater seminar id. Users
+    without one get NULL. The users table at ``target`` is replaced in one step;
+    ``seminar_reminders`` reads it from there.
+    """
+    now_, until = (F.lit(m.isoformat(sep=" ")).cast("timestamp_ntz") for m in (now, now + NOTICE))
+    slots = read_table(spark, folder, "seminar_numbers").where((F.col("starts_at") > now_) & (F.col("starts_at") < until))
+    titles = read_table(spark, folder, "seminars").where("title is not null").groupBy(F.col("id").alias("seminar_id")).agg(F.min("title").alias("seminar"))
+    titles = bounded_broadcast(titles)
+    due = read_table(spark, folder, "enrolments").where("user_id is not null")
+    due = due.join(bounded_broadcast(slots.select("seminar_number").distinct()), "seminar_number", "left_semi")
+    # Structs compare field by field, nulls first, so the greatest one is the latest sign-up.
+    latest = due.join(titles, "seminar_id").groupBy("user_id").agg(F.max(F.struct("enrolled_at", "seminar_id", "seminar")).alias("latest"))
+    users = _users(spark, folder).select("user_id").join(latest, "user_id", "left").select("user_id", F.col("latest.seminar").alias("seminar"))
+    return replace_table(users, target or f"{run_folder(spark, 'user_seminar_refresh')}/users", USERS)
+
+
 # Reference SQL (DuckDB, over views named like the tables) stating what the
 # jobs above return; the tests compare each job with its text.
 
@@ -168,3 +202,14 @@ FROM users u LEFT JOIN folded f ON lower(trim(u.seminar)) = f.k
 WHERE u.seminar IS NOT NULL
   AND u.seminar NOT IN (SELECT title FROM seminars WHERE title IS NOT NULL)
 """
+
+USER_SEMINAR_REFRESH_SQL = """
+WITH due AS (
+    SELECT e.user_id, s.title,
+           row_number() OVER (PARTITION BY e.user_id ORDER BY e.enrolled_at DESC NULLS LAST, s.id DESC) AS rn
+    FROM enrolments e JOIN seminars s ON e.seminar_id = s.id AND s.title IS NOT NULL
+    JOIN seminar_numbers n ON e.seminar_number = n.seminar_number
+    WHERE n.starts_at > TIMESTAMP '2026-07-18 13:50:00' AND n.starts_at < TIMESTAMP '2026-07-18 14:05:00'
+)
+SELECT u.user_id, d.title AS seminar FROM users u LEFT JOIN due d ON u.user_id = d.user_id AND d.rn = 1
+"""

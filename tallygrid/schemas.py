@@ -88,6 +88,15 @@ SCHEDULE = T.StructType(
     ]
 )
 
+SCHEDULE_SHEET = T.StructType(
+    [
+        T.StructField("event", T.StringType()),
+        T.StructField("note", T.StringType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("time", T.StringType()),
+    ]
+)
+
 CELLS = T.StructType(
     [
         T.StructField("row_no", T.LongType()),
@@ -123,6 +132,7 @@ TABLES = {
     "counseling": COUNSELING,
     "booking_changes": BOOKING_CHANGES,
     "booking_deliveries": BOOKING_DELIVERIES,
+    "schedule_sheet": SCHEDULE_SHEET,
 }
 
 SLOT_STATE = T.StructType(

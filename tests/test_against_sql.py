@@ -47,6 +47,12 @@ CASES = [
     (reminders.reminder_variant_counts, reminders.REMINDER_VARIANT_COUNTS_SQL),
     (reminders.reminder_seminar_mismatches, reminders.REMINDER_SEMINAR_MISMATCHES_SQL),
     (schedule.schedule_load, schedule.SCHEDULE_LOAD_SQL),
+    (schedule.schedule_programme, schedule.SCHEDULE_PROGRAMME_SQL),
+    (reminders.user_seminar_refresh, reminders.USER_SEMINAR_REFRESH_SQL),
+    (bookings.slot_holding_peaks, bookings.SLOT_HOLDING_PEAKS_SQL),
+    (bookings.counseling_rebooking, bookings.COUNSELING_REBOOKING_SQL),
+    (enrolments.enrolment_trend, enrolments.ENROLMENT_TREND_SQL),
+    (attendees.seminar_suggestions, attendees.SEMINAR_SUGGESTIONS_SQL),
 ]
 
 # Grids refuse to draw a NULL counsellor name; the odd tables have some.
