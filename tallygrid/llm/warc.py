@@ -46,8 +46,10 @@ _BATCH_BYTES = 4 << 20
 _CHUNK = 1 << 16
 
 _VERSION, _END = b"WARC/1.1\r\n", b"\r\n\r\n"
-_MEMBER = "source string, archive int, number long, offset long, length long, record string, member binary"
-_MEMBERS = pa.schema([("source", pa.string()), ("archive", pa.int32()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("record", pa.string()), ("member", pa.binary())])
+_MEMBER = "source string, archive int, number long, member binary"
+_MEMBERS = pa.schema([("source", pa.string()), ("archive", pa.int32()), ("number", pa.int64()), ("member", pa.binary())])
+_PLACE = "archive string, number long, offset long, length long, record string"
+_PLACES = pa.schema([("archive", pa.string()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("record", pa.string())])
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 _RECORDS = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
@@ -159,7 +161,7 @@ def _members(archive_bytes: int):
                     member = _member(record)
                     if offset and offset + len(member) > archive_bytes:
                         archive, offset = archive + 1, 0
-                    rows.append((source, archive, number, offset, len(member), _fields(record[: record.find(_END)]).get("warc-record-id"), member[:-1]))
+                    rows.append((source, archive, number, member[:-1]))
                     number, offset, held = number + 1, offset + len(member), held + len(member)
                     if held > _BATCH_BYTES:
                         yield _batch(rows, _MEMBERS)
@@ -177,42 +179,70 @@ def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int
 
     ``target/records`` holds the archives and ``target/index`` one row per record: its id, the
     archive, and where in it the record's member begins and how long it is. A file that ends
-    within a record fails the job. A file is inflated by one task, which holds one record at a time.
+    within a record fails the job. A file is inflated by one task, which also writes all of its
+    archives, so records are neither shuffled nor stored in between. The index is taken from the
+    archives as they were written.
     """
     lines = spark.read.option("lineSep", "\n").text(source).select("value", F.col("_metadata.file_path").alias("source"))
-    members = stored(lines.mapInArrow(_members(archive_bytes), _MEMBER), "warc_members")
-    named = members.withColumn("archive", F.concat(F.md5(F.col("source").cast("binary")), F.lit("-"), F.col("archive")))
-    named.select("archive", "number", "offset", "length", "record").write.parquet(f"{target}/index")
+    members = lines.mapInArrow(_members(archive_bytes), _MEMBER)
+    archive = F.concat(F.md5(F.col("source").cast("binary")), F.lit("-"), F.col("archive"))
     (
-        named.select("archive", "number", F.col("member").cast("string").alias("value"))
-        .repartition("archive")
+        members.select(archive.alias("archive"), "number", F.col("member").cast("string").alias("value"))
         .sortWithinPartitions("archive", "number")
         .select("archive", "value")
         .write.option("lineSep", "\0")
         .partitionBy("archive")
         .text(f"{target}/records")
     )
+    _archives(spark, target).mapInArrow(_index, _PLACE).write.parquet(f"{target}/index")
+
+
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    """The archives at ``path`` as ``(archive, content)``; none if nothing was archived."""
+    files = spark.read.format("binaryFile").load(f"{path}/records")
+    if "archive" not in files.columns:
+        return spark.createDataFrame([], "archive string, content binary")
+    return files.select("archive", "content")
 
 
 def _page(urn: str | None) -> int | None:
     return int(urn[len("<urn:page:") : -1]) if urn else None
 
 
-def _each_member(data: memoryview, places: list[dict] | None) -> Iterator[bytes]:
-    """Inflate the members at ``places``, or all members one after the other."""
-    if places is not None:
-        for place in places:
-            yield zlib.decompressobj(31).decompress(data[place["offset"] : place["offset"] + place["length"]])
-        return
+def _all_members(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Each member's start, end and inflated content, one after the other."""
     at = 0
     while at < len(data):
-        member, parts = zlib.decompressobj(31), []
+        start, member, parts = at, zlib.decompressobj(31), []
         while not member.eof:
             if at >= len(data):
                 raise ValueError("an archive ends within a record")
             parts.append(member.decompress(data[at : at + _CHUNK]))
             at = min(at + _CHUNK, len(data)) - len(member.unused_data)
-        yield b"".join(parts)
+        yield start, at, b"".join(parts)
+
+
+def _each_member(data: memoryview, places: list[dict] | None) -> Iterator[bytes]:
+    """Inflate the members at ``places``, or all members."""
+    if places is None:
+        yield from (content for _, _, content in _all_members(data))
+        return
+    for place in places:
+        yield zlib.decompressobj(31).decompress(data[place["offset"] : place["offset"] + place["length"]])
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List where each record of an archive lies, with the empty member that may follow it."""
+    for batch in batches:
+        for archive, content in zip(batch["archive"].to_pylist(), batch["content"], strict=True):
+            rows = []
+            for start, end, record in _all_members(memoryview(content.as_buffer())):
+                if record:
+                    rows.append((archive, len(rows), start, end - start, _fields(record[: record.find(_END)]).get("warc-record-id")))
+                else:
+                    rows[-1] = (*rows[-1][:3], end - rows[-1][2], rows[-1][4])
+            if rows:
+                yield _batch(rows, _PLACES)
 
 
 def _record(member: bytes) -> tuple:
@@ -246,10 +276,8 @@ def read_archives(spark: SparkSession, path: str, page_ids: list[int] | None = N
     payload that does not match its digest fails the read. With ``page_ids`` the index tells which
     archives to open and which of their members to inflate.
     """
-    index = spark.read.schema("archive string, number long, offset long, length long, record string").parquet(f"{path}/index")
-    if index.isEmpty():
-        return spark.createDataFrame([], _RECORD)
-    files = spark.read.format("binaryFile").load(f"{path}/records").select("archive", "content")
+    index = spark.read.schema(_PLACE).parquet(f"{path}/index")
+    files = _archives(spark, path)
     if page_ids is None:
         places = F.lit(None).cast("array<struct<offset: long, length: long>>")
         return files.select("content", places.alias("places")).mapInArrow(_inflate, _RECORD)
