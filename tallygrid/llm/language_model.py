@@ -143,22 +143,26 @@ def _offered(messages: pa.Table, name: str) -> list[np.ndarray]:
     return [np.frombuffer(b, np.uint64) if name == "word" else np.cumsum(text.from_planes(b)) for b in blobs]
 
 
-def _add_counts(which: int) -> Callable:
+def _add_counts(messages: pa.Table, which: tuple[int, ...] = (FINAL, KEPT)) -> pa.Table:
+    """Add up the counts that all shards have of a key range; answer each shard in its own order, one count after the other."""
+    answers = {}
+    for name in ("word", "pair"):
+        offered = _offered(messages, name)
+        counts = np.concatenate([text.from_planes(b).reshape(2, -1) for b in messages[f"{name}_counts"].to_pylist()], 1)
+        distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
+        summed = np.array([np.bincount(inverse, counts[w], len(distinct)) for w in which], np.int64)
+        ends = np.cumsum([len(o) for o in offered])
+        answers[name] = [text.byte_planes(summed[:, inverse[e - len(o) : e]].ravel()) for o, e in zip(offered, ends, strict=True)]
+    none = pa.nulls(len(messages), pa.binary())
+    return pa.table(
+        [messages["part"], messages["shard"], none, none, pa.array(answers["word"], pa.binary()), pa.array(answers["pair"], pa.binary()), none],
+        schema=_MESSAGE_SCHEMA,
+    )
+
+
+def _add_one_count(which: int) -> Callable:
     def add(messages: pa.Table) -> pa.Table:
-        """Add up one of the two counts that all shards have of a key range; answer each in its own order."""
-        answers = {}
-        for name in ("word", "pair"):
-            offered = _offered(messages, name)
-            counts = np.concatenate([text.from_planes(b).reshape(2, -1)[which] for b in messages[f"{name}_counts"].to_pylist()])
-            distinct, inverse = np.unique(np.concatenate(offered), return_inverse=True)
-            summed = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
-            ends = np.cumsum([len(o) for o in offered])
-            answers[name] = [text.byte_planes(summed[inverse[e - len(o) : e]]) for o, e in zip(offered, ends, strict=True)]
-        none = pa.nulls(len(messages), pa.binary())
-        return pa.table(
-            [messages["part"], messages["shard"], none, none, pa.array(answers["word"], pa.binary()), pa.array(answers["pair"], pa.binary()), none],
-            schema=_MESSAGE_SCHEMA,
-        )
+        return _add_counts(messages, (which,))
 
     return add
 
@@ -305,10 +309,10 @@ def score_texts(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     def on_shards(messages: DataFrame, work: Callable, schema: str) -> DataFrame:
         return texts.groupBy("shard").cogroup(messages.groupBy("shard")).applyInArrow(work, schema)
 
-    kept = offers.applyInArrow(_add_counts(KEPT), _MESSAGE).union(totals)
+    kept = offers.applyInArrow(_add_one_count(KEPT), _MESSAGE).union(totals)
     cells = on_shards(kept, _tuning_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     weights = cells.groupBy(F.lit(0).alias("one")).applyInArrow(_learn_weights, "weights binary")
-    final = offers.applyInArrow(_add_counts(FINAL), _MESSAGE).union(totals)
+    final = offers.applyInArrow(_add_one_count(FINAL), _MESSAGE).union(totals)
     return on_shards(final.union(to_all(weights, F.col("weights"), nothing)), _score, _SCORES)
 
 
