@@ -12,8 +12,8 @@ strings in two exchanges:
    occurs in one document only can't repeat and are left out from here on.
 2. Neighbouring strings with one anchor form a stretch of text of at most 80 bytes. Each
    distinct stretch of a shard travels as one row, with the smallest id that has it, to
-   the task that owns its anchor. There, stretches from all shards are put into suffix
-   arrays of bounded size. Neighbours in an array that share 50 bytes are one string, and the
+   the task that owns its anchor. There, stretches from all shards that may have a string
+   in common, going by its hash, are put into suffix arrays of bounded size. Neighbours in an array that share 50 bytes are one string, and the
    sorted strings of several arrays are merged by binary search. So the texts themselves
    decide what is equal. Shards learn which of their strings an earlier document has.
 
@@ -49,12 +49,15 @@ SHARD_BYTES = 8 << 20
 # Shards whose anchors one task compares.
 SHARDS_PER_RANGE = 4
 
+# Text whose strings are hashed at a time. The arrays for it fit in a processor's cache.
+SLICE_BYTES = 1 << 18
+
 # Text that one suffix array covers.
 ARRAY_BYTES = 2 << 20
 
 # An anchor is crowded if one shard has it in more places than the first number, or if more
 # shards than the second have it. So at most their product of stretches share a task by anchor.
-CROWD_PLACES, CROWD_SHARDS = 100, 1000
+CROWD_PLACES, CROWD_SHARDS = 100, 10_000
 
 # Rows without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
@@ -107,7 +110,7 @@ def _starts(bounds: np.ndarray, n: int, skipped: np.ndarray) -> np.ndarray:
 
 
 class Slice(NamedTuple):
-    """A few megabytes of a shard: its rows, their ids, bytes and bounds, and the strings to compare."""
+    """A part of a shard: its rows, their ids, bytes and bounds, and the strings to compare."""
 
     rows: pa.Table
     ids: np.ndarray
@@ -123,7 +126,7 @@ class Slice(NamedTuple):
 def _slices(texts: pa.Table, messages: pa.Table) -> Iterator[Slice]:
     """The shard's texts in an order that is the same in every exchange."""
     copies = set(messages["copy_id"].drop_null().to_pylist())
-    for rows in text.text_slices(texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])):
+    for rows in text.text_slices(texts.sort_by([("doc_id", "ascending"), ("text", "ascending")]), limit=SLICE_BYTES):
         ids = rows["doc_id"].fill_null(NO_ID).to_numpy()
         skipped = np.array([i in copies for i in ids.tolist()], bool)
         data, bounds = text.byte_view(rows["text"])
@@ -279,8 +282,41 @@ def merged_owners(arrays: list[Strings]) -> list[np.ndarray]:
     return [owner[np.searchsorted(known, own.distinct)] for own in arrays]
 
 
+def _may_share(stretches: pa.Table) -> np.ndarray:
+    """Which stretches have a string whose hash occurs more than once; the others share none."""
+    hashes, owners, done = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for rows in text.text_slices(stretches, "stretch", SLICE_BYTES):
+        data, bounds = text.byte_view(rows["stretch"])
+        strings = np.diff(bounds) - MIN_BYTES + 1
+        of = np.repeat(np.arange(len(strings)), strings)
+        at = np.arange(len(of)) + of * (MIN_BYTES - 1)
+        hashes.append(text.window_hashes(data, MIN_BYTES)[at])
+        owners.append((of + done).astype(np.int32))
+        done += len(strings)
+    every = np.concatenate(hashes)
+    ordered = np.sort(every)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    shares = np.zeros(done, bool)
+    shares[np.concatenate(owners)[text.member(every, repeated)]] = True
+    return shares
+
+
 def _owned_runs(stretches: pa.Table, array_bytes: int) -> tuple[np.ndarray, ...]:
     """For distinct stretches the smallest id of each of their strings, as ``(stretch, first, last, owner)`` runs."""
+    shares = _may_share(stretches)
+    own = np.flatnonzero(~shares)
+    strings = np.asarray(pc.binary_length(stretches["stretch"]))[own] - MIN_BYTES
+    alone = (own, np.zeros(len(own), np.int64), strings.astype(np.int64), np.asarray(stretches["least"])[own])
+    if not shares.any():
+        return alone
+    stretch, *found = _compared_runs(stretches.filter(pa.array(shares)), array_bytes)
+    runs = [np.concatenate(both) for both in zip(alone, (np.flatnonzero(shares)[stretch], *found), strict=True)]
+    order = np.argsort(runs[0], kind="stable")
+    return tuple(column[order] for column in runs)
+
+
+def _compared_runs(stretches: pa.Table, array_bytes: int) -> tuple[np.ndarray, ...]:
+    """The runs of stretches that have strings in common, by suffix arrays of about ``array_bytes``."""
     parts = list(text.text_slices(stretches, "stretch", array_bytes))
     views = [text.byte_view(rows["stretch"]) for rows in parts]
     arrays = [_sorted_strings(*view, np.asarray(rows["least"])) for rows, view in zip(parts, views, strict=True)]

@@ -88,8 +88,10 @@ def member(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Which of the well-mixed hashes ``values`` occur in the sorted array ``wanted``."""
     found = np.zeros(len(values), bool)
     if len(wanted):
-        shift = np.uint64(40)
-        seen = np.zeros(1 << 24, bool)
+        # About sixteen places for each hash wanted, so few others pass.
+        bits = min(24, len(wanted).bit_length() + 4)
+        shift = np.uint64(64 - bits)
+        seen = np.zeros(1 << bits, bool)
         seen[wanted >> shift] = True
         at = np.flatnonzero(seen[values >> shift])
         place = np.minimum(np.searchsorted(wanted, values[at]), len(wanted) - 1)

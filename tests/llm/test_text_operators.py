@@ -211,6 +211,20 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(docs, rows):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_only_stretches_with_a_common_string_are_sorted(monkeypatch):
+    pick = random.Random(7)
+    common = bytes(pick.choices(range(97, 123), k=60))
+    texts = [bytes(pick.choices(range(97, 123), k=80)) for _ in range(500)] + [b"x" * 5 + common, common + b"y" * 5, b"z" * 50]
+    stretches = pa.table({"stretch": pa.array(texts, pa.binary()), "least": np.arange(503)[::-1].copy()})
+    sorted_bytes = []
+    sort = repeated_passages.suffix_array
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda data, depth: sorted_bytes.append(len(data)) or sort(data, depth))
+    runs = list(zip(*(column.tolist() for column in repeated_passages._owned_runs(stretches, 1 << 20)), strict=True))
+    assert sum(sorted_bytes) == 130
+    assert runs[:500] == [(i, 0, 30, 502 - i) for i in range(500)]
+    assert runs[500:] == [(500, 0, 4, 2), (500, 5, 15, 1), (501, 0, 15, 1), (502, 0, 0, 0)]
+
+
 def test_word_pairs_are_counted_apart():
     value = " ".join(f"w{n}" for n in range(400_000))
     texts = pa.table({"text": [value], "training": [True], "tuning": [False]})
