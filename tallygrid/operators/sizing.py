@@ -1,4 +1,4 @@
-"""Broadcast only what has been measured."""
+"""Broadcast only what has been measured, and spread rows over as many tasks as they need."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallygrid.config import max_broadcast_bytes
+from tallygrid.config import max_broadcast_bytes, rows_per_range
 
 # A field's share of a row in memory, besides the bytes of a text.
 _FIELD_BYTES = 16
@@ -37,3 +37,13 @@ def bounded_broadcast(df: DataFrame, size: int | None = None) -> DataFrame:
     """
     bytes_ = measure(df)[1] if size is None else size
     return F.broadcast(df) if bytes_ <= max_broadcast_bytes(df.sparkSession) else df
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in tasks of about ``config.rows_per_range`` rows.
+
+    ``rows`` is about how many rows ``df`` has. Spark's own number of tasks is fixed by a
+    setting, so each would hold more as tables grow.
+    """
+    session = df.sparkSession
+    return df.repartition(max(session.sparkContext.defaultParallelism, rows // rows_per_range(session) + 1), *keys)

@@ -2,9 +2,10 @@
 
 Attendees commit to seminars (``enrolments``) and to counselling appointments
 (``counseling``). Sign-ups repeat, and a few attendees have very many of them, so both
-kinds are reduced to distinct commitments, with partial aggregation, before they are
-grouped by attendee. A group then holds at most one entry per seminar slot and
-counselling slot, however often someone signed up.
+kinds are reduced to distinct commitments before they are grouped by attendee. A group
+then holds at most one entry per seminar slot and counselling slot, however often someone
+signed up. Both steps run where one exchange has brought an attendee's rows together, in
+tasks whose number follows that of the rows, so a task's memory stays the same as tables grow.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.lineage import written
-from tallygrid.operators.sizing import bounded_broadcast
+from tallygrid.operators.sizing import bounded_broadcast, spread
 from tallygrid.sources.tables import read_table
 
 # Seminars suggested to a user at most.
@@ -21,12 +22,11 @@ SUGGESTIONS = 3
 
 
 def _seminar_commitments(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (user_id, starts_at, seminar_id, title) of sign-ups for known seminars and slots."""
+    """(user_id, starts_at, seminar_id, title) of sign-ups for known seminars and slots, repeats included."""
     signups = read_table(spark, folder, "enrolments").where("user_id is not null")
     seminars = bounded_broadcast(read_table(spark, folder, "seminars").select(F.col("id").alias("seminar_id"), "title"))
     slots = bounded_broadcast(read_table(spark, folder, "seminar_numbers"))
-    distinct = signups.select("user_id", "seminar_id", "seminar_number").distinct()
-    return distinct.join(slots, "seminar_number").join(seminars, "seminar_id").select("user_id", "starts_at", "seminar_id", "title")
+    return signups.join(slots, "seminar_number").join(seminars, "seminar_id").select("user_id", "starts_at", "seminar_id", "title")
 
 
 def _appointments(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +36,11 @@ def _appointments(spark: SparkSession, folder: str) -> DataFrame:
     return booked.join(counselors, "counselor_id").select("user_id", F.col("time").alias("starts_at"), "counselor_id", "name")
 
 
+def _commitments(spark: SparkSession, folder: str) -> int:
+    """Number of sign-ups and counselling slots."""
+    return sum(read_table(spark, folder, name).count() for name in ("enrolments", "counseling"))
+
+
 def attendee_agenda(spark: SparkSession, folder: str) -> DataFrame:
     """Every chat user's plan: seminars and appointments as one list in time order.
 
@@ -46,7 +51,8 @@ def attendee_agenda(spark: SparkSession, folder: str) -> DataFrame:
     appointments = _appointments(spark, folder).select("user_id", "starts_at", F.lit("counseling").alias("kind"), F.col("name").alias("title"))
     # Spark sorts nulls first, so each field that may be null follows a flag that says so.
     item = F.struct(F.col("starts_at").isNull().alias("undated"), "starts_at", "kind", F.col("title").isNull().alias("untitled"), "title")
-    plans = seminars.union(appointments).distinct().groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    items = seminars.union(appointments).distinct()
+    plans = items.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
     agenda = F.transform("items", lambda i: F.struct(i["starts_at"].alias("starts_at"), i["kind"].alias("kind"), i["title"].alias("title")))
     empty = F.array().cast("array<struct<starts_at: timestamp_ntz, kind: string, title: string>>")
     users = read_table(spark, folder, "users").select("user_id")
@@ -62,9 +68,9 @@ def attendee_clashes(spark: SparkSession, folder: str) -> DataFrame:
     nothing = F.lit(None).cast("long")
     seminars = _seminar_commitments(spark, folder).select("user_id", "starts_at", "seminar_id", nothing.alias("counselor_id"))
     appointments = _appointments(spark, folder).select("user_id", "starts_at", nothing, "counselor_id")
+    dated = seminars.union(appointments).where("starts_at is not null")
     return (
-        seminars.union(appointments)
-        .where("starts_at is not null")
+        spread(dated, _commitments(spark, folder), "user_id", "starts_at")
         .distinct()
         .groupBy("user_id", "starts_at")
         .agg(F.sort_array(F.collect_list("seminar_id")).alias("seminar_ids"), F.sort_array(F.collect_list("counselor_id")).alias("counselor_ids"))

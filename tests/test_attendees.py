@@ -33,6 +33,16 @@ def event(spark, folder: str) -> str:
     )
 
 
+def test_tasks_that_group_attendees_follow_the_number_of_rows(spark, scratch):
+    folder = event(spark, scratch)
+    spark.conf.set("tallygrid.ordering.rowsPerRange", "100")
+    try:
+        for plan in (attendee_clashes,):
+            assert plan(spark, folder).rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.unset("tallygrid.ordering.rowsPerRange")
+
+
 def test_agenda_lists_each_item_once_in_order(spark, scratch):
     got = {r["user_id"]: [tuple(i) for i in r["agenda"]] for r in attendee_agenda(spark, event(spark, scratch)).collect()}
     assert got == {
