@@ -51,7 +51,7 @@ def attendee_agenda(spark: SparkSession, folder: str) -> DataFrame:
     appointments = _appointments(spark, folder).select("user_id", "starts_at", F.lit("counseling").alias("kind"), F.col("name").alias("title"))
     # Spark sorts nulls first, so each field that may be null follows a flag that says so.
     item = F.struct(F.col("starts_at").isNull().alias("undated"), "starts_at", "kind", F.col("title").isNull().alias("untitled"), "title")
-    items = seminars.union(appointments).distinct()
+    items = spread(seminars.union(appointments), _commitments(spark, folder), "user_id").distinct()
     plans = items.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
     agenda = F.transform("items", lambda i: F.struct(i["starts_at"].alias("starts_at"), i["kind"].alias("kind"), i["title"].alias("title")))
     empty = F.array().cast("array<struct<starts_at: timestamp_ntz, kind: string, title: string>>")

@@ -37,7 +37,7 @@ def test_tasks_that_group_attendees_follow_the_number_of_rows(spark, scratch):
     folder = event(spark, scratch)
     spark.conf.set("tallygrid.ordering.rowsPerRange", "100")
     try:
-        for plan in (attendee_clashes,):
+        for plan in (attendee_agenda, attendee_clashes):
             assert plan(spark, folder).rdd.getNumPartitions() >= 20
     finally:
         spark.conf.unset("tallygrid.ordering.rowsPerRange")
