@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.messages import MessageRule, build_messages
 from tallygrid.operators.crosstab import GridConflictError
 from tallygrid.operators.grid import to_grid
+from tallygrid.operators.sizing import bounded_broadcast
 from tallygrid.plans.enrolments import enrolment_report
 from tallygrid.plans.reminders import SIGN_UP_TEXT, campaign_messages, seminar_reminders, send_campaign
 from tallygrid.plans.schedule import load_schedule
@@ -423,3 +424,9 @@ def test_a_sheet_update_writes_only_the_blocks_it_touches(spark, scratch):
     small = spark.createDataFrame([(1, 1, "corner")], CELLS)
     assert [tuple(r) for r in update_sheet(small, sheet).collect()] == [(1, 1, "corner")]
     assert read_sheet(spark, sheet).count() == 10_000
+
+
+def test_tables_of_many_megabytes_are_not_broadcast(spark):
+    names = spark.range(1)
+    assert bounded_broadcast(names, 16 << 20) is names
+    assert bounded_broadcast(names, 1 << 20) is not names
