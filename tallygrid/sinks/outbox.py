@@ -17,11 +17,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallygrid.config import ensure_checkpoint_dir
 from tallygrid.schemas import MESSAGES
 
 _LOGGER = logging.getLogger(__name__)
@@ -97,6 +96,11 @@ def read_outbox(spark: SparkSession, path: str, campaign: str | None = None) ->
     return stored.select(*MESSAGES.fieldNames(), "batch_id")
 
 
+def without_ids(messages: DataFrame, ids: DataFrame) -> DataFrame:
+    """The messages whose id is not among ``ids``; if there are none yet, no message is moved to compare it."""
+    return messages if ids.isEmpty() else messages.join(ids, "message_id", "left_anti")
+
+
 def write_outbox(messages: DataFrame, path: str, campaign: str) -> DataFrame:
     """Append the messages of ``campaign`` that the outbox at ``path`` does not hold yet.
 
@@ -109,11 +113,7 @@ def write_outbox(messages: DataFrame, path: str, campaign: str) -> DataFrame:
     spark = messages.sparkSession
     existing = read_outbox(spark, path, campaign).select("message_id")
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    missing = (
-        messages.withColumn("campaign", F.lit(campaign))
-        .join(existing, "message_id", "left_anti")
-        .select(*MESSAGES.fieldNames())
-    )
+    missing = without_ids(messages.withColumn("campaign", F.lit(campaign)), existing).select(*MESSAGES.fieldNames())
     (
         missing.withColumn("batch_id", F.lit(batch))
         .write.mode("append")
@@ -140,7 +140,7 @@ def read_delivery_log(spark: SparkSession, log: str, campaign: str | None = None
 def pending_messages(spark: SparkSession, outbox: str, log: str, campaign: str | None = None) -> DataFrame:
     """The outbox messages that no attempt has delivered yet."""
     accepted = read_delivery_log(spark, log, campaign).filter("accepted").select("message_id")
-    return read_outbox(spark, outbox, campaign).join(accepted, "message_id", "left_anti")
+    return without_ids(read_outbox(spark, outbox, campaign), accepted)
 
 
 def log_messages(messages: Iterable[Row]) -> Iterator[str]:
@@ -170,8 +170,7 @@ def deliver_outbox(
     lists what is left. Delivery is at least once: a message sent before a crash
     but not yet logged is sent again by the next run.
     """
-    ensure_checkpoint_dir(spark)
-    pending = pending_messages(spark, outbox, log, campaign).checkpoint(eager=True)
+    pending = pending_messages(spark, outbox, log, campaign)
     fields = pending.columns
 
     def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,6 +187,7 @@ def deliver_outbox(
 
     tries = pending.mapInPandas(attempt, "message_id string, accepted boolean, campaign string")
     stamped = tries.select("message_id", F.current_timestamp().alias("tried_at"), "accepted", "campaign")
-    stamped.write.mode("append").partitionBy("campaign").parquet(log)
-    accepted = read_delivery_log(spark, log, campaign).filter("accepted").select("message_id")
-    return pending.join(accepted, "message_id", "left_semi").count()
+    delivered = Observation()
+    counted = stamped.observe(delivered, F.count_if("accepted").alias("n"))
+    counted.write.mode("append").partitionBy("campaign").parquet(log)
+    return delivered.get.get("n", 0)

@@ -426,6 +426,15 @@ def test_a_sheet_update_writes_only_the_blocks_it_touches(spark, scratch):
     assert read_sheet(spark, sheet).count() == 10_000
 
 
+def test_new_campaigns_are_delivered_without_comparing_messages(spark, scratch, capsys):
+    box, log = os.path.join(scratch, "box"), os.path.join(scratch, "log")
+    send_campaign(spark.createDataFrame([(1, None)], USERS), box, "c")
+    outbox.pending_messages(spark, box, log, "c").explain()
+    assert "Join" not in capsys.readouterr().out
+    assert deliver_outbox(spark, box, log, lambda rows: None, "c") == 1
+    assert outbox.pending_messages(spark, box, log, "c").isEmpty()
+
+
 def test_tables_of_many_megabytes_are_not_broadcast(spark):
     names = spark.range(1)
     assert bounded_broadcast(names, 16 << 20) is names
