@@ -37,17 +37,19 @@ SEQUENCE_TOKENS = 4096
 # Token that ends every document.
 END_TOKEN = 1
 
-# Tokenizing works on the distinct words of this many bytes of text at a time.
-TOKENIZE_BYTES = 4 << 20
-
 # Pieces of one length are numbered in this many slices, each by a task of its own.
 SLICES = 64
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-# Words whose ids a worker remembers between texts, before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+# Words, and ids of them, that a worker remembers between texts before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 20, 1 << 22
+
+# New words that are tokenized at a time. The tokenizer's answer takes hundreds of bytes a
+# token, of which only the ids are kept.
+ENCODED_WORDS = 1 << 12
+
 
 class _Vocabulary:
     """Token ids of the words seen so far, found by the words' hashes."""
@@ -63,21 +65,26 @@ class _Vocabulary:
 
     def forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.places, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.places, self.lengths = np.empty(0, np.uint32), np.empty(0, np.uint32)
         self.ids = np.empty(0, np.uint32)
 
     def learn(self, keys: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> None:
         """Tokenize those of the distinct ``keys`` that are new; ``raw[start:end]`` spells them."""
-        if len(self.keys) > REMEMBERED_WORDS:
+        if len(self.keys) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self.forget()
         new = np.flatnonzero(~text.member(keys, self.keys))
         if not len(new):
             return
-        spelled = [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids, sizes = [self.ids], []
+        for first in range(0, len(new), ENCODED_WORDS):
+            some = new[first : first + ENCODED_WORDS]
+            spelled = [raw[a:b].decode() for a, b in zip(start[some].tolist(), end[some].tolist(), strict=True)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        lengths = np.concatenate(sizes)
         places = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        self.ids = np.concatenate(ids)
         at = np.searchsorted(self.keys, keys[new])
         self.keys = np.insert(self.keys, at, keys[new])
         self.places = np.insert(self.places, at, places)
@@ -146,7 +153,7 @@ def _pieces_of(definition, capacity: int) -> Callable:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         vocabulary = _vocabulary(definition.value)
         for batch in batches:
-            for rows in text.text_slices(batch, limit=TOKENIZE_BYTES):
+            for rows in text.text_slices(batch):
                 ids, bounds = _document_ids(vocabulary, rows)
                 sizes = np.diff(bounds)
                 count = -(-sizes // capacity)

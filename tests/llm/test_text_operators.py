@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -196,6 +197,26 @@ def test_added_tokens_spelled_in_a_text_keep_their_ids(spark):
     assert found[6] == [49407, packing.END_TOKEN]
 
 
+def test_many_new_words_are_tokenized_in_small_batches():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    vocabulary, asked = packing._Vocabulary(definition), []
+    tokenizer = vocabulary.tokenizer
+
+    class Recorded:
+        def encode_batch_fast(self, words: list[str], **options) -> list:
+            asked.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    vocabulary.tokenizer = Recorded()
+    texts = [" ".join(f"made{n * n}up" for n in range(a, a + 6_000)) for a in (0, 4_000)]
+    for _ in range(2):
+        ids, bounds = packing._document_ids(vocabulary, pa.record_batch({"text": texts}))
+        for i, value in enumerate(texts):
+            assert ids[bounds[i] : bounds[i + 1]].tolist() == [*tokenizer.encode(value, add_special_tokens=False).ids, packing.END_TOKEN]
+    assert sum(asked) >= 10_000
+    assert max(asked) <= 5_000
+
+
 def test_base_scores_equal_plain_counts_and_the_model_beats_them(docs, rows):
     training = F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))
     scored = language_model.score_texts(docs.withColumn("training", training), 50_000).collect()
